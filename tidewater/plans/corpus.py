@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.tokens import duckdb_tokens
 from tidewater.operators import sampling, sketches, wordcount
+from tidewater.sources import files
 from tidewater.sources.tables import read_table
 
 TOKENS = duckdb_tokens("text")
@@ -166,3 +167,16 @@ def word_frequency_sampled(spark: SparkSession, folder: str, fraction: float = 0
                                     keys=("line_id",), seed=seed)
     counts = wordcount.count_words(kept, "text")
     return counts.select("word", (F.col("cnt") / F.lit(float(fraction))).alias("est_cnt"))
+
+
+def word_count_files(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Count every token of every line of every text file under ``input_folder``.
+
+    The counts are written as ``(word,cnt)`` text lines into ``output_folder``
+    (which must not exist yet); the returned frame reads those lines back as
+    (word, cnt).
+    """
+    lines = files.read_text_lines(spark, input_folder)
+    counts = wordcount.count_words(lines, "value")
+    files.write_text(wordcount.pair_lines(counts), output_folder)
+    return wordcount.parse_pair_lines(spark.read.text(output_folder))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import aggregates, partitions, relational, transforms
+from tidewater.sources import writers
 from tidewater.sources.tables import read_table
 
 
@@ -315,3 +316,10 @@ def subject_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Per non-null subject: exact count and approximate median and 90th percentile."""
     return aggregates.approx_quantiles_by_key(scores(spark, folder), "subject", "score",
                                               (0.5, 0.9), ("p50", "p90"))
+
+
+def export_scores_per_task(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
+    """Write every score row from the executors, one file per task; read the files back."""
+    rows = scores(spark, folder).select("student_id", "subject", "score")
+    writers.write_rows_per_task(rows, out_folder)
+    return spark.read.schema(rows.schema).json(out_folder)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidewater.functions.numbers import decimal_text, duckdb_decimal
 from tidewater.functions.text import bracket_record
 from tidewater.operators import transforms, udfs, validation
+from tidewater.sources import files, jdbc, writers
 from tidewater.sources.catalog import register_global_view, register_view
 from tidewater.sources.tables import read_table
 
@@ -177,3 +178,45 @@ def person_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     _, quarantine = validation.split_json_records(read_table(spark, folder, "person_lines"),
                                                   ("name", "id"))
     return quarantine
+
+
+def csv_students_below_age(spark: SparkSession, csv_path: str, limit: float = 24) -> DataFrame:
+    """From a student CSV read with its header (all text, no inference): name and age below ``limit``."""
+    return students_below_age(files.read_csv_with_header(spark, csv_path), limit)
+
+
+def parquet_round_trip(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder and read that folder back."""
+    files.write_parquet(df, folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def export_table_as_json(spark: SparkSession, url: str, table: str, folder: str,
+                         properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a whole database table and write it as JSON Lines into a new folder; read it back.
+
+    Fails, leaving the folder unchanged, when ``folder`` already exists.
+    """
+    rows = jdbc.read_jdbc_table(spark, url, table, properties)
+    files.write_json_lines(rows, folder)
+    return spark.read.schema(rows.schema).json(folder)
+
+
+def write_with_age_counters(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows as Parquet and count, in the same pass, rows and unusable ages."""
+    counts = writers.write_parquet_observed(rows, folder, {
+        "rows": F.count(F.lit(1)),
+        "bad_age": F.count(F.when(decimal_text("age").isNull(), F.lit(1))),
+    })
+    return spark.createDataFrame([(int(counts["rows"]), int(counts["bad_age"]))],
+                                 "rows bigint, bad_age bigint")
+
+
+def catalog_name_lengths(spark: SparkSession, qualified_table: str) -> DataFrame:
+    """Each name of a catalog table with its UTF-16 length from a registered SQL function."""
+    return udfs.utf16_lengths(spark, qualified_table, "name")
+
+
+def catalog_mean_age(spark: SparkSession, qualified_table: str) -> DataFrame:
+    """Mean of a catalog table's numeric ``age`` through the registered mean aggregate."""
+    return udfs.mean_via_udaf(spark, qualified_table, "age")
