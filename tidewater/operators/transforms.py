@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 def arithmetic_columns(df: DataFrame, value: str) -> DataFrame:
     """``value`` with plus one, minus one, double, half, remainder by 7, square and cube.
 
-    Integer results are computed in bigint so they never wrap; the remainder
-    takes the sign of the value (``%``), and ``half`` is an exact double.
-    A null value gives nulls.
+    Integer results are computed in bigint so they never wrap; a square or
+    cube beyond the bigint range is null rather than a wrapped or failing
+    value.  The remainder takes the sign of the value (``%``), and ``half``
+    is an exact double.  A null value gives nulls.
     """
     v = F.col(value).cast("bigint")
     return df.select(
@@ -28,8 +29,8 @@ def arithmetic_columns(df: DataFrame, value: str) -> DataFrame:
         (v * 2).alias("times2"),
         (F.col(value).cast("double") / 2).alias("half"),
         (v % 7).alias("mod7"),
-        (v * v).alias("square"),
-        (v * v * v).alias("cube"),
+        F.try_multiply(v, v).alias("square"),
+        F.try_multiply(F.try_multiply(v, v), v).alias("cube"),
     )
 
 

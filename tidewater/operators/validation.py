@@ -68,14 +68,17 @@ def split_json_records(lines: DataFrame, fields: Sequence[str], line_col: str =
     """Parse JSON Lines into text fields, setting aside lines that are not one JSON object.
 
     A record is a line that parses as exactly one JSON object (white space
-    around it allowed).  Each field is its string value with escapes decoded;
-    any other JSON value is given as its compact JSON text; a missing field or
-    JSON null gives null.  Returns (records, quarantine): records as
+    around it allowed): the line wrapped in ``[...]`` must be a valid array
+    of one element, which rejects trailing text after the object.  Each
+    field is its string value with escapes decoded; any other JSON value is
+    given as its compact JSON text; a missing field or JSON null gives null.  Returns (records, quarantine): records as
     (key, *fields), quarantine as (key, line).
     """
     line = F.col(line_col)
-    is_object = F.try_parse_json(line).isNotNull() & F.coalesce(
-        line.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    wrapped = F.concat(F.lit("["), line, F.lit("]"))
+    is_object = (F.try_parse_json(wrapped).isNotNull()
+                 & (F.json_array_length(wrapped) == 1)
+                 & line.rlike(r"^[ \t\r\n]*\{"))
     parsed = lines.withColumn("__ok", F.coalesce(is_object, F.lit(False)))
     records = parsed.where("__ok").select(
         key_col, *[F.get_json_object(line, f"$.{f}").alias(f) for f in fields])
