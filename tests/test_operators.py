@@ -212,3 +212,12 @@ def test_length_histogram_and_line_stats(spark):
                     [(0, 1, 2), (1, 2, 2), (2, 1, 2)])
     assert_same_bag(wordcount.line_token_stats(lines).collect(),
                     [(1, 3, 1), (2, 1, 1), (3, 0, 0), (4, 2, 0)])
+
+
+def test_local_collections_and_row_export(spark):
+    from tidewater.sources.collections import export_rows, from_records, number_range
+
+    df = from_records(spark, [(1, "a"), (2, None)], "k int, v string", num_partitions=2)
+    assert df.rdd.getNumPartitions() == 2
+    assert sorted(tuple(r) for r in export_rows(df)) == [(1, "a"), (2, None)]
+    assert number_range(spark, 1, 7, 3, "x").rdd.getNumPartitions() == 3

@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, column: str, out: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct(df: DataFrame, column: str, out: str, lg_config_k: int = 16) -> DataFrame:
     """One row: an estimate of the number of distinct values of ``column``.
 
-    HyperLogLog++ with relative standard deviation ``rsd``: every task keeps a
-    fixed-size register array and only those arrays are merged, so memory and
-    shuffle size are independent of the data.  ``rsd=0.005`` keeps a 2% bound
-    beyond four standard deviations.
+    A DataSketches HLL sketch with 2^lg_config_k buckets: every task builds a
+    fixed-size sketch and only sketches are merged, so memory and shuffle
+    size do not grow with the data.  At ``lg_config_k=16`` the relative
+    standard error is about 0.4%, so a 2% bound holds beyond four standard
+    deviations.  (``approx_count_distinct`` at the same accuracy is several
+    times slower because its dense register array is updated per row.)
     """
-    return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias(out))
+    sketch = F.hll_sketch_agg(F.col(column), lg_config_k)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
 
 
 def _reduce_summary(counts: pd.Series, capacity: int) -> pd.Series:

@@ -19,6 +19,7 @@ import os
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,6 @@ class FolderStoreConnection:
 
     def __init__(self, folder: str):
         self.folder = folder
-        self.opened = 0
 
     def upsert(self, batch_id: int, partition: int, rows: Iterable[dict]) -> int:
         target_dir = _batch_folder(self.folder, batch_id)
@@ -91,45 +91,60 @@ class FolderStoreConnection:
 
 
 class ConnectionPool:
-    """Connections kept per Python worker process and reused across tasks and batches."""
+    """Connections kept per Python worker process and reused across tasks and batches.
+
+    Pools are keyed by a name, and each pool opens connections with the
+    factory it was first asked with.
+    """
 
     _lock = threading.Lock()
-    _idle: dict[str, list[FolderStoreConnection]] = {}
+    _idle: dict[str, list] = {}
     created = 0
 
     @classmethod
-    def get(cls, folder: str) -> FolderStoreConnection:
+    def get(cls, name: str, connect: Callable[[], object]):
         with cls._lock:
-            idle = cls._idle.setdefault(folder, [])
+            idle = cls._idle.setdefault(name, [])
             if idle:
                 return idle.pop()
             cls.created += 1
-        return FolderStoreConnection(folder)
+        return connect()
 
     @classmethod
-    def put(cls, conn: FolderStoreConnection) -> None:
+    def put(cls, name: str, conn) -> None:
         with cls._lock:
-            cls._idle.setdefault(conn.folder, []).append(conn)
+            cls._idle.setdefault(name, []).append(conn)
 
 
-def keyed_store_writer(folder: str, pooled: bool = False) -> Callable[[DataFrame, int], None]:
+def keyed_store_writer(folder: str | None = None, pooled: bool = False,
+                       connect: Callable[[], object] | None = None,
+                       pool_name: str | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function upserting each partition's rows through one connection.
 
-    Connections are opened on the executors, once per partition (or borrowed
-    from the per-worker pool when ``pooled``), never once per record.
+    ``connect`` is a picklable factory returning a client with
+    ``upsert(batch_id, partition, rows)`` and ``close()``; by default it opens
+    a :class:`FolderStoreConnection` on ``folder``.  Connections are opened on
+    the executors, once per partition (or borrowed from the per-worker pool
+    when ``pooled``), never once per record.  Upserts must be keyed by
+    (batch, partition) or by row key so that a replayed batch changes nothing.
     """
+    if connect is None:
+        if folder is None:
+            raise ValueError("give a folder or a connection factory")
+        connect = partial(FolderStoreConnection, folder)
+    name = pool_name or (folder or repr(connect))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         def send(rows: Iterable) -> None:
             from pyspark import TaskContext
 
             partition = TaskContext.get().partitionId()
-            conn = ConnectionPool.get(folder) if pooled else FolderStoreConnection(folder)
+            conn = ConnectionPool.get(name, connect) if pooled else connect()
             try:
                 conn.upsert(batch_id, partition, (r.asDict() for r in rows))
             finally:
                 if pooled:
-                    ConnectionPool.put(conn)
+                    ConnectionPool.put(name, conn)
                 else:
                     conn.close()
 
