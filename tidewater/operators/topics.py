@@ -29,6 +29,18 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
+def without_copies(records: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Batch form of :func:`distinct_records`: the identity plus ``columns``, each record once.
+
+    A redelivered copy repeats the whole row, so a plain ``distinct`` over the
+    projected columns removes it.  That plans as a hash aggregate on the
+    projected row, about twice as fast as keeping the first value per
+    identity, which needs a sort-based aggregate for binary values.
+    """
+    cols = list(dict.fromkeys(RECORD_ID + list(columns)))
+    return records.select(*cols).distinct()
+
+
 def of_topic(records: DataFrame, topic: str | None) -> DataFrame:
     """Rows of one topic (all rows when ``topic`` is None); pushed down to the scan."""
     return records if topic is None else records.where(F.col("topic") == topic)
@@ -53,13 +65,13 @@ def value_lines(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def topic_word_count(records: DataFrame, topic: str) -> DataFrame:
     """Word count over the decoded values of one topic, each record counted once."""
-    lines = value_lines(distinct_records(of_topic(records, topic)))
+    lines = value_lines(without_copies(of_topic(records, topic), ("value",)))
     return count_words(lines, "text")
 
 
 def hourly_word_counts(records: DataFrame, topic: str) -> DataFrame:
     """Word counts per hour of record time (UTC), each record counted once, late ones included."""
-    recs = distinct_records(of_topic(records, topic))
+    recs = without_copies(of_topic(records, topic), ("value", "timestamp"))
     lines = value_lines(recs.withColumn("hour_start", floor_time("timestamp", 3600)),
                         keep=("hour_start",))
     return count_words(lines, "text", by=("hour_start",))
@@ -68,7 +80,7 @@ def hourly_word_counts(records: DataFrame, topic: str) -> DataFrame:
 def records_per_interval(records: DataFrame, topic: str, seconds: int = 4,
                          out: str = "batch_start") -> DataFrame:
     """Distinct records per interval of ``seconds`` aligned to the epoch, by record time."""
-    recs = distinct_records(of_topic(records, topic).select(*RECORD_ID, "timestamp"))
+    recs = without_copies(of_topic(records, topic), ("timestamp",))
     return (recs.groupBy(floor_time("timestamp", seconds).alias(out))
             .agg(F.count(F.lit(1)).alias("records")))
 
@@ -119,7 +131,7 @@ def late_records(records: DataFrame, chunk: int = 1_000_000) -> DataFrame:
     never make each other late; the late rows are deduplicated at the end.
     """
     rows = records.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
-                          F.floor(F.col("offset") / chunk).alias("__chunk"))
+                          F.expr(f"`offset` div {int(chunk)}").alias("__chunk"))
     part_key = ["topic", "partition"]
     chunk_key = part_key + ["__chunk"]
     carried = (rows.groupBy(*chunk_key).agg(F.max("ts").alias("__cmax"))

@@ -96,11 +96,13 @@ def top_words_approx(spark: SparkSession, folder: str, topic: str = LINES_TOPIC,
 
     ``capacity`` counters per task bound each estimate's error by T / (capacity + 1).
     """
-    lines = topics.value_lines(topics.distinct_records(topics.of_topic(records(spark, folder), topic)))
+    lines = topics.value_lines(topics.without_copies(topics.of_topic(records(spark, folder), topic),
+                                                     ("value",)))
     toks = wordcount.tokens(lines, "text", token="word")
     return sketches.heavy_hitters(toks, "word", k, capacity)
 
 
 def ingest_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct record, key and value decoded, invalid text flagged."""
-    return topics.decoded(topics.distinct_records(records(spark, folder)))
+    recs = records(spark, folder)
+    return topics.decoded(topics.without_copies(recs, tuple(recs.columns)))
