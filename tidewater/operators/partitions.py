@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tidewater.session import ship_package
+
 
 def map_partitions(df: DataFrame, setup: Callable[[int], Callable[[pa.RecordBatch], pa.RecordBatch]],
                    schema: str) -> DataFrame:
@@ -27,14 +29,16 @@ def map_partitions(df: DataFrame, setup: Callable[[int], Callable[[pa.RecordBatc
         for batch in batches:
             yield step(batch)
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
 def _power(values: pa.Array, exponent: int) -> pa.Array:
+    """Integer power in int64; an overflow raises instead of wrapping."""
     wide = pc.cast(values, pa.int64())
     out = wide
     for _ in range(exponent - 1):
-        out = pc.multiply(out, wide)
+        out = pc.multiply_checked(out, wide)
     return out
 
 

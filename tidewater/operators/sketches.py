@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import ship_package
+
 
 def approx_distinct(df: DataFrame, column: str, out: str, lg_config_k: int = 16) -> DataFrame:
     """One row: an estimate of the number of distinct values of ``column``.
@@ -65,6 +67,7 @@ def heavy_hitters(tokens: DataFrame, token: str, k: int, capacity: int) -> DataF
             names=["word", "est"])
 
     partial = tokens.select(F.col(token).alias("word")).where(F.col("word").isNotNull())
+    ship_package(tokens.sparkSession)
     summaries = partial.mapInArrow(summarize, "word string, est bigint")
     merged = summaries.groupBy("word").agg(F.sum("est").alias("est_cnt"))
     top = merged.orderBy(F.desc("est_cnt"), F.asc("word")).limit(k)

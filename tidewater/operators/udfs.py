@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import pandas_udf, udtf
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from tidewater.session import ship_package
+
 
 def register_utf16_length(spark: SparkSession, name: str = "utf16_len") -> str:
     """Register ``name(s)``: string length in UTF-16 code units (null for null)."""
@@ -36,6 +38,7 @@ def merge_mean_states(total: pd.Series, count: pd.Series) -> float:
 
 def register_mean_merge(spark: SparkSession, name: str = "merge_mean") -> str:
     """Register the state-merging mean aggregate under ``name`` for SQL."""
+    ship_package(spark)
     spark.udf.register(name, merge_mean_states)
     return name
 
@@ -80,6 +83,7 @@ class SpaceParts:
 
 def register_space_parts(spark: SparkSession, name: str = "space_parts") -> str:
     """Register the part-splitting table function under ``name`` for SQL ``LATERAL`` calls."""
+    ship_package(spark)
     spark.udtf.register(name, SpaceParts)
     return name
 

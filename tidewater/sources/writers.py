@@ -9,6 +9,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Observation
 
+from tidewater.session import ship_package
+
 
 def write_rows_per_task(df: DataFrame, folder: str) -> None:
     """Each task writes the rows it holds to one JSON-lines file of its own in ``folder``.
@@ -31,6 +33,7 @@ def write_rows_per_task(df: DataFrame, folder: str) -> None:
                 out.write("\n")
         os.replace(tmp, target)
 
+    ship_package(df.sparkSession)
     df.foreachPartition(export)
 
 

@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidewater.functions.time import floor_time
 from tidewater.functions.tokens import split_tokens
 from tidewater.operators import topics, wordcount
+from tidewater.session import ship_package
 from tidewater.streaming import sinks
 
 Trigger = dict
@@ -209,6 +210,7 @@ def key_running_state(records: DataFrame, topic: str,
     recs = _distinct(topics.of_topic(records, topic), dedupe_watermark).where(F.col("key").isNotNull())
     slim = recs.select("key", F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("value_bytes"),
                        F.unix_micros("timestamp").alias("ts_us"))
+    ship_package(records.sparkSession)
     folded = slim.groupBy("key").applyInPandasWithState(
         fold_key_state, KEY_STATE_OUT, KEY_STATE, "update", GroupStateTimeout.NoTimeout)
     return folded

@@ -24,6 +24,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import ship_package
+
 BATCH_COL = "batch_id"
 
 
@@ -148,6 +150,7 @@ def keyed_store_writer(folder: str | None = None, pooled: bool = False,
                 else:
                     conn.close()
 
+        ship_package(batch.sparkSession)
         batch.foreachPartition(send)
 
     return write
