@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,35 +41,38 @@ def _reduce_summary(counts: pd.Series, capacity: int) -> pd.Series:
     return reduced[reduced > 0]
 
 
-def heavy_hitters(tokens: DataFrame, token: str, k: int, capacity: int) -> DataFrame:
+def heavy_hitters(token_lists: DataFrame, tokens: str, k: int, capacity: int) -> DataFrame:
     """The ``k`` most frequent tokens with estimated counts, in one pass and bounded memory.
 
-    Each task folds its Arrow batches into a Misra-Gries summary of at most
-    ``capacity`` counters (batch counts come from a vectorised
-    ``value_counts``).  Summaries are merged by adding counters per token, a
-    shuffle of at most ``capacity`` rows per task.  A token's estimate is
-    never above its true count and is below it by at most T / (capacity + 1)
-    for T tokens in total.  Returns (word, est_cnt, rank).
+    ``tokens`` is an array column (one array per line), so each line crosses
+    into Python once.  Each task folds its Arrow batches into a Misra-Gries
+    summary of at most ``capacity`` counters (batch counts come from a
+    vectorised flatten and ``value_counts``).  Summaries are merged by adding
+    counters per token, a shuffle of at most ``capacity`` rows per task.  A
+    token's estimate is never above its true count and is below it by at most
+    T / (capacity + 1) for T tokens in total.  Returns (word, est_cnt, rank).
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = pd.Series(dtype="int64")
         for batch in batches:
-            col = batch.column(0)
-            if len(col) == 0:
+            flat = pc.list_flatten(batch.column(0))
+            if len(flat) == 0:
                 continue
-            counts = col.value_counts()
-            batch_counts = pd.Series(counts.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
-                                     index=counts.field("values").to_pylist())
-            summary = _reduce_summary(summary.add(batch_counts, fill_value=0).astype("int64"), capacity)
+            counts = pc.value_counts(flat)
+            batch_counts = pd.Series(
+                counts.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
+                index=counts.field("values").to_pylist())
+            summary = _reduce_summary(summary.add(batch_counts, fill_value=0).astype("int64"),
+                                      capacity)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(summary.index), type=pa.string()),
              pa.array(summary.to_numpy(dtype="int64"), type=pa.int64())],
             names=["word", "est"])
 
-    partial = tokens.select(F.col(token).alias("word")).where(F.col("word").isNotNull())
-    ship_package(tokens.sparkSession)
-    summaries = partial.mapInArrow(summarize, "word string, est bigint")
+    lists = token_lists.select(F.col(tokens).alias("tokens")).where(F.col("tokens").isNotNull())
+    ship_package(token_lists.sparkSession)
+    summaries = lists.mapInArrow(summarize, "word string, est bigint")
     merged = summaries.groupBy("word").agg(F.sum("est").alias("est_cnt"))
     top = merged.orderBy(F.desc("est_cnt"), F.asc("word")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("est_cnt"), F.asc("word")))

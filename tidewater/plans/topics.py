@@ -98,8 +98,8 @@ def top_words_approx(spark: SparkSession, folder: str, topic: str = LINES_TOPIC,
     """
     lines = topics.value_lines(topics.without_copies(topics.of_topic(records(spark, folder), topic),
                                                      ("value",)))
-    toks = wordcount.tokens(lines, "text", token="word")
-    return sketches.heavy_hitters(toks, "word", k, capacity)
+    arrays = wordcount.token_arrays(lines, "text")
+    return sketches.heavy_hitters(arrays, "tokens", k, capacity)
 
 
 def ingest_table(spark: SparkSession, folder: str) -> DataFrame:
