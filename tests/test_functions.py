@@ -59,6 +59,7 @@ def test_utf16_length_counts_surrogate_pairs(spark):
 
 
 def test_bracket_record_writes_null_fields(spark):
+    # Made-up names.
     df = spark.createDataFrame([("7", "Ada Li", None), ("1", "a,b", "3")], "id string, n string, a string")
     assert [r[0] for r in df.select(bracket_record("id", "n", "a")).collect()] == [
         "[7,Ada Li,null]", "[1,a,b,3]"]

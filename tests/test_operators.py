@@ -168,7 +168,7 @@ def test_typed_records_reject_a_missing_field(spark):
 def test_record_type_and_explicit_schema_build_the_same_rows(spark):
     from tidewater.plans.students import people_from_record_type, people_from_schema
 
-    names = spark.createDataFrame([("Ada",), (None,), ("Ada",)], "name string")
+    names = spark.createDataFrame([("Ada",), (None,), ("Ada",)], "name string")  # made-up names
     a, b = people_from_record_type(names), people_from_schema(names)
     assert a.columns == b.columns == ["name", "id"]
     assert_same_bag(a.collect(), b.collect())
@@ -191,6 +191,7 @@ def test_json_records_and_quarantine(spark):
 
 
 def test_student_validation_splits_every_row(spark):
+    # Made-up student rows, several deliberately unusable.
     rows = [("1", "Ada", "23"), ("2", "Bo", "23.5"), ("x", "Cy", "20"), ("3", "  ", "20"),
             ("4", "Di", " 024"), ("5", "Ed", "240"), ("6", "Fa", None), (None, "Gu", "2"),
             ("7", "Hu", "23.0")]

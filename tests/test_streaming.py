@@ -171,3 +171,15 @@ def test_stream_tokens_equal_batch_tokens(spark, folders):
     assert_same_bag(spark.read.parquet(folders["out"]).collect(),
                     jobs.line_tokens(batch, "seq").collect())
     assert spark.read.parquet(folders["out"]).where(F.col("token") == "!").count() == 1
+
+
+def test_preview_prints_the_top_rows_of_each_batch(spark, folders, capsys):
+    _deliver(spark, folders["src"], BATCHES, LINE_SCHEMA)
+    stream = watch_folder(spark, folders["src"], LINE_SCHEMA)
+    counts = jobs.interval_word_count(stream, "ts", 3)
+    query = jobs.run_preview(counts, [F.desc("cnt"), F.asc("word")], num_rows=2,
+                             trigger={"availableNow": True})
+    jobs.await_all(query)
+    out = capsys.readouterr().out
+    assert out.count("-- batch") == 3
+    assert "only showing top 2 rows" in out

@@ -255,3 +255,13 @@ def await_all(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def drain(query: StreamingQuery) -> None:
+    """Let a running query (any trigger) process everything available, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
