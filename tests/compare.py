@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference rows as bags (or in order)."""
+"""Comparing Spark results with expected rows as bags (or in order)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each batch job against its reference SQL, run by DuckDB over the same tables."""
+"""Each batch job against its cross-check SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

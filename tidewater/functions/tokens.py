@@ -30,7 +30,7 @@ def split_tokens(text: Column | str) -> Column:
     )
 
 
-# DuckDB form of the same rule, used by reference SQL in tests.
+# DuckDB form of the same rule, used by the cross-check SQL in tests.
 DUCKDB_SPLIT_TOKENS = (
     "CASE WHEN {c} IS NULL THEN NULL "
     "WHEN {c} = '' THEN [''] "

@@ -81,19 +81,21 @@ def cogroup_lists(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     own.  The two sides are tagged and unioned, counted per (side, key, value)
     so duplicates travel as counts, and grouped once by key.
     """
+    left_type = left.schema[left_value].dataType
+    right_type = right.schema[right_value].dataType
     tagged = (
         left.select(F.lit(0).alias("__side"), F.col(left_key).alias("__k"),
-                    F.col(left_value).cast("string").alias("__ls"),
-                    F.lit(None).cast(right.schema[right_value].dataType).alias("__rv"))
+                    F.col(left_value).alias("__lv"),
+                    F.lit(None).cast(right_type).alias("__rv"))
         .unionByName(
             right.select(F.lit(1).alias("__side"), F.col(right_key).alias("__k"),
-                         F.lit(None).cast("string").alias("__ls"),
+                         F.lit(None).cast(left_type).alias("__lv"),
                          F.col(right_value).alias("__rv")))
     )
-    runs = tagged.groupBy("__side", "__k", "__ls", "__rv").agg(F.count(F.lit(1)).alias("__n"))
+    runs = tagged.groupBy("__side", "__k", "__lv", "__rv").agg(F.count(F.lit(1)).alias("__n"))
     grouped = runs.groupBy("__k").agg(
         F.sort_array(F.collect_list(F.when(F.col("__side") == 0, F.struct(
-            F.col("__ls").alias("v"), F.col("__n").alias("n"))))).alias("__l"),
+            F.col("__lv").alias("v"), F.col("__n").alias("n"))))).alias("__l"),
         F.sort_array(F.collect_list(F.when(F.col("__side") == 1, F.struct(
             F.col("__rv").alias("v"), F.col("__n").alias("n"))))).alias("__r"),
     )
