@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
@@ -222,3 +224,28 @@ def test_local_collections_and_row_export(spark):
     assert df.rdd.getNumPartitions() == 2
     assert sorted(tuple(r) for r in export_rows(df)) == [(1, "a"), (2, None)]
     assert number_range(spark, 1, 7, 3, "x").rdd.getNumPartitions() == 3
+
+
+def test_json_export_refuses_an_existing_folder(spark, tmp_path):
+    from tidewater.sources import files
+
+    rows = spark.createDataFrame([("1", "Ada", None)], "id string, name string, age string")
+    out = str(tmp_path / "students")
+    files.write_json_lines(rows, out)
+    before = sorted(os.listdir(out))
+    with pytest.raises(Exception, match="already exists"):
+        files.write_json_lines(rows, out)
+    assert sorted(os.listdir(out)) == before
+    back = spark.read.schema(rows.schema).json(out).collect()
+    assert [tuple(r) for r in back] == [("1", "Ada", None)]
+
+
+def test_per_task_export_survives_a_repeated_attempt(spark, tmp_path):
+    from tidewater.sources import writers
+
+    rows = spark.createDataFrame([(str(i), i % 3) for i in range(50)], "id string, v int").repartition(4)
+    out = str(tmp_path / "export")
+    writers.write_rows_per_task(rows, out)
+    writers.write_rows_per_task(rows, out)
+    back = spark.read.schema(rows.schema).json(out)
+    assert_same_bag(back.collect(), rows.collect())

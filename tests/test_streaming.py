@@ -183,3 +183,16 @@ def test_preview_prints_the_top_rows_of_each_batch(spark, folders, capsys):
     out = capsys.readouterr().out
     assert out.count("-- batch") == 3
     assert "only showing top 2 rows" in out
+
+
+def test_ingest_keeps_a_redelivered_record_once_across_a_restart(spark, tmp_path):
+    # Made-up topic records; the batch after the restart redelivers one of the first.
+    src, out, ckpt = (str(tmp_path / k) for k in ("src", "out", "ckpt"))
+    first = [_record(b"k1", b"a", 0, 1, 10), _record(b"k2", b"\xc0b", 1, 1, 11)]
+    _deliver(spark, src, [first], KAFKA_SCHEMA)
+    jobs.await_all(jobs.run_append(jobs.topic_ingest(watch_folder(spark, src, KAFKA_SCHEMA)), out, ckpt))
+    _deliver(spark, os.path.join(src, "later"), [[_record(b"k1", b"a", 0, 1, 10),
+                                                  _record(b"k1", None, 0, 2, 12)]], KAFKA_SCHEMA)
+    jobs.await_all(jobs.run_append(jobs.topic_ingest(watch_folder(spark, src, KAFKA_SCHEMA)), out, ckpt))
+    got = sorted((r.partition, r.offset, r.key, r.line, r.valid_utf8) for r in spark.read.parquet(out).collect())
+    assert got == [(0, 1, "k1", "a", True), (0, 2, "k1", None, None), (1, 1, "k2", "\ufffdb", False)]
