@@ -79,3 +79,20 @@ def test_student_quarantine_holds_the_rest(spark, sf_dir, duck):
     total = duck.execute("SELECT count(*) FROM student_rows").fetchall()[0][0]
     assert valid + quarantined.count() == total
     assert quarantined.where("reason IS NULL").count() == 0
+
+
+def test_validation_writes_clean_and_quarantine_tables(spark, sf_dir, duck, tmp_path):
+    clean = students.validate_students_to_tables(spark, sf_dir, str(tmp_path / "clean"),
+                                                 str(tmp_path / "quarantine"))
+    assert_same_bag(clean.collect(), duck.execute(students.VALID_STUDENTS_SQL).fetchall())
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    total = duck.execute("SELECT count(*) FROM student_rows").fetchall()[0][0]
+    assert clean.count() + quarantined.count() == total
+
+
+def test_person_records_write_a_quarantine_table(spark, sf_dir, tmp_path):
+    records = students.person_records_to_tables(spark, sf_dir, str(tmp_path / "records"),
+                                                str(tmp_path / "quarantine"))
+    assert_same_bag(records.collect(), students.person_records(spark, sf_dir).collect())
+    assert_same_bag(spark.read.parquet(str(tmp_path / "quarantine")).collect(),
+                    students.person_quarantine(spark, sf_dir).collect())

@@ -220,3 +220,31 @@ def catalog_name_lengths(spark: SparkSession, qualified_table: str) -> DataFrame
 def catalog_mean_age(spark: SparkSession, qualified_table: str) -> DataFrame:
     """Mean of a catalog table's numeric ``age`` through the registered mean aggregate."""
     return udfs.mean_via_udaf(spark, qualified_table, "age")
+
+
+def validate_students_to_tables(spark: SparkSession, folder: str, clean_folder: str,
+                                quarantine_folder: str) -> DataFrame:
+    """Write typed valid student rows and the quarantine (rows with a reason) as two tables.
+
+    Both tables are written from one cached projection of the input, so the
+    table is read once; the returned frame reads the clean table back.
+    """
+    rows = students(spark, folder).persist()
+    try:
+        valid, quarantine = validation.split_student_rows(rows)
+        files.write_parquet(valid, clean_folder)
+        files.write_parquet(quarantine, quarantine_folder)
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(clean_folder)
+
+
+def person_records_to_tables(spark: SparkSession, folder: str, records_folder: str,
+                             quarantine_folder: str) -> DataFrame:
+    """Write bound person records and the quarantined lines (line_no, line) as two tables."""
+    lines = read_table(spark, folder, "person_lines")
+    validation.require_fields(lines, ("name", "id"))
+    records, quarantine = validation.split_json_records(lines, ("name", "id"))
+    files.write_parquet(records, records_folder)
+    files.write_parquet(quarantine, quarantine_folder)
+    return spark.read.parquet(records_folder)
