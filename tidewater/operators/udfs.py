@@ -43,7 +43,8 @@ def register_mean_merge(spark: SparkSession, name: str = "merge_mean") -> str:
     return name
 
 
-def mean_via_udaf(spark: SparkSession, view: str, column: str, name: str = "merge_mean") -> DataFrame:
+def mean_via_udaf(spark: SparkSession, view: str, column: str, name: str = "merge_mean",
+                  out: str = "mean") -> DataFrame:
     """Mean of the non-null values of ``view.column`` through the registered aggregate.
 
     Partial states are built per partition with native ``sum`` / ``count``
@@ -51,7 +52,7 @@ def mean_via_udaf(spark: SparkSession, view: str, column: str, name: str = "merg
     """
     register_mean_merge(spark, name)
     return spark.sql(
-        f"SELECT CAST({name}(part_total, part_count) AS DOUBLE) AS mean_age FROM ("
+        f"SELECT CAST({name}(part_total, part_count) AS DOUBLE) AS {out} FROM ("
         f" SELECT spark_partition_id() AS part,"
         f"        SUM(CAST({column} AS DOUBLE)) AS part_total,"
         f"        COUNT({column}) AS part_count"
@@ -99,7 +100,7 @@ def name_parts(spark: SparkSession, view: str, key: str, text: str,
 
 
 def utf16_lengths(spark: SparkSession, table: str, column: str,
-                  name: str = "utf16_len") -> DataFrame:
+                  name: str = "utf16_len", out: str = "length") -> DataFrame:
     """``column`` with its UTF-16 length from the registered SQL function, read by table name."""
     register_utf16_length(spark, name)
-    return spark.sql(f"SELECT {column}, {name}({column}) AS namelength FROM {table}")
+    return spark.sql(f"SELECT {column}, {name}({column}) AS {out} FROM {table}")

@@ -214,12 +214,12 @@ def write_with_age_counters(spark: SparkSession, rows: DataFrame, folder: str) -
 
 def catalog_name_lengths(spark: SparkSession, qualified_table: str) -> DataFrame:
     """Each name of a catalog table with its UTF-16 length from a registered SQL function."""
-    return udfs.utf16_lengths(spark, qualified_table, "name")
+    return udfs.utf16_lengths(spark, qualified_table, "name", out="namelength")
 
 
 def catalog_mean_age(spark: SparkSession, qualified_table: str) -> DataFrame:
     """Mean of a catalog table's numeric ``age`` through the registered mean aggregate."""
-    return udfs.mean_via_udaf(spark, qualified_table, "age")
+    return udfs.mean_via_udaf(spark, qualified_table, "age", out="mean_age")
 
 
 def validate_students_to_tables(spark: SparkSession, folder: str, clean_folder: str,

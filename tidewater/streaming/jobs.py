@@ -46,7 +46,8 @@ def _start(df: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpo
 def run_snapshots(df: DataFrame, out: str, checkpoint: str,
                   trigger: Trigger | None = None) -> StreamingQuery:
     """Run a ``complete``-mode aggregate, writing the full table after every batch."""
-    return _start(df, sinks.batch_folder_writer(out), checkpoint, "complete", trigger)
+    return _start(df, sinks.batch_folder_writer(out, mark_latest=True), checkpoint, "complete",
+                  trigger)
 
 
 def run_changes(df: DataFrame, out: str, checkpoint: str,

@@ -33,20 +33,35 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return os.path.join(path, f"{BATCH_COL}={batch_id:012d}")
 
 
-def batch_folder_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to its own folder, overwriting on replay."""
+LATEST_MARKER = "_latest"
+
+
+def batch_folder_writer(path: str, fmt: str = "parquet",
+                        mark_latest: bool = False) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch to its own folder, overwriting on replay.
+
+    With ``mark_latest`` a one-row marker table ``_latest`` records the id of
+    the newest complete batch; it is written after the batch's data, so it
+    never points at a partial snapshot.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(_batch_folder(path, batch_id))
+        if mark_latest:
+            marker = batch.sparkSession.createDataFrame([(batch_id,)], f"{BATCH_COL} long")
+            marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, LATEST_MARKER))
 
     return write
 
 
 def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the newest ``batch_id=N`` folder under ``path`` (a pruned partition)."""
-    all_batches = spark.read.parquet(path)
-    newest = all_batches.select(F.max(BATCH_COL))
-    return all_batches.where(F.col(BATCH_COL) == newest.scalar()).drop(BATCH_COL)
+    """The rows of the newest complete snapshot under ``path``.
+
+    Reads the one-row marker and then only that batch's folder, so the cost
+    does not grow with the number of snapshots kept.
+    """
+    newest = spark.read.parquet(os.path.join(path, LATEST_MARKER)).first()[BATCH_COL]
+    return spark.read.parquet(_batch_folder(path, newest))
 
 
 def read_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
