@@ -166,7 +166,8 @@ def word_frequency_sampled(spark: SparkSession, folder: str, fraction: float = 0
     kept = sampling.sample_fraction(corpus(spark, folder).select("line_id", "text"), fraction,
                                     keys=("line_id",), seed=seed)
     counts = wordcount.count_words(kept, "text")
-    return counts.select("word", (F.col("cnt") / F.lit(float(fraction))).alias("est_cnt"))
+    scale = 1.0 / float(fraction)
+    return counts.select("word", (F.col("cnt") * F.lit(scale)).alias("est_cnt"))
 
 
 def word_count_files(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
