@@ -47,6 +47,7 @@ BAG_CASES = {
     "valid_students": (students.valid_students, students.VALID_STUDENTS_SQL),
     "row_records": (students.row_records, students.ROW_RECORDS_SQL),
     "names_to_people": (students.names_to_people, students.NAMES_TO_PEOPLE_SQL),
+    "person_records": (students.person_records, students.PERSON_RECORDS_SQL),
     "name_parts": (students.name_parts, students.NAME_PARTS_SQL),
     "key_skew_report": (topics.key_skew_report, topics.KEY_SKEW_REPORT_SQL),
     "partition_offset_audit": (topics.partition_offset_audit, topics.PARTITION_OFFSET_AUDIT_SQL),

@@ -173,6 +173,13 @@ def person_records(spark: SparkSession, folder: str) -> DataFrame:
     return records
 
 
+PERSON_RECORDS_SQL = """
+SELECT line_no, json_extract_string(line, '$.name') AS name, json_extract_string(line, '$.id') AS id
+FROM person_lines
+WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+"""
+
+
 def person_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of ``person_lines`` that are not one JSON object: (line_no, line)."""
     _, quarantine = validation.split_json_records(read_table(spark, folder, "person_lines"),
