@@ -6,16 +6,16 @@
   each partition updates a native (total, count) state, and a registered
   pandas aggregate merges the states and evaluates the mean.  Only one state
   row per input partition reaches Python.
-* The table function is a Python UDTF, the form Spark offers for a
-  user-defined generator callable from SQL.
+* The table function is defined in SQL and inlined as a generator, so
+  splitting names never leaves the JVM.
 """
 
 from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import pandas_udf, udtf
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from tidewater.session import ship_package
 
@@ -60,32 +60,23 @@ def mean_via_udaf(spark: SparkSession, view: str, column: str, name: str = "merg
     )
 
 
-@udtf(returnType=StructType([StructField("pos", IntegerType()), StructField("part", StringType())]))
-class SpaceParts:
-    """Yield (pos, part) for each single-space-separated part of a text.
+def register_space_parts(spark: SparkSession, name: str = "space_parts") -> str:
+    """Register the table function ``name(text)`` returning (pos, part) for SQL ``LATERAL`` calls.
 
-    Leading and doubled spaces give empty parts, trailing ones are dropped, an
-    empty text gives one empty part and an all-space text none; null gives none.
+    Each single-space-separated part of the text becomes a row with its
+    0-based position: leading and doubled spaces give empty parts, trailing
+    ones are dropped, an empty text gives one empty part, an all-space text
+    and null give none.  The function is defined in SQL, so Spark inlines it
+    into one generator inside whole-stage code generation.
     """
-
-    def eval(self, text: str | None):
-        if text is None:
-            return
-        stripped = text.rstrip(" ")
-        if text == "":
-            parts = [""]
-        elif stripped == "":
-            parts = []
-        else:
-            parts = stripped.split(" ")
-        for i, part in enumerate(parts):
-            yield i, part
-
-
-def register_space_parts(spark: SparkSession, name: str = "space_parts") -> str:
-    """Register the part-splitting table function under ``name`` for SQL ``LATERAL`` calls."""
-    ship_package(spark)
-    spark.udtf.register(name, SpaceParts)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) "
+        "RETURNS TABLE(pos INT, part STRING) RETURN "
+        "SELECT pos, col AS part FROM (SELECT posexplode("
+        "CASE WHEN text = '' THEN array('') "
+        "WHEN rtrim(text) = '' THEN array() "
+        "ELSE split(rtrim(text), ' ', -1) END))"
+    )
     return name
 
 
@@ -95,7 +86,7 @@ def name_parts(spark: SparkSession, view: str, key: str, text: str,
     register_space_parts(spark, name)
     return spark.sql(
         f"SELECT t.{key} AS {key}, p.pos AS pos, p.part AS part "
-        f"FROM {view} t, LATERAL {name}(t.{text}) p"
+        f"FROM {view} t JOIN LATERAL {name}(t.{text}) p"
     )
 
 
