@@ -196,3 +196,15 @@ def test_ingest_keeps_a_redelivered_record_once_across_a_restart(spark, tmp_path
     jobs.await_all(jobs.run_append(jobs.topic_ingest(watch_folder(spark, src, KAFKA_SCHEMA)), out, ckpt))
     got = sorted((r.partition, r.offset, r.key, r.line, r.valid_utf8) for r in spark.read.parquet(out).collect())
     assert got == [(0, 1, "k1", "a", True), (0, 2, "k1", None, None), (1, 1, "k2", "\ufffdb", False)]
+
+
+def test_watermarked_dedupe_gives_the_same_counts(spark, folders):
+    # Made-up topic records; the second batch redelivers one record of the first.
+    first = [_record(b"k1", b"a b", 0, 1, 10), _record(b"k2", b"b", 1, 1, 20)]
+    second = [_record(b"k1", b"a b", 0, 1, 10), _record(b"k2", b"c", 1, 2, 30)]
+    _deliver(spark, folders["src"], [first, second], KAFKA_SCHEMA)
+    stream = watch_folder(spark, folders["src"], KAFKA_SCHEMA)
+    counts = jobs.topic_running_word_count(stream, "feed.lines", dedupe_watermark="1 hour")
+    jobs.await_all(jobs.run_snapshots(counts, folders["out"], folders["ckpt"]))
+    assert_same_bag(jobs.read_snapshot(spark, folders["out"]).collect(),
+                    [("a", 1), ("b", 2), ("c", 1)])

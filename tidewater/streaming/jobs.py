@@ -135,11 +135,17 @@ def topic_running_word_count(records: DataFrame, topic: str,
     Record identities are kept in the state store to drop redelivered copies;
     ``dedupe_watermark`` bounds that state to copies arriving within the delay.
     """
-    recs = _distinct(topics.of_topic(records, topic), dedupe_watermark)
+    recs = _distinct(topics.of_topic(records, topic), dedupe_watermark, ("value",))
     return wordcount.count_words(topics.value_lines(recs), "text")
 
 
-def _distinct(records: DataFrame, dedupe_watermark: str | None) -> DataFrame:
+def _distinct(records: DataFrame, dedupe_watermark: str | None,
+              columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Records seen for the first time; only ``columns`` (plus the identity) travel on."""
+    if columns is not None:
+        keep = list(dict.fromkeys(topics.RECORD_ID + list(columns)
+                                  + (["timestamp"] if dedupe_watermark else [])))
+        records = records.select(*keep)
     if dedupe_watermark:
         return (records.withWatermark("timestamp", dedupe_watermark)
                 .dropDuplicatesWithinWatermark(topics.RECORD_ID))
@@ -149,7 +155,7 @@ def _distinct(records: DataFrame, dedupe_watermark: str | None) -> DataFrame:
 def topic_hourly_word_count(records: DataFrame, topic: str,
                             dedupe_watermark: str | None = None) -> DataFrame:
     """(hour_start, word, cnt) by record time, each record counted once, late records included."""
-    recs = _distinct(topics.of_topic(records, topic), dedupe_watermark)
+    recs = _distinct(topics.of_topic(records, topic), dedupe_watermark, ("value", "timestamp"))
     lines = topics.value_lines(recs.withColumn("hour_start", floor_time("timestamp", 3600)),
                                keep=("hour_start",))
     return wordcount.count_words(lines, "text", by=("hour_start",))
@@ -158,7 +164,7 @@ def topic_hourly_word_count(records: DataFrame, topic: str,
 def topic_interval_counts(records: DataFrame, topic: str, seconds: int = 4,
                           dedupe_watermark: str | None = None) -> DataFrame:
     """(batch_start, records): distinct records per epoch-aligned interval of record time."""
-    recs = _distinct(topics.of_topic(records, topic), dedupe_watermark)
+    recs = _distinct(topics.of_topic(records, topic), dedupe_watermark, ("timestamp",))
     return (recs.groupBy(floor_time("timestamp", seconds).alias("batch_start"))
             .agg(F.count(F.lit(1)).alias("records")))
 
@@ -208,7 +214,8 @@ def fold_key_state(key: tuple, batches: Iterator[pd.DataFrame],
 def key_running_state(records: DataFrame, topic: str,
                       dedupe_watermark: str | None = None) -> DataFrame:
     """Per key: a user-defined running state over its distinct records (null keys skipped)."""
-    recs = _distinct(topics.of_topic(records, topic), dedupe_watermark).where(F.col("key").isNotNull())
+    recs = _distinct(topics.of_topic(records, topic), dedupe_watermark,
+                     ("key", "value", "timestamp")).where(F.col("key").isNotNull())
     slim = recs.select("key", F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("value_bytes"),
                        F.unix_micros("timestamp").alias("ts_us"))
     ship_package(records.sparkSession)
