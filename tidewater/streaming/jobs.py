@@ -34,40 +34,65 @@ from tidewater.streaming import sinks
 Trigger = dict
 
 
+def _start_with(writer, df: DataFrame, state_partitions: int | None, path: str | None = None):
+    """Start ``writer``; with ``state_partitions`` the query's state is split that many ways.
+
+    A stateful query fixes its partition count when its checkpoint is first
+    created, from ``spark.sql.shuffle.partitions`` at start time; the stream
+    runs on a copy of the session taken at start, so the setting is applied
+    only while starting and then restored.
+    """
+    conf = df.sparkSession.conf
+    key = "spark.sql.shuffle.partitions"
+    previous = conf.get(key)
+    if state_partitions:
+        conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        conf.set(key, previous)
+
+
 def _start(df: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
-           mode: str, trigger: Trigger | None, name: str | None = None) -> StreamingQuery:
+           mode: str, trigger: Trigger | None, state_partitions: int | None = None,
+           name: str | None = None) -> StreamingQuery:
     writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
     if name:
         writer = writer.queryName(name)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    return _start_with(writer, df, state_partitions)
 
 
-def run_snapshots(df: DataFrame, out: str, checkpoint: str,
-                  trigger: Trigger | None = None) -> StreamingQuery:
+def run_snapshots(df: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Run a ``complete``-mode aggregate, writing the full table after every batch."""
     return _start(df, sinks.batch_folder_writer(out, mark_latest=True), checkpoint, "complete",
-                  trigger)
+                  trigger, state_partitions)
 
 
-def run_changes(df: DataFrame, out: str, checkpoint: str,
-                trigger: Trigger | None = None, mode: str = "update") -> StreamingQuery:
+def run_changes(df: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None,
+                mode: str = "update", state_partitions: int | None = None) -> StreamingQuery:
     """Run an ``update``-mode aggregate, writing only the rows each batch changed."""
-    return _start(df, sinks.batch_folder_writer(out), checkpoint, mode, trigger)
+    return _start(df, sinks.batch_folder_writer(out), checkpoint, mode, trigger, state_partitions)
 
 
 def run_append(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet",
-               trigger: Trigger | None = None) -> StreamingQuery:
+               trigger: Trigger | None = None,
+               state_partitions: int | None = None) -> StreamingQuery:
     """Append rows to a file table; the file sink's log makes each batch land exactly once."""
-    return (df.writeStream.format(fmt).outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start(out))
+    writer = (df.writeStream.format(fmt).outputMode("append")
+              .option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
+    return _start_with(writer, df, state_partitions, out)
 
 
 def run_to_store(df: DataFrame, store: str, checkpoint: str, pooled: bool = False,
-                 trigger: Trigger | None = None) -> StreamingQuery:
+                 trigger: Trigger | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Deliver changed rows of an ``update``-mode aggregate to a keyed store after each batch."""
-    return _start(df, sinks.keyed_store_writer(store, pooled), checkpoint, "update", trigger)
+    return _start(df, sinks.keyed_store_writer(store, pooled), checkpoint, "update", trigger,
+                  state_partitions)
 
 
 def run_preview(df: DataFrame, order: Sequence, num_rows: int = 10,
