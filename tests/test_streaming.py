@@ -208,3 +208,21 @@ def test_watermarked_dedupe_gives_the_same_counts(spark, folders):
     jobs.await_all(jobs.run_snapshots(counts, folders["out"], folders["ckpt"]))
     assert_same_bag(jobs.read_snapshot(spark, folders["out"]).collect(),
                     [("a", 1), ("b", 2), ("c", 1)])
+
+
+def test_compacted_change_log_reads_the_same(spark, tmp_path):
+    path = str(tmp_path / "log")
+    write = sinks.batch_folder_writer(path)
+    schema = "word string, cnt bigint"
+    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    write(spark.createDataFrame([("a", 3)], schema), 1)
+    assert sinks.compact_changelog(spark, path, ["word"]) == 1
+    write(spark.createDataFrame([("b", 4), ("c", 1)], schema), 2)
+    expected = [("a", 3), ("b", 4), ("c", 1)]
+    assert_same_bag(sinks.read_changelog(spark, path, ["word"]).collect(), expected)
+    assert sinks.compact_changelog(spark, path, ["word"]) == 2
+    write(spark.createDataFrame([("c", 2)], schema), 2)
+    assert_same_bag(sinks.read_changelog(spark, path, ["word"]).collect(), expected)
+    write(spark.createDataFrame([("c", 5)], schema), 3)
+    assert_same_bag(sinks.read_changelog(spark, path, ["word"]).collect(),
+                    [("a", 3), ("b", 4), ("c", 5)])

@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,17 +65,58 @@ def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(_batch_folder(path, newest))
 
 
+BASE_MARKER = "_base_marker"
+
+
+def _base(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted base of a change log and the last batch it covers (-1 if none)."""
+    try:
+        covered = spark.read.parquet(os.path.join(path, BASE_MARKER)).first()[BATCH_COL]
+    except AnalysisException:
+        return None, -1
+    return spark.read.parquet(os.path.join(path, f"_base-{covered:012d}")), covered
+
+
+def _merge(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in keys and c != BATCH_COL]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, F.col(BATCH_COL)), F.col(BATCH_COL)).alias("__row"))
+    return latest.select(*keys, *[F.col("__row")[c].alias(c) for c in values + [BATCH_COL]])
+
+
 def read_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Per key, the row written by the latest batch (a merge of the change log).
 
-    ``max_by`` aggregates partially, so a key updated in many batches costs
-    one row per key and task before the shuffle.
+    Only batches newer than the last compaction are read (a partition filter
+    on ``batch_id``), merged with the compacted base.  ``max_by`` aggregates
+    partially, so a key updated in many batches costs one row per key and
+    task before the shuffle.
     """
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COL]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__row"))
-    return latest.select(*keys, *[F.col("__row")[c].alias(c) for c in values])
+    base, covered = _base(spark, path)
+    log = spark.read.parquet(path).where(F.col(BATCH_COL) > covered)
+    if base is not None:
+        log = base.unionByName(log)
+    return _merge(log, keys).drop(BATCH_COL)
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> int:
+    """Write the merged change log as a new base covering every batch so far; return that batch id.
+
+    Later reads start from the base and only scan newer batches.  Nothing is
+    deleted: older batch folders and bases stay until the owner removes them.
+    Run it between batches or from the stream's own batch function.
+    """
+    base, covered = _base(spark, path)
+    log = spark.read.parquet(path).where(F.col(BATCH_COL) > covered)
+    newest = log.agg(F.max(BATCH_COL)).first()[0]
+    if newest is None:
+        return covered
+    if base is not None:
+        log = base.unionByName(log)
+    _merge(log, keys).write.parquet(os.path.join(path, f"_base-{newest:012d}"))
+    marker = spark.createDataFrame([(int(newest),)], f"{BATCH_COL} long")
+    marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, BASE_MARKER))
+    return newest
 
 
 class FolderStoreConnection:
