@@ -249,3 +249,13 @@ def test_per_task_export_survives_a_repeated_attempt(spark, tmp_path):
     writers.write_rows_per_task(rows, out)
     back = spark.read.schema(rows.schema).json(out)
     assert_same_bag(back.collect(), rows.collect())
+
+
+def test_ranks_are_consecutive_across_partitions(spark):
+    from tidewater.operators.sorting import ranked
+
+    df = spark.range(0, 500).select((F.col("id") % 37).alias("g"), F.col("id")).repartition(9)
+    got = ranked(df, [F.desc("g"), F.asc("id")]).collect()
+    expected = sorted(((r.g, r.id) for r in df.collect()), key=lambda t: (-t[0], t[1]))
+    assert [(r.g, r.id) for r in got] == expected
+    assert [r["rank"] for r in got] == list(range(1, 501))

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import aggregates, partitions, relational, transforms
+from tidewater.operators import aggregates, partitions, relational, sorting, transforms
 from tidewater.sources import writers
 from tidewater.sources.tables import read_table
 
@@ -93,20 +93,28 @@ def subject_combine(spark: SparkSession, folder: str) -> DataFrame:
 def _ordered_totals(spark: SparkSession, folder: str, descending: bool) -> DataFrame:
     totals = aggregates.sum_by_key(scores(spark, folder), "subject", "score", "total")
     order = F.desc("total") if descending else F.asc("total")
-    return totals.orderBy(order, F.asc_nulls_first("subject"))
+    return sorting.ranked(totals, [order, F.asc_nulls_last("subject")])
 
 
-SUBJECTS_BY_TOTAL_DESC_SQL = SUBJECT_TOTALS_SQL.strip() + " ORDER BY total DESC, subject ASC NULLS FIRST"
-SUBJECTS_BY_TOTAL_ASC_SQL = SUBJECT_TOTALS_SQL.strip() + " ORDER BY total ASC, subject ASC NULLS FIRST"
+SUBJECTS_BY_TOTAL_DESC_SQL = f"""
+SELECT subject, total,
+       row_number() OVER (ORDER BY total DESC, subject ASC NULLS LAST)::INTEGER AS rank
+FROM ({SUBJECT_TOTALS_SQL}) ORDER BY rank
+"""
+SUBJECTS_BY_TOTAL_ASC_SQL = f"""
+SELECT subject, total,
+       row_number() OVER (ORDER BY total ASC, subject ASC NULLS LAST)::INTEGER AS rank
+FROM ({SUBJECT_TOTALS_SQL}) ORDER BY rank
+"""
 
 
 def subjects_by_total_desc(spark: SparkSession, folder: str) -> DataFrame:
-    """Subjects with their totals, largest total first (ties by subject)."""
+    """Subjects with their totals and rank, largest total first (ties by subject, null last)."""
     return _ordered_totals(spark, folder, True)
 
 
 def subjects_by_total_asc(spark: SparkSession, folder: str) -> DataFrame:
-    """Subjects with their totals, smallest total first (ties by subject)."""
+    """Subjects with their totals and rank, smallest total first (ties by subject, null last)."""
     return _ordered_totals(spark, folder, False)
 
 
