@@ -19,6 +19,7 @@ TOKENS = duckdb_tokens("text")
 
 
 def corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus_lines table as it is."""
     return read_table(spark, folder, "corpus_lines")
 
 

@@ -17,10 +17,12 @@ from tidewater.sources.tables import read_table
 
 
 def scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The subject_scores table as it is."""
     return read_table(spark, folder, "subject_scores")
 
 
 def students(spark: SparkSession, folder: str) -> DataFrame:
+    """The student_rows table as it is."""
     return read_table(spark, folder, "student_rows")
 
 

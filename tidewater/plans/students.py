@@ -32,6 +32,7 @@ AGE_24_MINUS_ONE_TEMPLATE = (
 
 
 def students(spark: SparkSession, folder: str) -> DataFrame:
+    """The student_rows table as it is."""
     return read_table(spark, folder, "student_rows")
 
 

@@ -15,6 +15,7 @@ LINES_TOPIC = "feed.lines"
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic_records table as it is."""
     return read_table(spark, folder, "topic_records")
 
 
