@@ -74,3 +74,31 @@ def test_registered_mean_aggregate_merges_partitions(spark, ages, parts):
         assert got is None
     else:
         assert math.isclose(got, sum(present) / len(present))
+
+
+@settings(max_examples=3, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(line_text, min_size=1, max_size=30), st.lists(st.integers(0, 30), max_size=3))
+def test_stream_counts_equal_batch_counts_however_cut(spark, tmp_path_factory, lines, cuts):
+    import os
+    import time
+
+    from tidewater.operators import wordcount
+    from tidewater.streaming import jobs
+    from tidewater.streaming.sources import watch_folder
+
+    root = tmp_path_factory.mktemp("cut")
+    bounds = sorted({0, len(lines), *[min(c, len(lines)) for c in cuts]})
+    base = time.time() - 100
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        path = os.path.join(root, "src", f"b{i:03d}")
+        spark.createDataFrame([(t,) for t in lines[lo:hi]], "text string").coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (base + i, base + i))
+    stream = watch_folder(spark, os.path.join(root, "src"), "text string")
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+    jobs.await_all(jobs.run_snapshots(jobs.running_word_count(stream), out, ckpt,
+                                      state_partitions=2))
+    streamed = sorted(tuple(r) for r in jobs.read_snapshot(spark, out).collect())
+    batch = spark.createDataFrame([(t,) for t in lines], "text string")
+    assert streamed == sorted(tuple(r) for r in wordcount.count_words(batch).collect())
