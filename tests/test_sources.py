@@ -49,3 +49,20 @@ def test_text_lines_and_parquet_round_trip(spark, tmp_path):
     files.write_parquet(rows, str(tmp_path / "pq"))
     assert_same_bag(spark.read.parquet(str(tmp_path / "pq")).collect(), ROWS)
     assert os.path.isdir(str(tmp_path / "pq"))
+
+
+def test_jdbc_range_slices_return_the_whole_table(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidewater.sources import jdbc
+
+    url = f"jdbc:derby:{tmp_path / 'db'};create=true"
+    rows = spark.range(0, 200).select(F.col("id").cast("int").alias("ID"),
+                                      (F.col("id") % 7).cast("string").alias("NAME"))
+    jdbc.write_jdbc_table(rows, url, "PEOPLE")
+    whole = jdbc.read_jdbc_table(spark, url, "PEOPLE")
+    sliced = jdbc.read_jdbc_table(spark, url, "PEOPLE", column="ID", lower=0, upper=200,
+                                  num_partitions=4)
+    assert sliced.rdd.getNumPartitions() == 4
+    assert_same_bag(sliced.collect(), whole.collect())
+    assert whole.count() == 200
