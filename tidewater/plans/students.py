@@ -249,10 +249,17 @@ def validate_students_to_tables(spark: SparkSession, folder: str, clean_folder:
 
 def person_records_to_tables(spark: SparkSession, folder: str, records_folder: str,
                              quarantine_folder: str) -> DataFrame:
-    """Write bound person records and the quarantined lines (line_no, line) as two tables."""
-    lines = read_table(spark, folder, "person_lines")
-    validation.require_fields(lines, ("name", "id"))
-    records, quarantine = validation.split_json_records(lines, ("name", "id"))
-    files.write_parquet(records, records_folder)
-    files.write_parquet(quarantine, quarantine_folder)
+    """Write bound person records and the quarantined lines (line_no, line) as two tables.
+
+    The lines are cached for the field check and the two writes, so the
+    input is read once.
+    """
+    lines = read_table(spark, folder, "person_lines").persist()
+    try:
+        validation.require_fields(lines, ("name", "id"))
+        records, quarantine = validation.split_json_records(lines, ("name", "id"))
+        files.write_parquet(records, records_folder)
+        files.write_parquet(quarantine, quarantine_folder)
+    finally:
+        lines.unpersist()
     return spark.read.parquet(records_folder)
