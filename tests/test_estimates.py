@@ -76,9 +76,12 @@ def test_sampled_frequencies(spark, sf_dir, duck):
     got = corpus.word_frequency_sampled(spark, sf_dir, seed=11).collect()
     assert {r.word for r in got} <= set(occurrences)
     est = {r.word: r.est_cnt for r in got}
+    checked = 0
     for w, c in occurrences.items():
-        if c >= 10000:
+        if c >= 500:
+            checked += 1
             assert abs(est.get(w, 0.0) - c) <= 15 * math.sqrt(squares[w])
+    assert checked > 0
 
 
 def test_sample_with_replacement_bounds(spark, sf_dir, duck):
