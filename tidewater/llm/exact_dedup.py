@@ -58,14 +58,17 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     first = F.min(F.struct((-F.col("n_points")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"),
                            "doc_id", "row_tag"))
-    groups = (rows.where("contested").groupBy("text_sha256")
-              .agg(first.alias("first"), F.count("*").alias("group_size")).where("group_size > 1"))
-    return (rows.join(groups, "text_sha256", "left")
-            .select("doc_id",
-                    F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    F.coalesce(F.col("first.row_tag") == F.col("row_tag"), F.lit(True)).alias("kept"),
-                    "text_sha256"))
+    groups = stored(
+        rows.where("contested").groupBy("text_sha256")
+        .agg(first.alias("first"), F.count("*").alias("group_size")).where("group_size > 1"), "equal-texts")
+    alone = (F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
+    settled = rows.where("not contested").select("doc_id", *alone, "text_sha256")
+    has_group = F.col("first").isNotNull()
+    compared = rows.where("contested").join(groups, "text_sha256", "left").select(
+        "doc_id", F.when(has_group, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("keep_id"),
+        F.when(has_group, F.col("group_size")).otherwise(1).alias("group_size"),
+        F.when(has_group, F.col("first.row_tag") == F.col("row_tag")).otherwise(True).alias("kept"), "text_sha256")
+    return settled.unionByName(compared)
 
 
 def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

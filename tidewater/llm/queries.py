@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewater.llm import exact_dedup, sharding, url_rules
+from tidewater.llm import exact_dedup, packing, sharding, url_rules
 from tidewater.sources.tables import read_table
 
 #: Verdicts on hosts and path starts used by ``url_verdicts``.
@@ -31,3 +34,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the row that stays of its group of equal texts."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"), digest_all=True)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens; each piece with the crc32 of its ids."""
+    pieces = packing.pack_documents(
+        read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
