@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_dedup, packing, sharding, url_rules
+from tidewater.llm import exact_dedup, html_text, language_id, packing, sentencepiece_tokens, sharding, toxicity, url_rules
+from tidewater.llm.storage import id_remainder
 from tidewater.sources.tables import read_table
 
+#: A document with at least this score counts as toxic.
+TOXIC_FROM = 0.7
+
 #: Verdicts on hosts and path starts used by ``url_verdicts``.
 URL_RULES = (
     ("net/", "block"),
@@ -42,3 +46,39 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; a third of all ids is held out from training."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(id_remainder("doc_id", 3) != 1))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model, score="score")
+    return scored.select("doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the language of every document; a fifth of all ids is held out from training."""
+    docs = read_table(spark, folder, "documents")
+    model = language_id.fit_languages(docs.where(id_remainder("doc_id", 5) != 0))
+    named = language_id.identify_languages(docs.select("doc_id", "text"), model, score="score")
+    return named.select("doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece token ids of every document, and whether decoding them gives its text back."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        content = file.read()
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    coded = sentencepiece_tokens.encode_pieces(docs, content)
+    decoded = sentencepiece_tokens.decode_pieces(coded, content, text="decoded")
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
+                          same.alias("round_trip"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    extracted = html_text.extract_text(pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
