@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_dedup, html_text, language_id, packing, sentencepiece_tokens, sharding, toxicity, url_rules
+from tidewater.llm import (exact_dedup, html_text, language_id, near_dedup, packing, sentencepiece_tokens, sharding, toxicity,
+                           url_rules, vector_search)
 from tidewater.llm.storage import id_remainder
 from tidewater.sources.tables import read_table
 
@@ -82,3 +83,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     extracted = html_text.extract_text(pages)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose sets of four-word shingles are at least 80 % alike."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), words=4, percent=80)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th embedding, by inner product."""
+    return vector_search.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
