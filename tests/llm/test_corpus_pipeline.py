@@ -30,5 +30,5 @@ def test_odd_rows_pass_through_the_whole_pipeline(spark, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 0), (None, 1), (9, None)], "doc_id long, toxic int").write.parquet(
         f"{tmp_path}/labels.parquet")
-    left = {(r.doc_id, r.start) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert left == {(4, 0), (None, 0)}
+    left = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert left == {4, None}

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tidewater.llm import queries
 from tidewater.llm.html_text import extract_text, main_text
 from tidewater.llm.language_id import build_filter, fit_languages, identify_languages
-from tidewater.llm.sentencepiece_tokens import PROBES, build_tokenizer, decode_pieces, encode_pieces, verify_parity
+from tidewater.llm.sentencepiece_tokens import PROBES, PieceEncoder, decode_pieces, encode_pieces, verify_parity
 from tidewater.llm.toxicity import fit_toxicity, fit_weights, score_toxicity
 
 PIECES = open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read()
@@ -79,7 +79,7 @@ def test_toxicity_of_odd_rows(spark):
 def test_rebuilt_tokenizer_equals_sentencepiece(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("text")
     texts = [r.text for r in docs.collect()]
-    verify_parity(build_tokenizer(PIECES), PIECES, [*PROBES, *texts])
+    verify_parity(PieceEncoder(PIECES), PIECES, [*PROBES, *texts])
     odd = spark.createDataFrame([(t, [1]) for t in [None, "", "word " * 50_000, *PROBES]],
                                 "text string, token_ids array<int>")
     original = SentencePieceProcessor(model_proto=PIECES)
@@ -87,7 +87,7 @@ def test_rebuilt_tokenizer_equals_sentencepiece(spark, small_dir):
         ids = original.encode(row.text or "")
         assert (row.token_ids, row.decoded) == (ids, original.decode(ids))
     with pytest.raises(ValueError):
-        verify_parity(build_tokenizer(PIECES.replace("▁the".encode(), "▁thq".encode())), PIECES, ["the theme"])
+        verify_parity(PieceEncoder(PIECES.replace("▁the".encode(), "▁thq".encode())), PIECES, ["the theme"])
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>

@@ -10,6 +10,7 @@ SentencePiece library itself.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -30,6 +31,9 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 SLICE_BYTES = 1 << 20
 
+#: A word with the spaces before it.
+WORD = re.compile(" +[^ ]*|[^ ]+")
+
 #: Texts that reach every part of the rebuilt tokenizer.
 PROBES = (
     "", " ", "Hello, world!", "  two  spaces  and a tab\tand\nlines\r\n", "naïve café, Straße, ñandú", "ﬁ Ａ １ ① ½",
@@ -105,9 +109,16 @@ def merges_by_score(model: PieceModel) -> list[tuple[str, str]]:
     return [(a, b) for *_, a, b in sorted(merges)]
 
 
-def build_tokenizer(content: bytes) -> Tokenizer:
-    """The tokenizer that a model file describes."""
+def crosses_words(model: PieceModel) -> bool:
+    """Whether some piece goes on past the end of a word."""
+    return any(MARKER in piece.lstrip(MARKER) for piece, _, kind in model.pieces if kind in (NORMAL, USER_DEFINED))
+
+
+def build_tokenizer(content: bytes, dummy_prefix: bool | None = None) -> Tokenizer:
+    """The tokenizer that a model file describes; ``dummy_prefix`` overrides the model's flag."""
     model = read_model(content)
+    if dummy_prefix is not None:
+        model.dummy_prefix = dummy_prefix
     unknown = next(k for k, p in enumerate(model.pieces) if p[2] == UNKNOWN)
     if model.kind == UNIGRAM:
         core = models.Unigram([(p, s) for p, s, _ in model.pieces], unknown, model.byte_fallback)
@@ -122,8 +133,7 @@ def build_tokenizer(content: bytes) -> Tokenizer:
         steps += [normalizers.Replace(Regex("^ +| +$"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
     steps += [normalizers.Prepend(MARKER)] if model.dummy_prefix else []
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
-    crosses = any(MARKER in piece.lstrip(MARKER) for piece, _, kind in model.pieces if kind == NORMAL)
-    if not crosses:
+    if not crosses_words(model):
         words = Regex(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+")
         tokenizer.pre_tokenizer = pre_tokenizers.Split(words, "isolated")
     tokenizer.add_tokens([AddedToken(p, normalized=True) for p, _, kind in model.pieces if kind == USER_DEFINED])
@@ -133,12 +143,40 @@ def build_tokenizer(content: bytes) -> Tokenizer:
     return tokenizer
 
 
-def verify_parity(tokenizer: Tokenizer, content: bytes, texts: Iterable[str]) -> None:
-    """Raise ValueError at the first text on which the tokenizer and SentencePiece differ."""
+class PieceEncoder:
+    """Encodes whole texts, and each distinct word only once where the model allows it.
+
+    That needs a model without a character map or white-space rules, and without
+    pieces that go on past a word.  At most ``remembered`` words are held.
+    """
+
+    def __init__(self, content: bytes, remembered: int = 300_000) -> None:
+        model = read_model(content)
+        self.prefix = " " if model.dummy_prefix else ""
+        self.by_word = not (model.character_map or model.single_spaces or crosses_words(model))
+        self.tokenizer = build_tokenizer(content, dummy_prefix=False if self.by_word else None)
+        self.remembered, self.known = remembered, {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype=np.int32).tobytes()
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if not self.by_word:
+            return [np.frombuffer(ids, dtype=np.int32) for ids in self._ids(texts)]
+        split = [WORD.findall(self.prefix + text) if text else [] for text in texts]
+        if len(self.known) > self.remembered:
+            self.known = {}
+        new = list(set().union(*split).difference(self.known))
+        self.known.update(zip(new, self._ids(new), strict=True))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
+
+
+def verify_parity(encoder: PieceEncoder, content: bytes, texts: Iterable[str]) -> None:
+    """Raise ValueError at the first text on which the encoder and SentencePiece differ."""
     original = SentencePieceProcessor(model_proto=content)
     for text in texts:
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        if ids != original.encode(text):
+        if encoder.encode([text])[0].tolist() != original.encode(text):
             raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text[:80]!r}")
 
 
@@ -150,20 +188,20 @@ def encode_pieces(docs: DataFrame, content: bytes, text: str = "text", token_ids
     SentencePiece on ``PROBES``; with ``compare`` it must on every text.
     Columns named like the new one are replaced.
     """
-    verify_parity(build_tokenizer(content), content, PROBES)
+    verify_parity(PieceEncoder(content), content, PROBES)
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(content)
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = build_tokenizer(shared.value)
+        encoder = PieceEncoder(shared.value)
         for series in batches:
             out = []
             for texts in text_slices(pa.array(series, pa.string(), from_pandas=True), SLICE_BYTES):
                 bodies = [t or "" for t in texts.to_pylist()]
                 if compare:
-                    verify_parity(tokenizer, shared.value, bodies)
-                out += [np.array(e.ids, dtype=np.int32) for e in tokenizer.encode_batch_fast(bodies, add_special_tokens=False)]
+                    verify_parity(encoder, shared.value, bodies)
+                out += encoder.encode(bodies)
             yield pd.Series(out, dtype=object)
 
     return docs.withColumn(token_ids, encode(F.col(text)))
