@@ -41,7 +41,7 @@ def test_odd_texts_are_packed_whole(spark):
              "Short one.", "Short one.", "word. " * 20_000, "x" * 9000]
     docs = list(enumerate(texts))
     frame = spark.createDataFrame([(i, t, "clash") for i, t in docs], "doc_id long, text string, offset string")
-    assert check(docs, pack_documents(frame.coalesce(1), PATH).collect()) < 0.012
+    assert check(docs, pack_documents(frame.coalesce(1), PATH).collect()) < 0.01
     check(docs, pack_documents(frame.repartition(3), PATH, length=64).collect(), 64)
     assert pack_documents(frame.where("false"), PATH).count() == 0
 
@@ -49,7 +49,7 @@ def test_odd_texts_are_packed_whole(spark):
 def test_all_documents_are_packed_with_little_padding(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     padding = check([(r.doc_id, r.text) for r in docs.collect()], pack_documents(docs, PATH).collect())
-    assert padding < 0.012
+    assert padding < 0.01
 
 
 def test_cuts_cost_least_of_all_choices():

@@ -18,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.word_tokens import WordTokenizer, text_slices
+from tidewater.llm.word_tokens import text_slices, word_tokenizer
 from tidewater.session import ship_package
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 STREAM_TOKENS = 1 << 19
 SENTENCE_MARKS = set(".!?…。！？")
 
@@ -53,11 +53,11 @@ def best_cuts(cuts: np.ndarray, penalties: np.ndarray, length: int) -> list[int]
 
 def cut_places(doc_ends: np.ndarray, sentence_ends: np.ndarray, length: int, sentence_penalty: float,
                hard_penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """Allowed cuts and their penalties; a sentence over a sixteenth of ``length`` may be cut inside too."""
+    """Allowed cuts and their penalties; a sentence over a 32nd of ``length`` may be cut inside too."""
     places = np.unique(np.concatenate([[0], doc_ends, sentence_ends]))
     gaps = np.diff(places)
     step = max(1, length // 64)
-    long = np.flatnonzero(gaps > length // 16)
+    long = np.flatnonzero(gaps > length // 32)
     inside = [np.arange(places[k] + step, places[k + 1], step) for k in long]
     hard = np.concatenate(inside) if inside else np.array([], dtype=np.int64)
     every = np.unique(np.concatenate([places, hard])).astype(np.int64)
@@ -133,7 +133,7 @@ class _Stream:
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1,
                    doc_id: str = "doc_id", text: str = "text",
-                   sentence_penalty: float = 8.0, hard_penalty: float = 64.0) -> DataFrame:
+                   sentence_penalty: float = 4.0, hard_penalty: float = 16.0) -> DataFrame:
     """Pieces of documents, placed in sequences of at most ``length`` tokens.
 
     ``tokenizer`` is the path of a tokenizers JSON file of the kind that drops
@@ -154,7 +154,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(shared.value)
+        words = word_tokenizer(shared.value)
         vocabulary = words.tokenizer.get_vocab()
         enders = np.array([end_id] + [n for piece, n in vocabulary.items()
                                       if set(piece.removesuffix("</w>")) <= SENTENCE_MARKS and piece != "</w>"])

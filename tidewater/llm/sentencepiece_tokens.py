@@ -14,6 +14,7 @@ import re
 import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from tidewater.llm.word_tokens import text_slices
+from tidewater.llm.word_tokens import WordMemory, text_slices
 from tidewater.session import ship_package
 
 MARKER = "▁"
@@ -147,29 +148,29 @@ class PieceEncoder:
     """Encodes whole texts, and each distinct word only once where the model allows it.
 
     That needs a model without a character map or white-space rules, and without
-    pieces that go on past a word.  At most ``remembered`` words are held.
+    pieces that go on past a word.
     """
 
-    def __init__(self, content: bytes, remembered: int = 300_000) -> None:
+    def __init__(self, content: bytes) -> None:
         model = read_model(content)
         self.prefix = " " if model.dummy_prefix else ""
         self.by_word = not (model.character_map or model.single_spaces or crosses_words(model))
         self.tokenizer = build_tokenizer(content, dummy_prefix=False if self.by_word else None)
-        self.remembered, self.known = remembered, {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=np.int32).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.memory = WordMemory(self.tokenizer, after="", joinable=r" [^|]*[^| ]")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
-            return [np.frombuffer(ids, dtype=np.int32) for ids in self._ids(texts)]
+            return [np.array(e.ids, dtype=np.int32)
+                    for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         split = [WORD.findall(self.prefix + text) if text else [] for text in texts]
-        if len(self.known) > self.remembered:
-            self.known = {}
-        new = list(set().union(*split).difference(self.known))
-        self.known.update(zip(new, self._ids(new), strict=True))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
+        known = self.memory.ids(list(set().union(*split)))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i4") for words in split]
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(content: bytes) -> PieceEncoder:
+    """One encoder for all tasks of a worker process."""
+    return PieceEncoder(content)
 
 
 def verify_parity(encoder: PieceEncoder, content: bytes, texts: Iterable[str]) -> None:
@@ -194,7 +195,7 @@ def encode_pieces(docs: DataFrame, content: bytes, text: str = "text", token_ids
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = PieceEncoder(shared.value)
+        encoder = piece_encoder(shared.value)
         for series in batches:
             out = []
             for texts in text_slices(pa.array(series, pa.string(), from_pandas=True), SLICE_BYTES):

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+
+
+ENCODED_AT_ONCE = 1000
 
 
 def gather_runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -28,17 +34,65 @@ def text_slices(texts: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
         at = end
 
 
+class WordMemory:
+    """Ids of words as bytes, each encoded on first sight; frequent words stay remembered.
+
+    Two generations of at most ``size`` words are held.  When the newer one is
+    full, words that were not used since the last change of generation go.
+
+    New words are encoded many at a time, joined by a bar, and
+    told apart by the bar's id; words that hold a bar, or don't start and end as
+    ``joinable`` asks, are encoded one by one.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, before: str = " ", after: str = " ", joinable: str = r"[^|]+",
+                 size: int = 200_000) -> None:
+        self.tokenizer, self.size = tokenizer, size
+        self.joint, self.joinable = f"{before}|{after}", re.compile(joinable)
+        bar = tokenizer.encode(f"{before}|", add_special_tokens=False).ids
+        self.bar = bar[0] if len(bar) == 1 else None
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def ids(self, words: list[str]) -> dict[str, bytes]:
+        """A mapping that holds at least the given distinct words, valid until the next call."""
+        if len(self.young) > self.size:
+            self.young, self.old = {}, self.young
+        young, old, new = self.young, self.old, []
+        for word in words:
+            if word not in young:
+                if word in old:
+                    young[word] = old[word]
+                else:
+                    new.append(word)
+        joined = [w for w in new if self.joinable.fullmatch(w)] if self.bar is not None else []
+        for at in range(0, len(joined), ENCODED_AT_ONCE):
+            part = joined[at:at + ENCODED_AT_ONCE]
+            ids = np.array(self._encode([self.joint.join(part)])[0].ids, dtype="<u4")
+            bars = np.flatnonzero(ids == self.bar)
+            if len(bars) == len(part) - 1:
+                whole, starts, ends = ids.tobytes(), [0, *(bars * 4 + 4).tolist()], [*(bars * 4).tolist(), len(ids) * 4]
+                young.update(zip(part, [whole[i:j] for i, j in zip(starts, ends, strict=True)], strict=True))
+        rest = [w for w in new if w not in young]
+        for at in range(0, len(rest), ENCODED_AT_ONCE):
+            part = rest[at:at + ENCODED_AT_ONCE]
+            young.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, self._encode(part), strict=True))
+        return young
+
+    def _encode(self, texts: list[str]) -> list[Encoding]:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer that treats white space only as a gap between words.
 
     For such a vocabulary a text's ids are the ids of its words in order, so a
-    word need not be encoded again.  At most ``remembered`` words are held.
+    word need not be encoded again.
     """
 
-    def __init__(self, definition: str, remembered: int = 300_000) -> None:
+    def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.remembered = remembered
-        self.known: dict[str, bytes] = {}
+        self.memory = WordMemory(self.tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids as uint32, and the number of ids of each text; a null text has none."""
@@ -46,12 +100,8 @@ class WordTokenizer:
         per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > self.remembered:
-            self.known = {}
-        new = [w for w in distinct if w not in self.known]
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-        ids = [self.known[w] for w in distinct]
+        known = self.memory.ids(distinct)
+        ids = [known[w] for w in distinct]
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         store = np.frombuffer(b"".join(ids), dtype="<u4")
         uses = coded.indices.to_numpy(zero_copy_only=False)
@@ -59,3 +109,10 @@ class WordTokenizer:
         flat = store[gather_runs((np.cumsum(lengths) - lengths)[uses], used)]
         text_of = np.repeat(np.arange(len(per_text)), per_text)
         return flat, np.bincount(text_of, weights=used, minlength=len(per_text)).astype(np.int64)
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, on one thread: Spark gives each task a core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokenizer(definition)
