@@ -10,6 +10,7 @@ SentencePiece library itself.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
@@ -28,6 +29,7 @@ from tidewater.llm.word_tokens import WordMemory, text_slices
 from tidewater.session import ship_package
 
 MARKER = "▁"
+THREADS = 2
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 SLICE_BYTES = 1 << 20
@@ -156,7 +158,7 @@ class PieceEncoder:
         self.prefix = " " if model.dummy_prefix else ""
         self.by_word = not (model.character_map or model.single_spaces or crosses_words(model))
         self.tokenizer = build_tokenizer(content, dummy_prefix=False if self.by_word else None)
-        self.memory = WordMemory(self.tokenizer, after="", joinable=r" [^|]*[^| ]")
+        self.memory = WordMemory(self.tokenizer, after="", joinable=r" [^|]*[^| ]", size=100_000)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
@@ -169,7 +171,8 @@ class PieceEncoder:
 
 @lru_cache(maxsize=1)
 def piece_encoder(content: bytes) -> PieceEncoder:
-    """One encoder for all tasks of a worker process."""
+    """One encoder for all tasks of a worker process, on ``THREADS`` threads."""
+    os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
     return PieceEncoder(content)
 
 

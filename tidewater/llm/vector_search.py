@@ -159,12 +159,16 @@ def nearest(table: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = np.full(batch.num_rows, TaskContext.get().partitionId(), dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(blocks), *batch.columns], names=["block", "vec_id", "embedding"])
+            parts = np.full(batch.num_rows, TaskContext.get().partitionId(), dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(parts), *batch.columns], names=["part", "vec_id", "embedding"])
 
-    blocks = stored(
+    parts = stored(
         keyed.repartitionByRange(-(-keyed.count() // block), "key0", "vec_id").select("vec_id", "embedding")
-        .mapInArrow(number, "block long, vec_id long, embedding array<double>"), "vector-blocks")
+        .mapInArrow(number, "part long, vec_id long, embedding array<double>"), "vector-parts")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    merged = parts.groupBy("part").count().select(
+        "part", F.floor(F.coalesce(F.sum("count").over(before), F.lit(0)) / block).alias("block"))
+    blocks = stored(parts.join(merged, "part").select("block", "vec_id", "embedding"), "vector-blocks")
     last_block = blocks.agg(F.max("block")).first()[0]
     queries = stored(keyed.where("is_query").select("vec_id", "embedding").join(floors, "vec_id", "left"), "query-vectors")
     last_group = queries.count() // query_block
