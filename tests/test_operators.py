@@ -259,3 +259,18 @@ def test_ranks_are_consecutive_across_partitions(spark):
     expected = sorted(((r.g, r.id) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     assert [(r.g, r.id) for r in got] == expected
     assert [r["rank"] for r in got] == list(range(1, 501))
+
+
+def test_pair_lines_read_back_words_with_line_separators(spark):
+    words = ["a b", "c\u0085d", "e\rf", "g,1)", ""]
+    counts = spark.createDataFrame([(w, 3) for w in words], "word string, cnt long")
+    back = wordcount.parse_pair_lines(wordcount.pair_lines(counts)).collect()
+    assert sorted((r.word, r.cnt) for r in back) == sorted((w, 3) for w in words)
+
+
+def test_poisson_thresholds_are_short_and_large_means_refused():
+    for mean in (0.1, 0.5, 10.0, 500.0):
+        thresholds = sampling.poisson_thresholds(mean)
+        assert len(thresholds) < mean + 12 * (mean ** 0.5 + 2) and thresholds[-1] > 1 - 1e-9
+    with pytest.raises(ValueError):
+        sampling.poisson_thresholds(800)

@@ -49,7 +49,7 @@ def folders(tmp_path):
 
 def test_running_count_emits_all_words(spark, folders):
     _deliver(spark, folders["src"], BATCHES, LINE_SCHEMA)
-    stream = watch_folder(spark, folders["src"], LINE_SCHEMA)
+    stream = watch_folder(spark, folders["src"], LINE_SCHEMA, max_files_per_trigger=1)
     jobs.await_all(jobs.run_snapshots(jobs.running_word_count(stream), folders["out"], folders["ckpt"]))
     snaps = spark.read.parquet(folders["out"]).collect()
     by_batch = {}
@@ -62,7 +62,7 @@ def test_running_count_emits_all_words(spark, folders):
 
 def test_per_batch_and_changed_counts(spark, folders):
     _deliver(spark, folders["src"], BATCHES, LINE_SCHEMA)
-    stream = watch_folder(spark, folders["src"], LINE_SCHEMA)
+    stream = watch_folder(spark, folders["src"], LINE_SCHEMA, max_files_per_trigger=1)
     counts = jobs.interval_word_count(stream, "ts", 3)
     jobs.await_all(jobs.run_changes(counts, folders["out"], folders["ckpt"]))
     per_batch = jobs.read_changes(spark, folders["out"], ["batch_start", "word"])
@@ -78,7 +78,7 @@ def test_blocklist_drops_only_exact_entries(spark, folders):
     _deliver(spark, folders["src"], BATCHES, LINE_SCHEMA)
     blocklist = spark.createDataFrame([(t,) for t in [",", ".", "!", "?", "#", "@", "%", "&", " ,"]],
                                       "token string")
-    stream = watch_folder(spark, folders["src"], LINE_SCHEMA)
+    stream = watch_folder(spark, folders["src"], LINE_SCHEMA, max_files_per_trigger=1)
     counts = jobs.blocklist_word_count(stream, blocklist)
     jobs.await_all(jobs.run_snapshots(counts, folders["out"], folders["ckpt"]))
     assert_same_bag(jobs.read_snapshot(spark, folders["out"]).collect(),
@@ -88,7 +88,7 @@ def test_blocklist_drops_only_exact_entries(spark, folders):
 def test_sliding_windows_end_on_multiples_of_the_slide(spark, folders):
     rows = [(i, EPOCH + dt.timedelta(seconds=i), "w") for i in range(12)]
     _deliver(spark, folders["src"], [rows[:6], rows[6:]], LINE_SCHEMA)
-    stream = watch_folder(spark, folders["src"], LINE_SCHEMA)
+    stream = watch_folder(spark, folders["src"], LINE_SCHEMA, max_files_per_trigger=1)
     counts = jobs.sliding_word_count(stream, "ts", 6, 4)
     jobs.await_all(jobs.run_changes(counts, folders["out"], folders["ckpt"]))
     got = jobs.read_changes(spark, folders["out"], ["window_start", "window_end", "word"])
@@ -99,10 +99,10 @@ def test_sliding_windows_end_on_multiples_of_the_slide(spark, folders):
 def test_restart_resumes_from_the_checkpoint(spark, folders):
     more = _lines([["x y"], ["y"]])
     _deliver(spark, folders["src"], BATCHES[:2], LINE_SCHEMA)
-    stream = watch_folder(spark, folders["src"], LINE_SCHEMA)
+    stream = watch_folder(spark, folders["src"], LINE_SCHEMA, max_files_per_trigger=1)
     jobs.await_all(jobs.run_snapshots(jobs.running_word_count(stream), folders["out"], folders["ckpt"]))
     _deliver(spark, os.path.join(folders["src"], "later"), [BATCHES[2]] + more, LINE_SCHEMA)
-    stream = watch_folder(spark, folders["src"], LINE_SCHEMA)
+    stream = watch_folder(spark, folders["src"], LINE_SCHEMA, max_files_per_trigger=1)
     jobs.await_all(jobs.run_snapshots(jobs.running_word_count(stream), folders["out"], folders["ckpt"]))
     assert_same_bag(jobs.read_snapshot(spark, folders["out"]).collect(),
                     [("!", 1), ("a", 3), ("b", 2), ("c", 1), ("x", 1), ("y", 2)])
@@ -125,13 +125,14 @@ def _record(key, value, part, offset, second):
 
 
 def test_topic_jobs_count_each_record_once(spark, folders):
-    # Made-up topic records; the second batch redelivers one record of the first.
+    # Made-up topic records; the second batch redelivers one record of the first
+    # and brings another days late.
     first = [_record(b"k1", b"a b", 0, 1, 10), _record(b"k2", b"b", 1, 1, 20),
              _record(None, b"c", 1, 2, 5)]
     second = [_record(b"k1", b"a b", 0, 1, 10), _record(b"k1", None, 0, 2, 30),
               _record(b"k2", b"\xffz", 1, 3, 8)]
     _deliver(spark, folders["src"], [first, second], KAFKA_SCHEMA)
-    stream = watch_folder(spark, folders["src"], KAFKA_SCHEMA)
+    stream = watch_folder(spark, folders["src"], KAFKA_SCHEMA, max_files_per_trigger=1)
     counts = jobs.topic_running_word_count(stream, "feed.lines")
     jobs.await_all(jobs.run_snapshots(counts, folders["out"], folders["ckpt"]))
     assert_same_bag(jobs.read_snapshot(spark, folders["out"]).collect(),
@@ -144,13 +145,13 @@ def test_key_state_and_latest_value(spark, tmp_path):
               _record(b"k2", None, 1, 2, 25)]
     src = str(tmp_path / "src")
     _deliver(spark, src, [first, second], KAFKA_SCHEMA)
-    state = jobs.key_running_state(watch_folder(spark, src, KAFKA_SCHEMA), "feed.lines")
+    state = jobs.key_running_state(watch_folder(spark, src, KAFKA_SCHEMA, max_files_per_trigger=1), "feed.lines")
     jobs.await_all(jobs.run_changes(state, str(tmp_path / "s"), str(tmp_path / "sc")))
     rows = jobs.key_state_rows(jobs.read_changes(spark, str(tmp_path / "s"), ["key"])).collect()
     got = {bytes(r.key): (r.records, r.value_bytes, r.first_ts, r.last_ts) for r in rows}
     at = [EPOCH + dt.timedelta(seconds=s) for s in (5, 10, 20, 25)]
     assert got == {b"k1": (2, 5, at[0], at[1]), b"k2": (2, 1, at[2], at[3])}
-    latest = jobs.topic_latest_by_key(watch_folder(spark, src, KAFKA_SCHEMA), "feed.lines")
+    latest = jobs.topic_latest_by_key(watch_folder(spark, src, KAFKA_SCHEMA, max_files_per_trigger=1), "feed.lines")
     jobs.await_all(jobs.run_changes(latest, str(tmp_path / "l"), str(tmp_path / "lc")))
     table = topics.latest_rows(jobs.read_changes(spark, str(tmp_path / "l"), ["key"])).collect()
     assert [(bytes(r.key), r.line, r.offset) for r in table] == [(b"k1", "abc", 1)]
@@ -164,7 +165,7 @@ def test_kafka_options():
 
 def test_stream_tokens_equal_batch_tokens(spark, folders):
     _deliver(spark, folders["src"], BATCHES, LINE_SCHEMA)
-    stream = watch_folder(spark, folders["src"], LINE_SCHEMA)
+    stream = watch_folder(spark, folders["src"], LINE_SCHEMA, max_files_per_trigger=1)
     toks = jobs.line_tokens(stream, "seq")
     jobs.await_all(jobs.run_append(toks, folders["out"], folders["ckpt"]))
     batch = spark.createDataFrame([r for b in BATCHES for r in b], LINE_SCHEMA)
@@ -175,7 +176,7 @@ def test_stream_tokens_equal_batch_tokens(spark, folders):
 
 def test_preview_prints_the_top_rows_of_each_batch(spark, folders, capsys):
     _deliver(spark, folders["src"], BATCHES, LINE_SCHEMA)
-    stream = watch_folder(spark, folders["src"], LINE_SCHEMA)
+    stream = watch_folder(spark, folders["src"], LINE_SCHEMA, max_files_per_trigger=1)
     counts = jobs.interval_word_count(stream, "ts", 3)
     query = jobs.run_preview(counts, [F.desc("cnt"), F.asc("word")], num_rows=2,
                              trigger={"availableNow": True})
@@ -190,24 +191,26 @@ def test_ingest_keeps_a_redelivered_record_once_across_a_restart(spark, tmp_path
     src, out, ckpt = (str(tmp_path / k) for k in ("src", "out", "ckpt"))
     first = [_record(b"k1", b"a", 0, 1, 10), _record(b"k2", b"\xc0b", 1, 1, 11)]
     _deliver(spark, src, [first], KAFKA_SCHEMA)
-    jobs.await_all(jobs.run_append(jobs.topic_ingest(watch_folder(spark, src, KAFKA_SCHEMA)), out, ckpt))
+    jobs.await_all(jobs.run_append(jobs.topic_ingest(watch_folder(spark, src, KAFKA_SCHEMA, max_files_per_trigger=1)), out, ckpt))
     _deliver(spark, os.path.join(src, "later"), [[_record(b"k1", b"a", 0, 1, 10),
                                                   _record(b"k1", None, 0, 2, 12)]], KAFKA_SCHEMA)
-    jobs.await_all(jobs.run_append(jobs.topic_ingest(watch_folder(spark, src, KAFKA_SCHEMA)), out, ckpt))
+    jobs.await_all(jobs.run_append(jobs.topic_ingest(watch_folder(spark, src, KAFKA_SCHEMA, max_files_per_trigger=1)), out, ckpt))
     got = sorted((r.partition, r.offset, r.key, r.line, r.valid_utf8) for r in spark.read.parquet(out).collect())
     assert got == [(0, 1, "k1", "a", True), (0, 2, "k1", None, None), (1, 1, "k2", "\ufffdb", False)]
 
 
 def test_watermarked_dedupe_gives_the_same_counts(spark, folders):
-    # Made-up topic records; the second batch redelivers one record of the first.
+    # Made-up topic records; the second batch redelivers one record of the first
+    # and brings another days late.
     first = [_record(b"k1", b"a b", 0, 1, 10), _record(b"k2", b"b", 1, 1, 20)]
-    second = [_record(b"k1", b"a b", 0, 1, 10), _record(b"k2", b"c", 1, 2, 30)]
+    late = (*_record(b"k3", b"late", 1, 3, 0)[:5], dt.datetime(2026, 2, 27), 0)
+    second = [_record(b"k1", b"a b", 0, 1, 10), _record(b"k2", b"c", 1, 2, 30), late]
     _deliver(spark, folders["src"], [first, second], KAFKA_SCHEMA)
-    stream = watch_folder(spark, folders["src"], KAFKA_SCHEMA)
+    stream = watch_folder(spark, folders["src"], KAFKA_SCHEMA, max_files_per_trigger=1)
     counts = jobs.topic_running_word_count(stream, "feed.lines", dedupe_watermark="1 hour")
     jobs.await_all(jobs.run_snapshots(counts, folders["out"], folders["ckpt"]))
     assert_same_bag(jobs.read_snapshot(spark, folders["out"]).collect(),
-                    [("a", 1), ("b", 2), ("c", 1)])
+                    [("a", 1), ("b", 2), ("c", 1), ("late", 1)])
 
 
 def test_compacted_change_log_reads_the_same(spark, tmp_path):

@@ -12,17 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast of ``df`` only when it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows (a ``LIMIT``), so it stays
-    cheap whatever the table size.  Beyond the bound the frame is returned as
-    it is and the planner shuffles it like any other side.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                    how: str = "inner") -> DataFrame:
     """Equi-join on ``left_key <=> right_key``; repeated keys give every pair.
@@ -106,16 +95,12 @@ def cogroup_lists(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     )
 
 
-def self_pairs(values: DataFrame, column: str, left_out: str, right_out: str,
-               max_broadcast_rows: int = 100_000) -> DataFrame:
+def self_pairs(values: DataFrame, column: str, left_out: str, right_out: str) -> DataFrame:
     """Every ordered pair (a, b) of the distinct non-null values of ``column``.
 
-    The output is d x d rows by definition.  The right side is the same
-    distinct list; it is broadcast when proven small and otherwise joined
-    as a plain cartesian product.
+    The output is d x d rows by definition; Spark picks the join by the size
+    of the distinct list.
     """
     distinct = values.select(F.col(column).alias(left_out)).where(
         F.col(left_out).isNotNull()).distinct()
-    other = broadcast_if_small(distinct.withColumnRenamed(left_out, right_out),
-                               max_broadcast_rows)
-    return distinct.crossJoin(other)
+    return distinct.crossJoin(distinct.withColumnRenamed(left_out, right_out))

@@ -30,12 +30,17 @@ def keyed_uniform(seed: int, keys: Sequence[str]) -> Column:
 
 
 def poisson_thresholds(mean: float, tail: float = 1e-17) -> list[float]:
-    """Cumulative Poisson(mean) probabilities P(K <= k) for k = 0, 1, ... until the tail is negligible."""
+    """Cumulative Poisson(mean) probabilities P(K <= k) for k = 0, 1, ... until the tail is negligible.
+
+    The mean may be 0 to 500; beyond that the first probabilities vanish in a double.
+    """
+    if not 0 <= mean <= 500:
+        raise ValueError("the mean number of copies must lie between 0 and 500")
     out, p, cdf, k = [], math.exp(-mean), 0.0, 0
     while True:
         cdf += p
         out.append(min(cdf, 1.0))
-        if 1.0 - cdf < tail or k > 1000:
+        if k >= mean and p < tail:
             return out
         k += 1
         p *= mean / k

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import pair_line
 from tidewater.functions.tokens import split_tokens
-from tidewater.operators.relational import broadcast_if_small
 
 
 def token_arrays(lines: DataFrame, text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
@@ -54,24 +53,24 @@ def count_words(
 
 
 def drop_blocked(toks: DataFrame, blocklist: DataFrame, token: str = "token",
-                 block_col: str = "token", max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                 block_col: str = "token") -> DataFrame:
     """Remove tokens equal (exact code points, no trimming) to any blocklist entry.
 
-    A left-anti join against the distinct entries.  The list is broadcast to
-    every task when it is proven small, otherwise it is shuffled like any table.
+    A left-anti join against the distinct entries; Spark picks the join by size.
     """
     listed = blocklist.select(F.col(block_col).alias("__blocked")).where(
         F.col("__blocked").isNotNull()).distinct()
-    listed = broadcast_if_small(listed, max_broadcast_rows)
     return toks.join(listed, toks[token] == listed["__blocked"], "left_anti")
 
 
 def count_words_not_blocked(lines: DataFrame, blocklist: DataFrame, text: str = "text",
                             block_col: str = "token") -> DataFrame:
-    """Word count after dropping tokens found on the blocklist: (word, cnt)."""
-    toks = tokens(lines, text, token="word")
-    kept = drop_blocked(toks, blocklist, token="word", block_col=block_col)
-    return kept.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    """Count of every word that isn't on the blocklist: (word, cnt).
+
+    Words are counted first, so the blocklist meets one row per distinct word
+    and a frequent word never crosses the shuffle token by token.
+    """
+    return drop_blocked(count_words(lines, text), blocklist, token="word", block_col=block_col)
 
 
 def word_length_histogram(lines: DataFrame, text: str = "text") -> DataFrame:
@@ -117,7 +116,7 @@ def parse_pair_lines(lines: DataFrame, key: str = "word", value: str = "cnt",
                      line: Column | str = "value") -> DataFrame:
     """Inverse of :func:`pair_lines`: the count is the digits after the last comma."""
     col = F.col(line) if isinstance(line, str) else line
-    pattern = r"^\((.*),(-?[0-9]+)\)\z"
+    pattern = r"(?s)^\((.*),(-?[0-9]+)\)\z"
     return lines.select(
         F.regexp_extract(col, pattern, 1).alias(key),
         F.regexp_extract(col, pattern, 2).cast("bigint").alias(value),

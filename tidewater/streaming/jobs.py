@@ -117,7 +117,7 @@ def running_word_count(lines: DataFrame, text: str = "text") -> DataFrame:
 
 def blocklist_word_count(lines: DataFrame, blocklist: DataFrame, text: str = "text",
                          block_col: str = "token") -> DataFrame:
-    """Running (word, cnt) after dropping tokens on a static blocklist (broadcast when small)."""
+    """Running (word, cnt) of the tokens that aren't on a static blocklist."""
     return wordcount.count_words_not_blocked(lines.select(text), blocklist, text, block_col)
 
 
@@ -158,7 +158,8 @@ def topic_running_word_count(records: DataFrame, topic: str,
     """Running (word, cnt) over one topic's decoded values, each record counted once.
 
     Record identities are kept in the state store to drop redelivered copies;
-    ``dedupe_watermark`` bounds that state to copies arriving within the delay.
+    ``dedupe_watermark`` bounds that state: a record's id is forgotten that long
+    after its first arrival, by the clock.  A late record still counts.
     """
     recs = _distinct(topics.of_topic(records, topic), dedupe_watermark, ("value",))
     return wordcount.count_words(topics.value_lines(recs), "text")
@@ -168,12 +169,11 @@ def _distinct(records: DataFrame, dedupe_watermark: str | None,
               columns: tuple[str, ...] | None = None) -> DataFrame:
     """Records seen for the first time; only ``columns`` (plus the identity) travel on."""
     if columns is not None:
-        keep = list(dict.fromkeys(topics.RECORD_ID + list(columns)
-                                  + (["timestamp"] if dedupe_watermark else [])))
-        records = records.select(*keep)
+        records = records.select(*dict.fromkeys(topics.RECORD_ID + list(columns)))
     if dedupe_watermark:
-        return (records.withWatermark("timestamp", dedupe_watermark)
-                .dropDuplicatesWithinWatermark(topics.RECORD_ID))
+        return (records.withColumn("__arrived", F.current_timestamp())
+                .withWatermark("__arrived", dedupe_watermark)
+                .dropDuplicatesWithinWatermark(topics.RECORD_ID).drop("__arrived"))
     return topics.distinct_records(records)
 
 

@@ -34,10 +34,11 @@ def kafka_options(brokers: str, topic: str, group_id: str | None = None,
     ``group_id`` names the consumer group (``kafka.group.id``);
     ``consumer_threads`` asks for at least that many read tasks per batch
     (``minPartitions``), so a hot topic partition is split across tasks.
-    ``max_offsets_per_trigger`` bounds the size of one micro-batch.
+    ``max_offsets_per_trigger`` bounds the size of one micro-batch.  Offsets that
+    expired before they were read fail the query, so no loss goes unnoticed.
     """
     opts = {"kafka.bootstrap.servers": brokers, "subscribe": topic,
-            "startingOffsets": starting_offsets, "failOnDataLoss": "false"}
+            "startingOffsets": starting_offsets}
     if group_id:
         opts["kafka.group.id"] = group_id
     if consumer_threads:
@@ -53,11 +54,11 @@ def read_kafka(spark: SparkSession, brokers: str, topic: str, **options) -> Data
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType | str | None = None,
-                 fmt: str = "parquet", max_files_per_trigger: int | None = 1,
+                 fmt: str = "parquet", max_files_per_trigger: int | None = None,
                  recursive: bool = True) -> DataFrame:
     """New files in ``folder`` as a stream; files already there are read first.
 
-    Files are taken oldest first, ``max_files_per_trigger`` per micro-batch;
+    A micro-batch takes all new files, or the oldest ``max_files_per_trigger``;
     the checkpoint records which files were read, so each file is read once
     across restarts.  Text folders need no schema; other formats do.
     """
