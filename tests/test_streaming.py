@@ -229,3 +229,17 @@ def test_compacted_change_log_reads_the_same(spark, tmp_path):
     write(spark.createDataFrame([("c", 5)], schema), 3)
     assert_same_bag(sinks.read_changelog(spark, path, ["word"]).collect(),
                     [("a", 3), ("b", 4), ("c", 5)])
+
+
+def test_closed_intervals_are_emitted_once(spark, folders):
+    # Made-up topic records; the last one moves the clock past the first two intervals.
+    records = [[_record(b"k", b"a a", 0, 1, 0), _record(b"k", b"b", 0, 2, 4)], [_record(b"k", b"c", 0, 3, 60)],
+               [_record(b"k", b"d", 0, 4, 61)]]
+    _deliver(spark, folders["src"], records, KAFKA_SCHEMA)
+    stream = watch_folder(spark, folders["src"], KAFKA_SCHEMA, max_files_per_trigger=1)
+    lines = stream.selectExpr("timestamp", "cast(value as string) as text")
+    counts = jobs.interval_word_count(lines, "timestamp", 3, watermark="5 seconds")
+    jobs.await_all(jobs.run_append(counts, folders["out"], folders["ckpt"]))
+    got = spark.read.parquet(folders["out"]).collect()
+    assert_same_bag([(r.batch_start, r.word, r.cnt) for r in got],
+                    [(EPOCH, "a", 2), (EPOCH + dt.timedelta(seconds=3), "b", 1)])

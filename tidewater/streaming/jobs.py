@@ -123,11 +123,17 @@ def blocklist_word_count(lines: DataFrame, blocklist: DataFrame, text: str = "te
 
 def interval_word_count(lines: DataFrame, ts: str, seconds: int, text: str = "text",
                         out: str = "batch_start", watermark: str | None = None) -> DataFrame:
-    """(interval start, word, cnt) per epoch-aligned interval of ``ts``; nothing carries over."""
+    """(interval start, word, cnt) per epoch-aligned interval of ``ts``; nothing carries over.
+
+    With a ``watermark`` an interval closes once later lines have passed it by
+    that delay: append mode then emits it once, and its state is freed.  Lines
+    that come later still are dropped.  Without one no line is dropped.
+    """
     if watermark:
         lines = lines.withWatermark(ts, watermark)
-    keyed = lines.select(floor_time(ts, seconds).alias(out), text)
-    return wordcount.count_words(keyed, text, by=(out,))
+    toks = lines.select(F.window(ts, f"{seconds} seconds").alias("w"), F.explode(split_tokens(text)).alias("word"))
+    counts = toks.groupBy("w", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.select(F.col("w.start").alias(out), "word", "cnt")
 
 
 def sliding_word_count(lines: DataFrame, ts: str, length: int, slide: int, text: str = "text",
