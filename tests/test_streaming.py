@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,9 +70,37 @@ def test_per_batch_and_changed_counts(spark, folders):
     t = [EPOCH + dt.timedelta(seconds=s) for s in (0, 3, 6)]
     assert_same_bag(per_batch.collect(), [(t[0], "a", 2), (t[0], "b", 1), (t[1], "!", 1),
                                           (t[1], "b", 1), (t[1], "c", 1), (t[2], "a", 1)])
-    changed = jobs.running_totals_by_interval(per_batch)
-    assert_same_bag(changed.collect(), [(t[0], "a", 2), (t[0], "b", 1), (t[1], "!", 1),
-                                        (t[1], "b", 2), (t[1], "c", 1), (t[2], "a", 3)])
+
+
+def test_changed_totals_are_kept_in_the_stream(spark, folders):
+    # The last batch brings a late line of the first interval.
+    late = [(9, EPOCH, "c")]
+    _deliver(spark, folders["src"], [*BATCHES, late], LINE_SCHEMA)
+    stream = watch_folder(spark, folders["src"], LINE_SCHEMA, max_files_per_trigger=1)
+    jobs.await_all(jobs.run_changes(jobs.changed_word_counts(stream, "ts", 3), folders["out"], folders["ckpt"]))
+    t = [EPOCH + dt.timedelta(seconds=s) for s in (0, 3, 6)]
+    sink = [(r.batch_id, r.batch_start, r.word, r.cnt) for r in spark.read.parquet(folders["out"]).collect()]
+    assert_same_bag(sink, [(0, t[0], "a", 2), (0, t[0], "b", 1), (1, t[1], "!", 1), (1, t[1], "b", 2), (1, t[1], "c", 1),
+                           (2, t[2], "a", 3), (3, t[0], "c", 1), (3, t[1], "c", 2)])
+
+
+class _State:
+    """The part of a group state that a fold uses."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_settled_intervals_leave_the_state_but_not_the_totals():
+    state, seen = _State(), []
+    for second, count in ((0, 1), (3, 2), (60, 4), (0, 8)):
+        rows = pd.DataFrame({"start": [second * 1_000_000], "word": ["w"], "cnt": [count]})
+        for out in jobs.fold_totals(("w",), iter([rows]), state, settle_after=10):
+            seen += list(zip(out["start"] // 1_000_000, out["cnt"]))
+    assert seen == [(0, 1), (3, 3), (60, 7), (3, 11), (60, 15)]
+    assert len(state.get[1]) == 2
 
 
 def test_blocklist_drops_only_exact_entries(spark, folders):
@@ -108,16 +137,46 @@ def test_restart_resumes_from_the_checkpoint(spark, folders):
                     [("!", 1), ("a", 3), ("b", 2), ("c", 1), ("x", 1), ("y", 2)])
 
 
-def test_keyed_store_replay_changes_nothing(spark, tmp_path):
-    store = str(tmp_path / "store")
-    batch = spark.createDataFrame([("a", 2), ("b", 1)], "word string, cnt bigint").repartition(2)
-    for pooled in (False, True):
-        write = sinks.keyed_store_writer(store, pooled=pooled)
-        write(batch, 0)
-        write(batch, 0)
-        write(spark.createDataFrame([("a", 5)], "word string, cnt bigint"), 1)
-        got = sinks.read_keyed_store(spark, store, ["word"], "word string, cnt bigint")
-        assert_same_bag(got.collect(), [("a", 5), ("b", 1)])
+class _Client:
+    """A client that records its calls and fails on rows of an unknown shape."""
+
+    def __init__(self):
+        self.stored, self.closed = {}, False
+
+    def upsert(self, batch_id, rows):
+        self.stored.update((r["word"], (batch_id, r["cnt"])) for r in rows)
+
+    def close(self):
+        self.closed = True
+
+
+def test_pooled_connections_are_reused_unless_they_failed():
+    opened = []
+
+    def connect():
+        opened.append(_Client())
+        return opened[-1]
+
+    for batch_id in (0, 1):
+        sinks.deliver([{"word": "a", "cnt": batch_id}], batch_id, connect, "test-pool")
+    assert len(opened) == 1 and opened[0].stored == {"a": (1, 1)} and not opened[0].closed
+    with pytest.raises(KeyError):
+        sinks.deliver([{"cnt": 1}], 2, connect, "test-pool")
+    sinks.deliver([{"word": "b", "cnt": 1}], 2, connect, "test-pool")
+    assert len(opened) == 2 and opened[0].closed
+    sinks.deliver([{"word": "b", "cnt": 1}], 3, connect)
+    assert len(opened) == 3 and opened[2].closed
+
+
+def test_keyed_table_inserts_updates_deletes_and_replays(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), "key string, value int"
+    write = sinks.keyed_table_writer(path, ["key"], "value is not null")
+    steps = [([("a", 1), ("b", 1)], [("a", 1), ("b", 1)]), ([("a", 2), ("c", 1)], [("a", 2), ("b", 1), ("c", 1)]),
+             ([("a", None), ("b", 3)], [("b", 3), ("c", 1)])]
+    for batch_id, (rows, table) in enumerate(steps):
+        for _ in range(2):
+            write(spark.createDataFrame(rows, schema), batch_id)
+            assert_same_bag(sinks.read_keyed_table(spark, path).collect(), table)
 
 
 def _record(key, value, part, offset, second):
@@ -147,13 +206,14 @@ def test_key_state_and_latest_value(spark, tmp_path):
     _deliver(spark, src, [first, second], KAFKA_SCHEMA)
     state = jobs.key_running_state(watch_folder(spark, src, KAFKA_SCHEMA, max_files_per_trigger=1), "feed.lines")
     jobs.await_all(jobs.run_changes(state, str(tmp_path / "s"), str(tmp_path / "sc")))
-    rows = jobs.key_state_rows(jobs.read_changes(spark, str(tmp_path / "s"), ["key"])).collect()
+    rows = jobs.key_state_rows(jobs.read_changes(spark, str(tmp_path / "s"), ["key", "part"])).collect()
     got = {bytes(r.key): (r.records, r.value_bytes, r.first_ts, r.last_ts) for r in rows}
     at = [EPOCH + dt.timedelta(seconds=s) for s in (5, 10, 20, 25)]
     assert got == {b"k1": (2, 5, at[0], at[1]), b"k2": (2, 1, at[2], at[3])}
     latest = jobs.topic_latest_by_key(watch_folder(spark, src, KAFKA_SCHEMA, max_files_per_trigger=1), "feed.lines")
-    jobs.await_all(jobs.run_changes(latest, str(tmp_path / "l"), str(tmp_path / "lc")))
-    table = topics.latest_rows(jobs.read_changes(spark, str(tmp_path / "l"), ["key"])).collect()
+    jobs.await_all(jobs.run_latest_table(latest, str(tmp_path / "l"), str(tmp_path / "lc")))
+    assert [bytes(r.key) for r in sinks.read_keyed_table(spark, str(tmp_path / "l")).collect()] == [b"k1"]
+    table = topics.latest_rows(sinks.read_keyed_table(spark, str(tmp_path / "l"))).collect()
     assert [(bytes(r.key), r.line, r.offset) for r in table] == [(b"k1", "abc", 1)]
 
 

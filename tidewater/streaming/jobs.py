@@ -17,9 +17,12 @@ it, at the price of dropping rows that arrive later than that delay.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +35,7 @@ from tidewater.session import ship_package
 from tidewater.streaming import sinks
 
 Trigger = dict
+_STARTING = threading.Lock()
 
 
 def _start_with(writer, df: DataFrame, state_partitions: int | None, path: str | None = None):
@@ -40,17 +44,18 @@ def _start_with(writer, df: DataFrame, state_partitions: int | None, path: str |
     A stateful query fixes its partition count when its checkpoint is first
     created, from ``spark.sql.shuffle.partitions`` at start time; the stream
     runs on a copy of the session taken at start, so the setting is applied
-    only while starting and then restored.
+    only while starting and then restored; queries start one after another.
     """
     conf = df.sparkSession.conf
     key = "spark.sql.shuffle.partitions"
-    previous = conf.get(key)
-    if state_partitions:
-        conf.set(key, str(int(state_partitions)))
-    try:
-        return writer.start(path) if path else writer.start()
-    finally:
-        conf.set(key, previous)
+    with _STARTING:
+        previous = conf.get(key)
+        if state_partitions:
+            conf.set(key, str(int(state_partitions)))
+        try:
+            return writer.start(path) if path else writer.start()
+        finally:
+            conf.set(key, previous)
 
 
 def _start(df: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
@@ -87,14 +92,23 @@ def run_append(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet",
     return _start_with(writer, df, state_partitions, out)
 
 
-def run_to_store(df: DataFrame, store: str, checkpoint: str, pooled: bool = False,
+def run_to_store(df: DataFrame, connect: Callable[[], object], checkpoint: str, pooled: bool = False,
                  trigger: Trigger | None = None,
                  state_partitions: int | None = None) -> StreamingQuery:
-    """Deliver changed rows of an ``update``-mode aggregate to a keyed store after each batch."""
-    return _start(df, sinks.keyed_store_writer(store, pooled), checkpoint, "update", trigger,
+    """Deliver changed rows of an ``update``-mode aggregate to a keyed store after each batch.
+
+    See :func:`tidewater.streaming.sinks.keyed_store_writer` for the client that ``connect`` opens.
+    """
+    return _start(df, sinks.keyed_store_writer(connect, pooled), checkpoint, "update", trigger,
                   state_partitions)
 
 
+def run_keyed_table(df: DataFrame, out: str, checkpoint: str, keys: Sequence[str], keep: str,
+                    trigger: Trigger | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Merge changed rows into a table with one row per key; rows that fail ``keep`` delete their key."""
+    return _start(df, sinks.keyed_table_writer(out, keys, keep), checkpoint, "update", trigger, state_partitions)
+
+
 def run_preview(df: DataFrame, order: Sequence, num_rows: int = 10,
                 trigger: Trigger | None = None) -> StreamingQuery:
     """Print the first ``num_rows`` rows of each batch's result, in ``order``, on the console."""
@@ -136,6 +150,48 @@ def interval_word_count(lines: DataFrame, ts: str, seconds: int, text: str = "te
     return counts.select(F.col("w.start").alias(out), "word", "cnt")
 
 
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = pa.Table.from_batches([batch]).group_by(["start", "word"]).aggregate([([], "count_all")])
+        yield from counts.select(["start", "word", "count_all"]).rename_columns(["start", "word", "cnt"]).to_batches()
+
+
+def fold_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
+                settle_after: int | None) -> Iterator[pd.DataFrame]:
+    """Add a word's new counts to its counts per interval; give the totals of every interval they change."""
+    settled, starts, counts = state.get if state.exists else (-(2**63), [], [])
+    new = pd.concat([pdf.assign(start=pdf["start"].clip(lower=settled)) for pdf in batches]).groupby("start")["cnt"].sum()
+    known = pd.Series(counts, index=starts, dtype="int64").add(new, fill_value=0).astype("int64").sort_index()
+    totals = known.cumsum()
+    changed = totals[totals.index >= new.index.min()]
+    if settle_after is not None:
+        old = int((known.index <= known.index[-1] - settle_after * 1_000_000).sum())
+        if old:
+            settled = int(known.index[old - 1])
+            known = pd.concat([totals.iloc[old - 1:old], known.iloc[old:]])
+    state.update((settled, known.index.tolist(), known.tolist()))
+    yield pd.DataFrame({"word": key[0], "start": changed.index, "cnt": changed.to_numpy()})
+
+
+def changed_word_counts(lines: DataFrame, ts: str, seconds: int, text: str = "text", out: str = "batch_start",
+                        settle_after: int | None = None) -> DataFrame:
+    """(interval start, word, cnt): a word's running total as of each interval that holds it.
+
+    Only words of the current batch are emitted.  The totals live in the
+    stream's state, as one count per word and interval; a late line corrects
+    its interval and all later ones.  With ``settle_after`` the state keeps
+    only that many seconds of single intervals per word, and a still later line
+    counts from the oldest of them on.  Words are counted within each task
+    before the shuffle, so a frequent word reaches its state as a few rows.
+    """
+    ship_package(lines.sparkSession)
+    toks = lines.select(F.unix_micros(floor_time(ts, seconds)).alias("start"), F.explode(split_tokens(text)).alias("word"))
+    totals = toks.mapInArrow(_count_pairs, "start long, word string, cnt long").groupBy("word").applyInPandasWithState(
+        partial(fold_totals, settle_after=settle_after), "word string, start long, cnt long",
+        "settled long, starts array<long>, counts array<long>", "update", GroupStateTimeout.NoTimeout)
+    return totals.select(F.timestamp_micros("start").alias(out), "word", "cnt")
+
+
 def sliding_word_count(lines: DataFrame, ts: str, length: int, slide: int, text: str = "text",
                        watermark: str | None = None) -> DataFrame:
     """(window_start, window_end, word, cnt) for windows [e - length, e) with e a multiple of slide.
@@ -209,21 +265,28 @@ def topic_latest_by_key(records: DataFrame, topic: str) -> DataFrame:
     """(key, __m): each key's latest record so far, as a max over (time, partition, offset, value).
 
     Copies and late records cannot move the maximum backwards, so no
-    deduplication is needed; merge the change log with
-    :func:`tidewater.operators.topics.latest_rows`.
+    deduplication is needed.  :func:`run_latest_table` keeps the result as a table.
     """
     recs = topics.of_topic(records, topic).where(F.col("key").isNotNull())
     return recs.groupBy("key").agg(
         F.max(F.struct("timestamp", "partition", "offset", "value")).alias("__m"))
 
 
-KEY_STATE_OUT = "key binary, records long, value_bytes long, first_us long, last_us long"
+def run_latest_table(latest: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None,
+                     state_partitions: int | None = None) -> StreamingQuery:
+    """Keep :func:`topic_latest_by_key` as a table; a key whose latest value is null is deleted from it."""
+    return run_keyed_table(latest, out, checkpoint, ["key"], "__m.value is not null", trigger, state_partitions)
+
+
+#: A key's records are folded in so many parts, so that a frequent key keeps several tasks busy.
+KEY_PARTS = 16
+KEY_STATE_OUT = "key binary, part int, records long, value_bytes long, first_us long, last_us long"
 KEY_STATE = "records long, value_bytes long, first_us long, last_us long"
 
 
 def fold_key_state(key: tuple, batches: Iterator[pd.DataFrame],
                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a key's new records into (records, value_bytes, first_us, last_us).
+    """Fold new records of a part of a key into (records, value_bytes, first_us, last_us).
 
     Each chunk is folded with vectorised pandas reductions; the state holds
     four numbers per key whatever the key's volume.
@@ -238,28 +301,28 @@ def fold_key_state(key: tuple, batches: Iterator[pd.DataFrame],
         first = lo if first is None else min(first, lo)
         last = hi if last is None else max(last, hi)
     state.update((records, nbytes, first, last))
-    yield pd.DataFrame({"key": [key[0]], "records": [records], "value_bytes": [nbytes],
+    yield pd.DataFrame({"key": [key[0]], "part": [key[1]], "records": [records], "value_bytes": [nbytes],
                         "first_us": [first], "last_us": [last]})
 
 
 def key_running_state(records: DataFrame, topic: str,
                       dedupe_watermark: str | None = None) -> DataFrame:
-    """Per key: a user-defined running state over its distinct records (null keys skipped)."""
+    """Per key and part of its records: a user-defined running state over distinct records (null keys skipped)."""
     recs = _distinct(topics.of_topic(records, topic), dedupe_watermark,
                      ("key", "value", "timestamp")).where(F.col("key").isNotNull())
-    slim = recs.select("key", F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("value_bytes"),
+    slim = recs.select("key", F.pmod("offset", F.lit(KEY_PARTS)).cast("int").alias("part"), F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("value_bytes"),
                        F.unix_micros("timestamp").alias("ts_us"))
     ship_package(records.sparkSession)
-    folded = slim.groupBy("key").applyInPandasWithState(
+    folded = slim.groupBy("key", "part").applyInPandasWithState(
         fold_key_state, KEY_STATE_OUT, KEY_STATE, "update", GroupStateTimeout.NoTimeout)
     return folded
 
 
 def key_state_rows(state_rows: DataFrame) -> DataFrame:
-    """Render folded key states with timestamps."""
-    return state_rows.select("key", "records", "value_bytes",
-                             F.timestamp_micros("first_us").alias("first_ts"),
-                             F.timestamp_micros("last_us").alias("last_ts"))
+    """One row per key: its parts' states put together, with timestamps."""
+    return state_rows.groupBy("key").agg(
+        F.sum("records").alias("records"), F.sum("value_bytes").alias("value_bytes"),
+        F.timestamp_micros(F.min("first_us")).alias("first_ts"), F.timestamp_micros(F.max("last_us")).alias("last_ts"))
 
 
 # ---- reading results back ------------------------------------------------------
@@ -273,14 +336,6 @@ def top_per_group(counts: DataFrame, group: str, k: int, count: str = "cnt",
     return ranked.where(F.col("rank") <= k).select(group, "rank", word, count)
 
 
-def running_totals_by_interval(counts: DataFrame, interval: str = "batch_start",
-                               word: str = "word", count: str = "cnt") -> DataFrame:
-    """Turn per-interval counts into each word's running total as of every interval it occurs in."""
-    w = (Window.partitionBy(word).orderBy(interval)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return counts.select(interval, word, F.sum(count).over(w).alias(count))
-
-
 def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_latest_snapshot(spark, out)
 

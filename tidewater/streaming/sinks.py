@@ -8,18 +8,17 @@ what the first delivery wrote instead of adding to it.
   but its own ``batch_id=N`` folder; the latest folder is the current table.
 * Change-log sink: each batch of an ``update``-mode query writes its changed
   rows to ``batch_id=N``; the table is, per key, the row of the latest batch.
+* Keyed-table sink: each batch is merged into a table with one row per key.
 * Keyed-store sink: each partition of each batch opens one connection (or
   borrows one from a per-executor pool) and upserts its rows.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +36,11 @@ def _batch_folder(path: str, batch_id: int) -> str:
 LATEST_MARKER = "_latest"
 
 
+def _mark_latest(spark: SparkSession, path: str, batch_id: int) -> None:
+    marker = spark.createDataFrame([(batch_id,)], f"{BATCH_COL} long")
+    marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, LATEST_MARKER))
+
+
 def batch_folder_writer(path: str, fmt: str = "parquet",
                         mark_latest: bool = False) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to its own folder, overwriting on replay.
@@ -49,8 +53,7 @@ def batch_folder_writer(path: str, fmt: str = "parquet",
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(_batch_folder(path, batch_id))
         if mark_latest:
-            marker = batch.sparkSession.createDataFrame([(batch_id,)], f"{BATCH_COL} long")
-            marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, LATEST_MARKER))
+            _mark_latest(batch.sparkSession, path, batch_id)
 
     return write
 
@@ -119,34 +122,37 @@ def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> in
     return newest
 
 
-class FolderStoreConnection:
-    """A connection to a keyed store kept as JSON-lines files in a shared folder.
+def _slot(path: str, batch_id: int) -> str:
+    return os.path.join(path, f"slot={batch_id % 2}")
+
+
+def keyed_table_writer(path: str, keys: Sequence[str], keep: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function merging each batch into a table that holds one row per key.
 
-    It stands in for an external key-value store in local runs and tests.
-    Each connection writes one file per (batch, partition) and makes it
-    visible with an atomic rename, so a retried task or replayed batch
-    replaces its earlier file instead of adding rows.
+    A batch's row replaces the stored row of its key; a key whose new row
+    fails the SQL condition ``keep`` is deleted.  The merged table is written
+    beside the one it came from, the two folders taking turns, so a replayed
+    batch starts from the same rows and gives the same table.
     """
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("__new", F.lit(1))
+        if batch_id > 0:
+            stored = spark.read.schema(batch.schema).parquet(_slot(path, batch_id - 1))
+            rows = rows.unionByName(stored.withColumn("__new", F.lit(0)))
+        values = [c for c in batch.columns if c not in keys]
+        merged = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "__new").alias("__row"))
+        table = merged.select(*[F.col(c) if c in keys else F.col("__row")[c].alias(c) for c in batch.columns])
+        table.where(keep).write.mode("overwrite").parquet(_slot(path, batch_id))
+        _mark_latest(spark, path, batch_id)
+
+    return write
 
-    def upsert(self, batch_id: int, partition: int, rows: Iterable[dict]) -> int:
-        target_dir = _batch_folder(self.folder, batch_id)
-        os.makedirs(target_dir, exist_ok=True)
-        target = os.path.join(target_dir, f"part-{partition:05d}.json")
-        tmp = os.path.join(target_dir, f".tmp-{uuid.uuid4().hex}")
-        n = 0
-        with open(tmp, "w", encoding="utf-8") as out:
-            for row in rows:
-                out.write(json.dumps(row, ensure_ascii=False))
-                out.write("\n")
-                n += 1
-        os.replace(tmp, target)
-        return n
 
-    def close(self) -> None:
-        pass
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table as the newest complete batch left it; read it before two more batches have ended."""
+    return spark.read.parquet(_slot(path, spark.read.parquet(os.path.join(path, LATEST_MARKER)).first()[BATCH_COL]))
 
 
 class ConnectionPool:
@@ -175,48 +181,33 @@ class ConnectionPool:
             cls._idle.setdefault(name, []).append(conn)
 
 
-def keyed_store_writer(folder: str | None = None, pooled: bool = False,
-                       connect: Callable[[], object] | None = None,
-                       pool_name: str | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function upserting each partition's rows through one connection.
+def deliver(rows: Iterable[dict], batch_id: int, connect: Callable[[], object], pool: str | None = None) -> None:
+    """Upsert ``rows`` through one connection, new or from ``pool``; a connection that failed is closed."""
+    conn = ConnectionPool.get(pool, connect) if pool else connect()
+    try:
+        conn.upsert(batch_id, rows)
+    except BaseException:
+        conn.close()
+        raise
+    if pool:
+        ConnectionPool.put(pool, conn)
+    else:
+        conn.close()
+
+
+def keyed_store_writer(connect: Callable[[], object], pooled: bool = False) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function upserting each partition's rows into a keyed store.
 
     ``connect`` is a picklable factory returning a client with
-    ``upsert(batch_id, partition, rows)`` and ``close()``; by default it opens
-    a :class:`FolderStoreConnection` on ``folder``.  Connections are opened on
-    the executors, once per partition (or borrowed from the per-worker pool
-    when ``pooled``), never once per record.  Upserts must be keyed by
-    (batch, partition) or by row key so that a replayed batch changes nothing.
+    ``upsert(batch_id, rows)`` and ``close()``.  Connections are opened on the
+    executors, once per partition (or borrowed from the per-worker pool when
+    ``pooled``), never once per record.  The client must store one row per key
+    and keep what a later batch wrote, so that a replayed batch changes nothing.
     """
-    if connect is None:
-        if folder is None:
-            raise ValueError("give a folder or a connection factory")
-        connect = partial(FolderStoreConnection, folder)
-    name = pool_name or (folder or repr(connect))
+    pool = uuid.uuid4().hex if pooled else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        def send(rows: Iterable) -> None:
-            from pyspark import TaskContext
-
-            partition = TaskContext.get().partitionId()
-            conn = ConnectionPool.get(name, connect) if pooled else connect()
-            try:
-                conn.upsert(batch_id, partition, (r.asDict() for r in rows))
-            finally:
-                if pooled:
-                    ConnectionPool.put(name, conn)
-                else:
-                    conn.close()
-
         ship_package(batch.sparkSession)
-        batch.foreachPartition(send)
+        batch.foreachPartition(lambda rows: deliver((r.asDict() for r in rows), batch_id, connect, pool))
 
     return write
-
-
-def read_keyed_store(spark: SparkSession, folder: str, keys: Sequence[str],
-                     schema: str) -> DataFrame:
-    """The store's contents: per key, the row of the latest batch that wrote it."""
-    log = spark.read.schema(schema).json(folder)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COL]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__row"))
-    return latest.select(*keys, *[F.col("__row")[c].alias(c) for c in values])
