@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_bag
@@ -168,10 +169,11 @@ def test_typed_records_reject_a_missing_field(spark):
 
 
 def test_record_type_and_explicit_schema_build_the_same_rows(spark):
-    from tidewater.plans.students import people_from_record_type, people_from_schema
+    from tidewater.plans.students import people_from_record_type, people_from_schema, positional_records
 
     names = spark.createDataFrame([("Ada",), (None,), ("Ada",)], "name string")  # made-up names
-    a, b = people_from_record_type(names), people_from_schema(names)
+    a = people_from_record_type(names)
+    b = people_from_schema(positional_records(a))
     assert a.columns == b.columns == ["name", "id"]
     assert_same_bag(a.collect(), b.collect())
 
@@ -188,6 +190,9 @@ def test_json_records_and_quarantine(spark):
                                         (8, '{"a":1}', "true")])
     assert sorted(r.line_no for r in quarantine.collect()) == [4, 5, 6, 7, 9, 10, 11]
     validation.require_fields(df, ("name", "id"))
+    only_malformed = df.union(spark.createDataFrame([(12, '{"age": 1} x')], df.schema))
+    with pytest.raises(MissingFieldError, match="'age'"):
+        validation.require_fields(only_malformed, ("name", "age"))
     with pytest.raises(MissingFieldError, match="'age'"):
         validation.require_fields(df, ("name", "age"))
 
@@ -203,10 +208,12 @@ def test_student_validation_splits_every_row(spark):
     assert quarantine.count() == 6
 
 
-def test_persisted_table_is_released(spark, score_pairs, tmp_path):
-    stored = score_pairs.persist(StorageLevel.DISK_ONLY)
-    assert stored.storageLevel == StorageLevel.DISK_ONLY
-    stored.unpersist()
+def test_persisted_table_is_released(spark, small_dir):
+    from tidewater.plans import scores
+
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert scores.aggregates_persisted(spark, small_dir, StorageLevel.DISK_ONLY).count() > 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
 
 
 def test_length_histogram_and_line_stats(spark):
@@ -240,13 +247,15 @@ def test_json_export_refuses_an_existing_folder(spark, tmp_path):
     assert [tuple(r) for r in back] == [("1", "Ada", None)]
 
 
-def test_per_task_export_survives_a_repeated_attempt(spark, tmp_path):
+def test_per_task_export_holds_each_row_once(spark, tmp_path):
     from tidewater.sources import writers
 
     rows = spark.createDataFrame([(str(i), i % 3) for i in range(50)], "id string, v int").repartition(4)
     out = str(tmp_path / "export")
     writers.write_rows_per_task(rows, out)
-    writers.write_rows_per_task(rows, out)
+    with pytest.raises(AnalysisException):
+        writers.write_rows_per_task(rows, out)
+    assert len(list((tmp_path / "export").glob("part-*.json"))) == 4
     back = spark.read.schema(rows.schema).json(out)
     assert_same_bag(back.collect(), rows.collect())
 
@@ -261,6 +270,39 @@ def test_ranks_are_consecutive_across_partitions(spark):
     assert [r["rank"] for r in got] == list(range(1, 501))
 
 
+def test_ranks_of_wide_rows_do_not_depend_on_a_second_sort(spark):
+    from tidewater.operators.sorting import ranked
+
+    rows = spark.range(0, 2_000_000, 1, 8).select(F.xxhash64("id").alias("k"), "id", F.hash("id").alias("extra"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = ranked(rows, [F.asc("k"), F.asc("id")]).agg(
+            F.count_distinct("rank"), F.min("rank"), F.max("rank"), F.count("*")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(got) == (2_000_000, 1, 2_000_000, 2_000_000)
+
+
+def test_json_values_keep_their_text(spark):
+    # Made-up lines: repeated names, numbers as written, nested values, text after the object.
+    lines = [(1, '{"name": 0.10, "id": 1e3}'), (2, '{"name": "a", "name": "b", "id": "{ x }"}'),
+             (3, '{"name": {"a b": [1.50, "c \\" d"]}, "id": 12345678901234567890.123456789}'),
+             (4, '{"name": 1}] [{}'), (5, '{"name": 1}} {"a": {}'), (6, "{'name': 1}"), (7, '{"name": NaN}'), (8, "{}")]
+    records, quarantine = validation.split_json_records(spark.createDataFrame(lines, "line_no bigint, line string"), ("name", "id"))
+    assert_same_bag(records.collect(), [
+        (1, "0.10", "1e3"), (2, "b", "{ x }"), (3, '{"a b":[1.50,"c \\" d"]}', "12345678901234567890.123456789"),
+        (8, None, None)])
+    assert sorted(r.line_no for r in quarantine.collect()) == [4, 5, 6, 7]
+
+
+def test_powers_that_do_not_fit_are_null(spark):
+    from tidewater.operators import partitions
+
+    rows = spark.createDataFrame([(v,) for v in (2097151, 2097152, -2097152, -2097153, None)], "score int")
+    got = {r.score: r.cube for r in partitions.cubes_with_partition(rows, ["score"], "score").collect()}
+    assert got == {2097151: 2097151**3, 2097152: None, -2097152: -(2**63), -2097153: None, None: None}
+
+
 def test_pair_lines_read_back_words_with_line_separators(spark):
     words = ["a b", "c\u0085d", "e\rf", "g,1)", ""]
     counts = spark.createDataFrame([(w, 3) for w in words], "word string, cnt long")

@@ -34,12 +34,10 @@ def map_partitions(df: DataFrame, setup: Callable[[int], Callable[[pa.RecordBatc
 
 
 def _power(values: pa.Array, exponent: int) -> pa.Array:
-    """Integer power in int64; an overflow raises instead of wrapping."""
-    wide = pc.cast(values, pa.int64())
-    out = wide
-    for _ in range(exponent - 1):
-        out = pc.multiply_checked(out, wide)
-    return out
+    """Integer power in int64; null where it does not fit."""
+    near = pc.power(pc.cast(values, pa.float64(), safe=False), exponent)
+    fits = pc.and_(pc.greater_equal(near, -(2.0**63)), pc.less(near, 2.0**63))
+    return pc.if_else(fits, pc.power(pc.cast(values, pa.int64()), exponent), None)
 
 
 def squares(df: DataFrame, keep: Sequence[str], value: str, out: str = "square") -> DataFrame:

@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import ship_package
-
 
 def approx_distinct(df: DataFrame, column: str, out: str, lg_config_k: int = 16) -> DataFrame:
     """One row: an estimate of the number of distinct values of ``column``.
@@ -27,53 +20,15 @@ def approx_distinct(df: DataFrame, column: str, out: str, lg_config_k: int = 16)
     return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
 
 
-def _reduce_summary(counts: pd.Series, capacity: int) -> pd.Series:
-    """Shrink a counter table to at most ``capacity`` entries (Misra-Gries decrement).
-
-    All counters drop by the (capacity+1)-th largest value and non-positive
-    ones are removed; each estimate then undercounts its word by at most the
-    total removed divided by ``capacity + 1``.
-    """
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def heavy_hitters(token_lists: DataFrame, tokens: str, k: int, capacity: int) -> DataFrame:
-    """The ``k`` most frequent tokens with estimated counts, in one pass and bounded memory.
+def heavy_hitters(words: DataFrame, word: str, k: int, capacity: int) -> DataFrame:
+    """The ``k`` most frequent values of ``word`` with estimated counts, in one pass and bounded memory.
 
-    ``tokens`` is an array column (one array per line), so each line crosses
-    into Python once.  Each task folds its Arrow batches into a Misra-Gries
-    summary of at most ``capacity`` counters (batch counts come from a
-    vectorised flatten and ``value_counts``).  Summaries are merged by adding
-    counters per token, a shuffle of at most ``capacity`` rows per task.  A
-    token's estimate is never above its true count and is below it by at most
-    T / (capacity + 1) for T tokens in total.  Returns (word, est_cnt, rank).
+    Every task fills a frequent-items sketch of ``capacity`` counters and only
+    sketches are merged.  The sketch holds M counters, the power of two from
+    ``capacity / 0.75`` on; an estimate is off by at most 3.5 / M of all rows.
+    Returns (word, est_cnt, rank).
     """
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            flat = pc.list_flatten(batch.column(0))
-            if len(flat) == 0:
-                continue
-            counts = pc.value_counts(flat)
-            batch_counts = pd.Series(
-                counts.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
-                index=counts.field("values").to_pylist())
-            summary = _reduce_summary(summary.add(batch_counts, fill_value=0).astype("int64"),
-                                      capacity)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(summary.index), type=pa.string()),
-             pa.array(summary.to_numpy(dtype="int64"), type=pa.int64())],
-            names=["word", "est"])
-
-    lists = token_lists.select(F.col(tokens).alias("tokens")).where(F.col("tokens").isNotNull())
-    ship_package(token_lists.sparkSession)
-    summaries = lists.mapInArrow(summarize, "word string, est bigint")
-    merged = summaries.groupBy("word").agg(F.sum("est").alias("est_cnt"))
-    top = merged.orderBy(F.desc("est_cnt"), F.asc("word")).limit(k)
+    top = words.agg(F.expr(f"approx_top_k(`{word}`, {int(k)}, {int(capacity)})").alias("top"))
+    found = top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("est_cnt"))
     rank = F.row_number().over(Window.orderBy(F.desc("est_cnt"), F.asc("word")))
-    return top.select("word", "est_cnt", rank.alias("rank"))
+    return found.where("word is not null").select("word", "est_cnt", rank.alias("rank"))

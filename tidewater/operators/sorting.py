@@ -7,22 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpointed
+
+#: ``monotonically_increasing_id`` holds the partition above this bit and the row's place below it.
+PLACE_BITS = 33
+
 
 def ranked(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order`` (ties get different ranks).
 
-    ``order`` must be a total order (end it with a unique column).  The rows
-    are range-partitioned by the sort, numbered within each sort partition,
-    and shifted by the number of rows in all earlier partitions; only the
-    per-partition counts (one row per partition) are gathered and broadcast.
+    The rows are sorted over all partitions and numbered within each; the
+    numbered rows are checkpointed, because a second sort could cut the
+    partitions elsewhere.  A row's rank is its place plus the number of rows in
+    earlier partitions; only those counts (one row per partition) are broadcast.
     The result is returned sorted by rank.
     """
-    tagged = df.orderBy(*order).withColumn("__pid", F.spark_partition_id())
-    within = tagged.withColumn(
-        "__pos", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
+    placed = checkpointed(df.orderBy(*order).withColumn("__at", F.monotonically_increasing_id()))
+    part = F.shiftright("__at", PLACE_BITS)
     earlier = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = (placed.groupBy(part.alias("__pid")).agg(F.count(F.lit(1)).alias("__n"))
                .select("__pid", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off")))
-    out = within.join(F.broadcast(offsets), "__pid")
-    return (out.withColumn(name, (F.col("__off") + F.col("__pos")).cast("int"))
-            .drop("__pid", "__pos", "__off").orderBy(name))
+    place = F.col("__at") - F.shiftleft(part, PLACE_BITS) + 1
+    return (placed.join(F.broadcast(offsets), part == F.col("__pid"))
+            .withColumn(name, (F.col("__off") + place).cast("int"))
+            .drop("__at", "__pid", "__off").orderBy(name))

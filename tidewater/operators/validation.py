@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tidewater.functions.numbers import decimal_text
 
@@ -63,35 +63,56 @@ def split_student_rows(rows: DataFrame, id_col: str = "id", name_col: str = "nam
     return valid, quarantine
 
 
+#: Marks a number kept as text; Unicode reserves this code point for internal use.
+NUMBER_MARK = "\ufdd0"
+#: The rest of a line up to its next number outside quoted strings, and that number.
+NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _json_object(line: Column, fields: Sequence[str]) -> Column:
+    """``line`` as one JSON object with its ``fields`` as text; null when it is anything else.
+
+    The line is parsed as the only element of an array, and must also stand as
+    the value of an object, so no text after the object passes.  A repeated
+    field name is allowed; the last one counts.  Parsing rewrites numbers, so
+    the values are read from a copy whose numbers are marked strings.
+    """
+    schema = ArrayType(StructType([StructField(f, StringType()) for f in fields]))
+
+    def parsed(text: Column) -> Column:
+        return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema,
+                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+    alone = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit("}"))) == F.array(F.lit("line"))
+    valid = line.rlike(r"^[ \t\r\n]*\{") & alone & (F.size(parsed(line)) == 1)
+    return F.when(valid, parsed(F.regexp_replace(line, NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"'))[0])
+
+
 def split_json_records(lines: DataFrame, fields: Sequence[str], line_col: str = "line",
                        key_col: str = "line_no") -> tuple[DataFrame, DataFrame]:
     """Parse JSON Lines into text fields, setting aside lines that are not one JSON object.
 
     A record is a line that parses as exactly one JSON object (white space
-    around it allowed): the line wrapped in ``[...]`` must be a valid array
-    of one element, which rejects trailing text after the object.  Each
-    field is its string value with escapes decoded; any other JSON value is
-    given as its compact JSON text; a missing field or JSON null gives null.  Returns (records, quarantine): records as
-    (key, *fields), quarantine as (key, line).
+    around it allowed).  Each field is its string value with escapes decoded;
+    any other JSON value is given as its compact JSON text, numbers as they
+    are written; a missing field or JSON null gives null.  Returns (records,
+    quarantine): records as (key, *fields), quarantine as (key, line).
     """
     line = F.col(line_col)
-    wrapped = F.concat(F.lit("["), line, F.lit("]"))
-    is_object = (F.try_parse_json(wrapped).isNotNull()
-                 & (F.json_array_length(wrapped) == 1)
-                 & line.rlike(r"^[ \t\r\n]*\{"))
-    parsed = lines.withColumn("__ok", F.coalesce(is_object, F.lit(False)))
-    records = parsed.where("__ok").select(
-        key_col, *[F.get_json_object(line, f"$.{f}").alias(f) for f in fields])
-    quarantine = parsed.where(~F.col("__ok")).select(key_col, line_col)
+    parsed = lines.withColumn("__record", _json_object(line, fields))
+    records = parsed.where(F.col("__record").isNotNull()).select(
+        key_col, *[F.regexp_replace(F.col("__record")[f], f'"?{NUMBER_MARK}([^",\\]}}]+)"?', "$1").alias(f) for f in fields])
+    quarantine = parsed.where(F.col("__record").isNull()).select(key_col, line_col)
     return records, quarantine
 
 
 def require_fields(lines: DataFrame, fields: Sequence[str], line_col: str = "line") -> None:
-    """Raise :class:`MissingFieldError` when no JSON object line has one of ``fields``.
+    """Raise :class:`MissingFieldError` when no record has one of ``fields``.
 
-    One aggregate pass: per field, whether any object line carries that key.
+    One aggregate pass: per field, whether any record carries that key.
     """
-    keys = F.json_object_keys(F.col(line_col))
+    line = F.col(line_col)
+    keys = F.when(_json_object(line, fields).isNotNull(), F.json_object_keys(line))
     found = lines.agg(*[F.max(F.coalesce(F.array_contains(keys, f), F.lit(False))).alias(f)
                         for f in fields]).first()
     missing = [f for f in fields if not (found and found[f])]

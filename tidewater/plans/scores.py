@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import aggregates, partitions, relational, sorting, transforms
+from tidewater.session import checkpointed
 from tidewater.sources import writers
 from tidewater.sources.tables import read_table
 
@@ -306,22 +307,18 @@ def aggregates_persisted(spark: SparkSession, folder: str,
 
     The table is persisted at ``level``; two aggregates (sum/count and mean)
     read that copy.  Their small joined result (one row per subject) is
-    cached and materialised before the stored table is released, so the
-    returned frame no longer needs it.
+    checkpointed before the stored table is released, so nothing stays cached.
     """
     stored = scores(spark, folder).select("subject", "score").persist(level)
     try:
         totals = stored.groupBy("subject").agg(*aggregates.sum_count_columns("score"))
         means = stored.groupBy("subject").agg(F.avg(F.col("score").cast("double")).alias("mean"))
-        result = totals.join(means, totals["subject"].eqNullSafe(means["subject"])).select(
-            totals["subject"], "total", "n", "mean").persist(level)
-        result.count()
-        return result
+        return checkpointed(totals.join(means, totals["subject"].eqNullSafe(means["subject"])).select(
+            totals["subject"], "total", "n", "mean"))
     finally:
         stored.unpersist()
 
 
-
 def subject_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Per non-null subject: exact count and approximate median and 90th percentile."""
     return aggregates.approx_quantiles_by_key(scores(spark, folder), "subject", "score",

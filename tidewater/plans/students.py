@@ -128,9 +128,9 @@ def people_from_record_type(names: DataFrame, name_col: str = "name") -> DataFra
     return validation.typed_records(raw, record_schema(Person))
 
 
-def people_from_schema(names: DataFrame, name_col: str = "name") -> DataFrame:
-    """The same rows built positionally and bound to an explicit two-column schema."""
-    raw = names.select(F.col(name_col), F.lit("6"))
+def people_from_schema(records: DataFrame) -> DataFrame:
+    """Positional records (column ``fields``) bound to an explicit schema of two text columns."""
+    raw = records.select(*[F.col("fields")[k] for k in range(len(PERSON_SCHEMA.fields))])
     return validation.bind_schema_by_position(raw, PERSON_SCHEMA)
 
 
@@ -140,8 +140,13 @@ def positional_records(df: DataFrame) -> DataFrame:
 
 
 def names_to_people(spark: SparkSession, folder: str) -> DataFrame:
-    """Every student name (nulls and repeats kept) as a person row (name, id='6')."""
-    return people_from_record_type(students(spark, folder).select("name"))
+    """Every student name (nulls and repeats kept) as a person row (name, id='6').
+
+    The rows are built from the record type, handed on as positional records
+    and bound again to the explicit schema.
+    """
+    people = people_from_record_type(students(spark, folder).select("name"))
+    return people_from_schema(positional_records(people))
 
 
 NAMES_TO_PEOPLE_SQL = "SELECT name, '6' AS id FROM student_rows"
@@ -200,12 +205,13 @@ def parquet_round_trip(df: DataFrame, folder: str) -> DataFrame:
 
 
 def export_table_as_json(spark: SparkSession, url: str, table: str, folder: str,
-                         properties: dict[str, str] | None = None) -> DataFrame:
+                         properties: dict[str, str] | None = None, **slices) -> DataFrame:
     """Read a whole database table and write it as JSON Lines into a new folder; read it back.
 
-    Fails, leaving the folder unchanged, when ``folder`` already exists.
+    ``slices`` are the options of :func:`tidewater.sources.jdbc.read_jdbc_table`
+    that split the read over several connections.  Fails, leaving the folder unchanged, when ``folder`` already exists.
     """
-    rows = jdbc.read_jdbc_table(spark, url, table, properties)
+    rows = jdbc.read_jdbc_table(spark, url, table, properties, **slices)
     files.write_json_lines(rows, folder)
     return spark.read.schema(rows.schema).json(folder)
 
@@ -234,16 +240,12 @@ def validate_students_to_tables(spark: SparkSession, folder: str, clean_folder:
                                 quarantine_folder: str) -> DataFrame:
     """Write typed valid student rows and the quarantine (rows with a reason) as two tables.
 
-    Both tables are written from one cached projection of the input, so the
-    table is read once; the returned frame reads the clean table back.
+    Each write scans the table; that costs less than storing a copy of it on
+    the executors.  The returned frame reads the clean table back.
     """
-    rows = students(spark, folder).persist()
-    try:
-        valid, quarantine = validation.split_student_rows(rows)
-        files.write_parquet(valid, clean_folder)
-        files.write_parquet(quarantine, quarantine_folder)
-    finally:
-        rows.unpersist()
+    valid, quarantine = validation.split_student_rows(students(spark, folder))
+    files.write_parquet(valid, clean_folder)
+    files.write_parquet(quarantine, quarantine_folder)
     return spark.read.parquet(clean_folder)
 
 
@@ -251,15 +253,11 @@ def person_records_to_tables(spark: SparkSession, folder: str, records_folder: s
                              quarantine_folder: str) -> DataFrame:
     """Write bound person records and the quarantined lines (line_no, line) as two tables.
 
-    The lines are cached for the field check and the two writes, so the
-    input is read once.
+    The field check and the two writes each scan the lines.
     """
-    lines = read_table(spark, folder, "person_lines").persist()
-    try:
-        validation.require_fields(lines, ("name", "id"))
-        records, quarantine = validation.split_json_records(lines, ("name", "id"))
-        files.write_parquet(records, records_folder)
-        files.write_parquet(quarantine, quarantine_folder)
-    finally:
-        lines.unpersist()
+    lines = read_table(spark, folder, "person_lines")
+    validation.require_fields(lines, ("name", "id"))
+    records, quarantine = validation.split_json_records(lines, ("name", "id"))
+    files.write_parquet(records, records_folder)
+    files.write_parquet(quarantine, quarantine_folder)
     return spark.read.parquet(records_folder)

@@ -95,12 +95,11 @@ def top_words_approx(spark: SparkSession, folder: str, topic: str = LINES_TOPIC,
                      k: int = 100, capacity: int = 4000) -> DataFrame:
     """The ``k`` most frequent words of a topic's values with estimated counts, in bounded memory.
 
-    ``capacity`` counters per task bound each estimate's error by T / (capacity + 1).
+    See :func:`tidewater.operators.sketches.heavy_hitters` for the error that ``capacity`` allows.
     """
     lines = topics.value_lines(topics.without_copies(topics.of_topic(records(spark, folder), topic),
                                                      ("value",)))
-    arrays = wordcount.token_arrays(lines, "text")
-    return sketches.heavy_hitters(arrays, "tokens", k, capacity)
+    return sketches.heavy_hitters(wordcount.tokens(lines, "text", token="word"), "word", k, capacity)
 
 
 def ingest_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -43,14 +43,27 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
     Jobs that write intermediate tables or stream checkpoints put them under
-    this folder; there is no machine-local fallback.
+    this folder.  Where none is set, a session on one machine gets a folder of
+    its own and a session on a cluster fails.
     """
-    folder = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-work-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that every later read sees the same rows."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
 _SHIPPED: set[str] = set()
 
 

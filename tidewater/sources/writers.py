@@ -2,39 +2,16 @@
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, Observation
 
-from tidewater.session import ship_package
-
 
 def write_rows_per_task(df: DataFrame, folder: str) -> None:
-    """Each task writes the rows it holds to one JSON-lines file of its own in ``folder``.
+    """Each task writes the rows it holds to one JSON-lines file of its own in a new ``folder``.
 
-    Nothing is returned to the driver.  A file is named after its partition
-    and made visible by an atomic rename, so a retried task replaces its
-    earlier file instead of leaving its rows twice.
+    Nothing is returned to the driver.  A task's file counts only once the task
+    is committed, so a retried task does not leave its rows twice.
     """
-    os.makedirs(folder, exist_ok=True)
-
-    def export(rows: Iterable) -> None:
-        from pyspark import TaskContext
-
-        partition = TaskContext.get().partitionId()
-        target = os.path.join(folder, f"part-{partition:05d}.json")
-        tmp = os.path.join(folder, f".tmp-{uuid.uuid4().hex}")
-        with open(tmp, "w", encoding="utf-8") as out:
-            for row in rows:
-                out.write(json.dumps(row.asDict(), ensure_ascii=False))
-                out.write("\n")
-        os.replace(tmp, target)
-
-    ship_package(df.sparkSession)
-    df.foreachPartition(export)
+    df.write.json(folder)
 
 
 def write_parquet_observed(df: DataFrame, path: str, counters: dict[str, Column],
