@@ -104,8 +104,13 @@ def fit_languages(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text
     ship_package(spark)
     known = labelled.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     known = known.where("lang is not null and text is not null")
+    # One row per language; only hashes low enough to be among the smallest are ordered.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    below = (F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5) * F.col("n")
+    low = known.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(
+        below <= texts_per_language + 10 * texts_per_language**0.5)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+    chosen = (low.withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= texts_per_language).select("doc_id", "lang").distinct())
     sample = known.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text")
 
