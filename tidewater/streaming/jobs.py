@@ -18,8 +18,10 @@ it, at the price of dropping rows that arrive later than that delay.
 from __future__ import annotations
 
 import threading
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -160,17 +162,23 @@ def fold_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
                 settle_after: int | None) -> Iterator[pd.DataFrame]:
     """Add a word's new counts to its counts per interval; give the totals of every interval they change."""
     settled, starts, counts = state.get if state.exists else (-(2**63), [], [])
-    new = pd.concat([pdf.assign(start=pdf["start"].clip(lower=settled)) for pdf in batches]).groupby("start")["cnt"].sum()
-    known = pd.Series(counts, index=starts, dtype="int64").add(new, fill_value=0).astype("int64").sort_index()
-    totals = known.cumsum()
-    changed = totals[totals.index >= new.index.min()]
+    known, touched = dict(zip(starts, counts)), []
+    for pdf in batches:
+        for start, count in zip(pdf["start"].tolist(), pdf["cnt"].tolist()):
+            touched.append(max(start, settled))
+            known[touched[-1]] = known.get(touched[-1], 0) + count
+    starts = sorted(known)
+    counts = [known[start] for start in starts]
+    totals = list(accumulate(counts))
+    first = bisect_left(starts, min(touched))
+    changed = pd.DataFrame({"word": key[0], "start": starts[first:], "cnt": totals[first:]})
     if settle_after is not None:
-        old = int((known.index <= known.index[-1] - settle_after * 1_000_000).sum())
+        old = bisect_right(starts, starts[-1] - settle_after * 1_000_000)
         if old:
-            settled = int(known.index[old - 1])
-            known = pd.concat([totals.iloc[old - 1:old], known.iloc[old:]])
-    state.update((settled, known.index.tolist(), known.tolist()))
-    yield pd.DataFrame({"word": key[0], "start": changed.index, "cnt": changed.to_numpy()})
+            settled = starts[old - 1]
+            starts, counts = starts[old - 1:], [totals[old - 1], *counts[old:]]
+    state.update((settled, starts, counts))
+    yield changed
 
 
 def changed_word_counts(lines: DataFrame, ts: str, seconds: int, text: str = "text", out: str = "batch_start",
