@@ -54,6 +54,39 @@ def test_components_equal_all_pairs(spark):
     assert near_duplicates(frame.where("false")).count() == 0
 
 
+def edited_copies(rng, base, copies, most):
+    for _ in range(copies):
+        copy = base[:]
+        for at in rng.sample(range(len(base)), rng.randint(1, most)):
+            copy[at] = f"new{rng.randrange(10**9)}"
+        yield " ".join(copy)
+
+
+def test_copies_around_an_original_with_a_middle_id_are_joined(spark):
+    rng = random.Random(7)
+    base = [f"w{rng.randrange(5000)}" for _ in range(300)]
+    texts = list(edited_copies(rng, base, 400, 7))
+    rows = list(enumerate([*texts[:200], " ".join(base), *texts[200:]]))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    assert {r.component_id for r in got} == {0}
+
+
+def test_links_between_copies_far_from_the_original_are_found(spark):
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(5000)}" for _ in range(300)]
+    texts = [" ".join(base), *edited_copies(rng, base, 60, 14)]
+    for far in edited_copies(rng, base, 8, 14):
+        words = far.split()
+        words[::20] = [f"far{rng.randrange(10**9)}" for _ in words[::20]]
+        texts += [" ".join(words), *edited_copies(rng, words, 2, 5)]
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    want = all_pairs(rows, 4)
+    assert len({component for _, component, _ in want.values()}) > 5
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == want
+
+
 def test_all_documents_get_their_component(spark, small_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
     got = queries.near_duplicate_documents(spark, small_dir).collect()

@@ -3,9 +3,10 @@
 A document is its set of word shingles.  One hash of every shingle fills all
 bins of a signature at once; empty bins borrow from bins drawn by a fixed hash
 of their own number, which keeps the match probability equal to the similarity.
-Documents that agree on a band of bins share a bucket.  A bucket proposes a
-star of pairs, each member with a hub, so pairs grow with members and not with
-their square.  Every proposed pair is confirmed on its full shingle sets.
+Documents that agree on a band of bins share a bucket.  First each member of a
+bucket is compared with one hub, which joins most groups with few pairs.  Then
+all pairs of a bucket that are still in different components are compared, so
+no link inside a bucket is missed.  Every comparison uses the full shingle sets.
 """
 
 from __future__ import annotations
@@ -123,20 +124,28 @@ def _sketch(words: int):
     return sketch
 
 
-def _confirm(words: int, percent: int):
+def _sets(words: int):
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for texts in text_slices(batch.column(1), SLICE_BYTES):
+                own = pa.array([s.tobytes() for s in shingle_sets(texts, words)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), own], names=["id", "shingles"])
+                at += len(texts)
+
+    return sets
+
+
+def _confirm(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub, hub_set = None, np.array([], dtype=np.uint64)
         for batch in batches:
-            linked, at = [], 0
-            hubs, hub_texts = batch.column(1).to_pylist(), batch.column(3)
-            for texts in text_slices(batch.column(2), SLICE_BYTES):
-                for own in shingle_sets(texts, words):
-                    if hubs[at] != hub:
-                        hub, hub_set = hubs[at], shingle_sets(hub_texts.slice(at, 1), words)[0]
-                    shared = len(np.intersect1d(own, hub_set, assume_unique=True))
-                    linked.append(100 * shared >= percent * (len(own) + len(hub_set) - shared))
-                    at += 1
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked))
+            linked = []
+            for one, two in zip(batch.column(2), batch.column(3), strict=True):
+                one, two = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (one, two))
+                shared = len(np.intersect1d(one, two, assume_unique=True))
+                linked.append(100 * shared >= percent * (len(one) + len(two) - shared))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(
+                pa.array(linked, pa.bool_()))
 
     return confirm
 
@@ -154,17 +163,33 @@ def _may_reach(percent: int) -> Column:
     return (100 * small >= percent * large) & (differing <= most)
 
 
-def star_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """Distinct (a, b) pairs: every member of a bucket with the bucket's smallest and largest id."""
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """(``bucket``, ``id``, ``n_members``) of every document in a bucket of two or more."""
     members = classes.select("id", F.explode("bands").alias("bucket"))
-    hubs = (members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"))
-    pairs = (members.join(hubs, "bucket")
-             .select("id", F.explode(F.array("low", "high")).alias("hub")).where("id != hub")
-             .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct())
-    slim = classes.select("id", "n_shingles", "bits")
-    for side in ("a", "b"):
-        pairs = pairs.join(slim.toDF(side, f"{side}_size", f"{side}_bits"), side)
-    return pairs.where(_may_reach(percent)).select("a", "b")
+    return members.join(members.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1"), "bucket")
+
+
+def hub_pairs(members: DataFrame) -> DataFrame:
+    """Distinct (a, b) pairs: every member of a bucket with the one that meets most documents in all its buckets.
+
+    The text that others were copied from shares more buckets than its copies do.
+    """
+    met = members.groupBy("id").agg(F.sum("n_members").alias("met"))
+    hubs = members.join(met, "id").groupBy("bucket").agg(F.max_by("id", F.struct("met", "id")).alias("hub"))
+    return (members.join(hubs, "bucket").where("id != hub")
+            .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct())
+
+
+def open_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Distinct (a, b) pairs that share a bucket and are not in one component yet."""
+    placed = (members.join(components, members.id == components.node, "left")
+              .select("bucket", "id", F.coalesce("component", "id").alias("component")))
+    mains = (placed.groupBy("bucket").agg(F.mode("component", True).alias("main"), F.min("component").alias("low"),
+                                          F.max("component").alias("high")).where("low < high"))
+    left = stored(placed.join(mains, "bucket").select("bucket", "id", "component", "main"), "open-buckets")
+    outer = left.where("component != main").select("bucket", F.col("id").alias("x"), F.col("component").alias("own"))
+    return (outer.join(left, "bucket").where("own != component and (component = main or x > id)")
+            .select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
@@ -187,14 +212,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     same = stored(linkable.groupBy("set_key").agg(F.min("doc_id").alias("id")), "equal-sets")
     classes = stored(linkable.join(same, (linkable.set_key == same.set_key) & (linkable.doc_id == same.id))
                      .select("id", "n_shingles", "bands", "bits").dropDuplicates(["id"]), "set-classes")
-    pairs = stored(star_pairs(classes, percent), "candidate-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-documents")
-    texts = plain.join(wanted, "doc_id", "left_semi")
-    both = (pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
-            .select("a", "b", "a_text", "b_text"))
-    links = both.mapInArrow(_confirm(words, percent), "a long, b long")
+    members = stored(shared_buckets(classes), "shared-buckets")
+    compared = plain.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = stored(compared.mapInArrow(_sets(words), "id long, shingles binary").distinct(), "shingle-sets")
+    slim = classes.select("id", "n_shingles", "bits")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(slim.toDF(side, f"{side}_size", f"{side}_bits"), side)
+        pairs = pairs.where(_may_reach(percent)).select("a", "b")
+        both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+        return both.select("a", "b", "a_set", "b_set").mapInArrow(_confirm(percent), "a long, b long")
+
+    grown = connected_components(links(hub_pairs(members)))
+    rest = links(open_pairs(members, grown))
     repeated = linkable.join(same, "set_key").where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    components = connected_components(links.union(repeated))
+    components = connected_components(rest.union(repeated).union(grown))
     return (sketches.join(components, sketches.doc_id == components.node, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
                     F.coalesce(F.col("doc_id") == F.coalesce("component", "doc_id"), F.lit(True)).alias("kept")))
