@@ -87,6 +87,15 @@ def test_links_between_copies_far_from_the_original_are_found(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == want
 
 
+def test_short_texts_with_one_word_more_are_linked(spark):
+    rows = []
+    for pair in range(300):
+        words = [f"p{pair}w{k}" for k in range(8)]
+        rows += [(2 * pair, " ".join(words[:7])), (2 * pair + 1, " ".join(words))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_all_documents_get_their_component(spark, small_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
     got = queries.near_duplicate_documents(spark, small_dir).collect()

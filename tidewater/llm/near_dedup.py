@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
@@ -106,19 +106,16 @@ def _sketch(words: int):
                 sets = shingle_sets(texts, words)
                 full = [k for k, s in enumerate(sets) if len(s)]
                 bands = np.zeros((len(sets), BANDS), dtype=np.int64)
-                bits = np.zeros((len(sets), BINS // 64), dtype=np.int64)
                 if full:
                     table = mixed(signatures([sets[k] for k in full]))
                     grouped = table[:, :BANDS * BAND_BINS].reshape(len(full), BANDS, BAND_BINS)
                     keys = (grouped * weights).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
                     bands[full] = mixed(keys).view(np.int64)
-                    bits[full] = np.packbits((table & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
                 keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(at, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(keys, pa.binary()), pa.array(list(bands), pa.list_(pa.int64())),
-                    pa.array(list(bits), pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "set_key", "bands", "bits"])
+                    pa.array(keys, pa.binary()), pa.array(list(bands), pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "set_key", "bands"])
                 at += len(texts)
 
     return sketch
@@ -150,19 +147,6 @@ def _confirm(percent: int):
     return confirm
 
 
-def _may_reach(percent: int) -> Column:
-    """Whether sizes and sampled bits allow a pair the wanted similarity.
-
-    Of ``BINS`` bits a pair of similarity s differs in (1 - s) / 2 on average;
-    six standard deviations more are allowed.
-    """
-    share = (1 - percent / 100) / 2
-    most = BINS * share + 6 * (BINS * share * (1 - share)) ** 0.5
-    differing = sum(F.bit_count(F.col("a_bits")[k].bitwiseXOR(F.col("b_bits")[k])) for k in range(BINS // 64))
-    small, large = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
-    return (100 * small >= percent * large) & (differing <= most)
-
-
 def shared_buckets(classes: DataFrame) -> DataFrame:
     """(``bucket``, ``id``, ``n_members``) of every document in a bucket of two or more."""
     members = classes.select("id", F.explode("bands").alias("bucket"))
@@ -207,22 +191,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ship_package(docs.sparkSession)
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sketches = stored(plain.mapInArrow(
-        _sketch(words), "doc_id long, n_shingles long, set_key binary, bands array<long>, bits array<long>"), "sketches")
+        _sketch(words), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "sketches")
     linkable = sketches.where("doc_id is not null and set_key is not null")
     same = stored(linkable.groupBy("set_key").agg(F.min("doc_id").alias("id")), "equal-sets")
     classes = stored(linkable.join(same, (linkable.set_key == same.set_key) & (linkable.doc_id == same.id))
-                     .select("id", "n_shingles", "bands", "bits").dropDuplicates(["id"]), "set-classes")
+                     .select("id", "bands").dropDuplicates(["id"]), "set-classes")
     members = stored(shared_buckets(classes), "shared-buckets")
     compared = plain.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = stored(compared.mapInArrow(_sets(words), "id long, shingles binary").distinct(), "shingle-sets")
-    slim = classes.select("id", "n_shingles", "bits")
 
     def links(pairs: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(slim.toDF(side, f"{side}_size", f"{side}_bits"), side)
-        pairs = pairs.where(_may_reach(percent)).select("a", "b")
         both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-        return both.select("a", "b", "a_set", "b_set").mapInArrow(_confirm(percent), "a long, b long")
+        sizes = [F.octet_length(s).cast("long") for s in ("a_set", "b_set")]
+        able = both.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+        return able.select("a", "b", "a_set", "b_set").mapInArrow(_confirm(percent), "a long, b long")
 
     grown = connected_components(links(hub_pairs(members)))
     rest = links(open_pairs(members, grown))
