@@ -112,6 +112,15 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert got[:4] == [want, want, "", ""] and len(got[5]) == 12 * 200_000 - 1
 
 
+def test_linked_headlines_and_other_languages_are_kept():
+    headline = "The long headline of an article that links to its own page"
+    assert main_text(f"<article><h1><a href=/a>{headline}</a></h1><p>Body text.</p></article>") == f"{headline}\n\nBody text."
+    finnish = ["Kaupungin vanha kirjasto avattiin uudelleen maanantaina pitkän remontin jälkeen.",
+               "Kävijöitä saapui heti aamulla satoja, ja monet lainasivat useita kirjoja kotiin."]
+    page = "<nav><a href=/>Etusivu</a></nav><div><p>" + "</p><p>".join(finnish) + "</p></div><footer>Yhteystiedot</footer>"
+    assert main_text(page) == "\n\n".join(finnish)
+
+
 def test_every_paragraph_of_every_article_is_extracted(spark, sf_dir):
     import html
     import re

@@ -3,8 +3,9 @@
 A page is cut into blocks at block-level tags.  The first pass looks at each
 block alone: where it stands (menus, footers, adverts and the like are named by
 their tags and classes), its length, its share of stop words and the share of
-its characters inside links.  Blocks too short to tell stay open; the second
-pass gives them the label of the nearest decided blocks.
+its characters inside links.  Blocks that don't tell stay open; the second pass
+gives them the label of the nearest decided blocks.  On a page in a language
+without known stop words, every paragraph outside menus and the like is main text.
 """
 
 from __future__ import annotations
@@ -68,6 +69,15 @@ class Block:
     def text(self) -> str:
         return " ".join(unescape("".join(self.parts)).split())
 
+    @property
+    def links(self) -> float:
+        """The share of characters inside links."""
+        return self.linked / max(1, sum(map(len, self.parts)))
+
+    @property
+    def paragraph(self) -> bool:
+        return not self.outside and len(self.text) >= 70 and self.links < 0.3
+
 
 def page_blocks(html: str) -> list[Block]:
     """Non-empty blocks in page order; unclosed and stray tags are tolerated."""
@@ -116,27 +126,31 @@ def page_blocks(html: str) -> list[Block]:
     return [b for b in blocks if b.text]
 
 
+def stop_share(text: str) -> float:
+    words = WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
 def first_label(block: Block) -> bool | None:
     """True for main text, False for surroundings, None where the block alone can't tell."""
     if block.outside:
         return False
     text = block.text
-    links = block.linked / max(1, sum(map(len, block.parts)))
-    if links > 0.5 and len(text) < 200:
-        return None if block.article and block.linked < 40 else False
+    if block.links > 0.5 and len(text) < 200:
+        return None if block.article else False
     if block.article:
         return True
-    words = WORD.findall(text.lower())
-    stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-    if len(text) >= 70 and links < 0.3:
-        return stops >= 0.1 or len(text) >= 300
-    return None
+    return True if block.paragraph and (len(text) >= 300 or stop_share(text) >= 0.1) else None
 
 
 def main_text(html: str | None) -> str:
     """Main blocks of one page, joined by a blank line."""
     blocks = page_blocks(html or "")
     labels = [first_label(b) for b in blocks]
+    unsure = [k for k, label in enumerate(labels) if label is None and blocks[k].paragraph]
+    if unsure and stop_share(" ".join(b.text for b in blocks if b.paragraph)) < 0.1:
+        for k in unsure:
+            labels[k] = True
     decided = [k for k, label in enumerate(labels) if label is not None]
     kept, following = [], 0
     for k, block in enumerate(blocks):
