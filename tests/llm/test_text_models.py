@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -90,6 +91,18 @@ def test_rebuilt_tokenizer_equals_sentencepiece(spark, small_dir):
         verify_parity(PieceEncoder(PIECES.replace("▁the".encode(), "▁thq".encode())), PIECES, ["the theme"])
 
 
+def test_every_new_word_is_compared_with_sentencepiece(small_dir):
+    texts = pq.read_table(f"{small_dir}/documents.parquet", columns=["text"])["text"].to_pylist()
+    original = SentencePieceProcessor(model_proto=PIECES)
+    encoder = PieceEncoder(PIECES, compare=True)
+    for text in [*PROBES, "in text ▁ ▁▁ marker", *texts]:
+        assert encoder.encode([text or ""])[0].tolist() == original.encode(text or "")
+    changed = PieceEncoder(PIECES.replace("▁the".encode(), "▁thq".encode()), compare=True)
+    changed.original = original
+    with pytest.raises(ValueError):
+        changed.encode(["some words and the theme"])
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <header><a href=/>Site</a> Daily news of the town</header><nav><ul><li><a href=1>One</a></li></ul></nav>
 <div class="cookie-notice">We use cookies and you accept the use of them on this site and on all of its pages.</div>

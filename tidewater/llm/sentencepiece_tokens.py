@@ -33,6 +33,7 @@ THREADS = 2
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 SLICE_BYTES = 1 << 20
+COMPARED_AT_ONCE = 500
 
 #: A word with the spaces before it.
 WORD = re.compile(" +[^ ]*|[^ ]+")
@@ -150,10 +151,12 @@ class PieceEncoder:
     """Encodes whole texts, and each distinct word only once where the model allows it.
 
     That needs a model without a character map or white-space rules, and without
-    pieces that go on past a word.
+    pieces that go on past a word.  With ``compare``, SentencePiece must give every
+    new word, or else every text, the same ids.
     """
 
-    def __init__(self, content: bytes) -> None:
+    def __init__(self, content: bytes, compare: bool = False) -> None:
+        self.original = SentencePieceProcessor(model_proto=content) if compare else None
         model = read_model(content)
         self.prefix = " " if model.dummy_prefix else ""
         self.by_word = not (model.character_map or model.single_spaces or crosses_words(model))
@@ -162,18 +165,39 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
-            return [np.array(e.ids, dtype=np.int32)
-                    for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        split = [WORD.findall(self.prefix + text) if text else [] for text in texts]
-        known = self.memory.ids(list(set().union(*split)))
+            out = [np.array(e.ids, dtype=np.int32)
+                   for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            for text, ids in zip(texts, out, strict=True) if self.original else ():
+                self._compare(text, ids.tolist())
+            return out
+        split = [WORD.findall((self.prefix + text).replace(MARKER, " ")) if text else [] for text in texts]
+        words = list(set().union(*split))
+        new = [w for w in words if w not in self.memory.young and w not in self.memory.old] if self.original else []
+        known = self.memory.ids(words)
+        self._compare_words(new, known)
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i4") for words in split]
 
+    def _compare(self, text: str, ids: list[int]) -> None:
+        if self.original.encode(text) != ids:
+            raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text[:80]!r}")
+
+    def _compare_words(self, words: list[str], known: dict[str, bytes]) -> None:
+        """Compare words in texts of many; spaces alone would join the next word, so they end a text."""
+        full, blank = [w for w in words if w.strip(" ")], [w for w in words if not w.strip(" ")]
+        many = COMPARED_AT_ONCE if self.prefix else 1
+        for at in range(0, len(full), many):
+            part = full[at:at + many]
+            self._compare("".join(part)[len(self.prefix):], np.frombuffer(b"".join(map(known.__getitem__, part)), "<i4").tolist())
+        for word in blank:
+            first = self.tokenizer.encode(f"{self.prefix}x", add_special_tokens=False).ids
+            self._compare(f"x{word}", first + np.frombuffer(known[word], "<i4").tolist())
+
 
 @lru_cache(maxsize=1)
-def piece_encoder(content: bytes) -> PieceEncoder:
+def piece_encoder(content: bytes, compare: bool = False) -> PieceEncoder:
     """One encoder for all tasks of a worker process, on ``THREADS`` threads."""
     os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
-    return PieceEncoder(content)
+    return PieceEncoder(content, compare)
 
 
 def verify_parity(encoder: PieceEncoder, content: bytes, texts: Iterable[str]) -> None:
@@ -189,7 +213,7 @@ def encode_pieces(docs: DataFrame, content: bytes, text: str = "text", token_ids
     """``docs`` with the token ids of each whole text; null and empty texts have none.
 
     ``content`` is the model file's bytes.  The rebuilt tokenizer must agree with
-    SentencePiece on ``PROBES``; with ``compare`` it must on every text.
+    SentencePiece on ``PROBES``; with ``compare`` it must on every word of every text.
     Columns named like the new one are replaced.
     """
     verify_parity(PieceEncoder(content), content, PROBES)
@@ -198,14 +222,11 @@ def encode_pieces(docs: DataFrame, content: bytes, text: str = "text", token_ids
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = piece_encoder(shared.value)
+        encoder = piece_encoder(shared.value, compare)
         for series in batches:
             out = []
             for texts in text_slices(pa.array(series, pa.string(), from_pandas=True), SLICE_BYTES):
-                bodies = [t or "" for t in texts.to_pylist()]
-                if compare:
-                    verify_parity(encoder, shared.value, bodies)
-                out += encoder.encode(bodies)
+                out += encoder.encode([t or "" for t in texts.to_pylist()])
             yield pd.Series(out, dtype=object)
 
     return docs.withColumn(token_ids, encode(F.col(text)))
