@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (exact_dedup, html_text, language_id, near_dedup, packing, sentencepiece_tokens, sharding, toxicity,
-                           url_rules, vector_search)
+from tidewater.llm import (exact_dedup, html_text, language_id, near_dedup, packing, phrases, sentencepiece_tokens, sharding,
+                           source_audit, toxicity, tree_search, url_rules, vector_search)
 from tidewater.llm.storage import id_remainder
 from tidewater.sources.tables import read_table
 
@@ -93,3 +93,18 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every 20th embedding, by inner product."""
     return vector_search.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def best_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the highest integer inner product for every 20th one, found exactly."""
+    return tree_search.exact_top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and in which terms."""
+    return source_audit.audit_sources(read_table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
