@@ -207,7 +207,7 @@ def route(suffixes: DataFrame, most_words: int) -> DataFrame:
 
     Two words lead, or as many more as it takes until no head has over a thousandth of the rows.
     """
-    crowd = max(10_000, min(suffixes.count() // 1000, SUFFIX_ROWS))
+    crowd = max(1000, min(suffixes.count() // 1000, SUFFIX_ROWS))
     out = suffixes.withColumn("head", F.substring_index("phrase", " ", 2)).withColumn("routed", F.lit(2))
     for length in range(3, most_words + 1):
         crowded = stored(out.where(F.col("routed") == length - 1).groupBy("lang", "head").count()
