@@ -16,6 +16,10 @@ BAG_CASES = {
     "tokens_with_position": (corpus.tokens_with_position, corpus.TOKENS_WITH_POSITION_SQL),
     "line_token_stats": (corpus.line_token_stats, corpus.LINE_TOKEN_STATS_SQL),
     "word_length_histogram": (corpus.word_length_histogram, corpus.WORD_LENGTH_HISTOGRAM_SQL),
+    "file_keywords": (corpus.file_keywords, corpus.FILE_KEYWORDS_SQL),
+    "daily_digest": (corpus.daily_digest, corpus.DAILY_DIGEST_SQL),
+    "next_words": (corpus.next_words, corpus.NEXT_WORDS_SQL),
+    "score_runs": (scores.score_runs, scores.SCORE_RUNS_SQL),
     "line_no_plus_one": (corpus.line_no_plus_one, corpus.LINE_NO_PLUS_ONE_SQL),
     "subject_totals": (scores.subject_totals, scores.SUBJECT_TOTALS_SQL),
     "subject_score_lists": (scores.subject_score_lists, scores.SUBJECT_SCORE_LISTS_SQL),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_bag
 from tidewater.operators import topics
-from tidewater.streaming import jobs, sinks
+from tidewater.streaming import jobs, live, sinks
 from tidewater.streaming.sources import KAFKA_SCHEMA, kafka_options, watch_folder
 
 LINE_SCHEMA = "seq bigint, ts timestamp, text string"
@@ -204,9 +204,10 @@ def test_key_state_and_latest_value(spark, tmp_path):
               _record(b"k2", None, 1, 2, 25)]
     src = str(tmp_path / "src")
     _deliver(spark, src, [first, second], KAFKA_SCHEMA)
-    state = jobs.key_running_state(watch_folder(spark, src, KAFKA_SCHEMA, max_files_per_trigger=1), "feed.lines")
-    jobs.await_all(jobs.run_changes(state, str(tmp_path / "s"), str(tmp_path / "sc")))
-    rows = jobs.key_state_rows(jobs.read_changes(spark, str(tmp_path / "s"), ["key", "part"])).collect()
+    records = watch_folder(spark, src, KAFKA_SCHEMA, max_files_per_trigger=1)
+    jobs.await_all(live.run_key_states(records, "feed.lines", str(tmp_path / "s"), str(tmp_path / "sc"), ["key"], [],
+                                       live.key_total_values, live.add_key_totals, live.KEY_TOTALS, parts=2))
+    rows = live.read_key_states(spark, str(tmp_path / "s"), live.KEY_TOTALS).collect()
     got = {bytes(r.key): (r.records, r.value_bytes, r.first_ts, r.last_ts) for r in rows}
     at = [EPOCH + dt.timedelta(seconds=s) for s in (5, 10, 20, 25)]
     assert got == {b"k1": (2, 5, at[0], at[1]), b"k2": (2, 1, at[2], at[3])}

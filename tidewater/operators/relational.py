@@ -8,9 +8,13 @@ nested loop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.time import floor_time
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                    how: str = "inner") -> DataFrame:
@@ -104,3 +108,32 @@ def self_pairs(values: DataFrame, column: str, left_out: str, right_out: str) ->
     distinct = values.select(F.col(column).alias(left_out)).where(
         F.col(left_out).isNotNull()).distinct()
     return distinct.crossJoin(distinct.withColumnRenamed(left_out, right_out))
+
+
+def join_as_of(left: DataFrame, right: DataFrame, key: str, at: str, ties: Sequence[str] = (), values: Sequence[str] = (),
+               name: str = "latest", chunk_seconds: int = 3600) -> DataFrame:
+    """Attach to each left row the latest right row of the same key that is not later than it.
+
+    ``name`` is a struct of the right row's ``at``, ``ties`` and ``values``, or
+    null if there is none.  Of right rows with the same time the one with the
+    greatest ``ties`` counts.  Null keys and null times match nothing.
+
+    Both sides are sorted together, one stretch of ``chunk_seconds`` of one key at
+    a time, and the latest right row is carried forward; a key with a third of
+    all rows is spread over its stretches.
+    """
+    matching = F.col(key).isNotNull() & F.col(at).isNotNull()
+    row = F.struct(at, *ties, *values)
+    asked = left.where(matching).select(F.col(key).alias("__key"), F.col(at).alias("__at"), F.lit(1).alias("__side"),
+                                        F.struct(*left.columns).alias("__left"))
+    given = right.where(matching).select(F.col(key).alias("__key"), F.col(at).alias("__at"), F.lit(0).alias("__side"),
+                                         row.alias("__right"))
+    both = asked.unionByName(given, allowMissingColumns=True).withColumn("__chunk", floor_time("__at", chunk_seconds))
+    so_far = Window.partitionBy("__key", "__chunk").orderBy("__at", "__side").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("__key").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy("__key", "__chunk").agg(F.max("__right").alias("__last"))
+               .select("__key", "__chunk", F.max("__last").over(earlier).alias("__carried")))
+    within = both.withColumn("__latest", F.max("__right").over(so_far)).where("__side = 1")
+    found = within.join(carried, ["__key", "__chunk"]).select(
+        "__left.*", F.coalesce("__latest", "__carried").alias(name))
+    return found.unionByName(left.where(~matching), allowMissingColumns=True)

@@ -29,5 +29,23 @@ def ranked(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFr
                .select("__pid", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off")))
     place = F.col("__at") - F.shiftleft(part, PLACE_BITS) + 1
     return (placed.join(F.broadcast(offsets), part == F.col("__pid"))
-            .withColumn(name, (F.col("__off") + place).cast("int"))
+            .withColumn(name, F.col("__off") + place)
             .drop("__at", "__pid", "__off").orderBy(name))
+
+
+def tied_ranks(df: DataFrame, group: str, value: str, cell: float, name: str = "rank") -> DataFrame:
+    """Add ``name``: 1 plus the number of rows of the same ``group`` with a greater ``value``; equal values share a rank.
+
+    Rows are counted per distinct value and then per ``cell``, the width of a
+    stretch of values.  Only one cell's distinct values are sorted in a task, so a
+    group with a third of all rows is spread over its cells.
+    """
+    place = F.floor(F.col(value) / cell)
+    counts = df.groupBy(group, value).agg(F.count("*").alias("__n")).withColumn("__cell", place)
+    above = Window.partitionBy(group).orderBy(F.desc("__cell")).rowsBetween(Window.unboundedPreceding, -1)
+    cells = (counts.groupBy(group, "__cell").agg(F.sum("__n").alias("__n"))
+             .select(group, "__cell", F.coalesce(F.sum("__n").over(above), F.lit(0)).alias("__above")))
+    within = Window.partitionBy(group, "__cell").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (counts.withColumn("__before", F.coalesce(F.sum("__n").over(within), F.lit(0))).join(cells, [group, "__cell"])
+             .select(group, value, (F.col("__above") + F.col("__before") + 1).alias(name)))
+    return df.join(ranks, [group, value])

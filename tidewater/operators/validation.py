@@ -88,6 +88,21 @@ def _json_object(line: Column, fields: Sequence[str]) -> Column:
     return F.when(valid, parsed(F.regexp_replace(line, NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"'))[0])
 
 
+def parse_json_records(lines: DataFrame, fields: Sequence[str], line_col: str = "line", key_col: str = "line_no") -> DataFrame:
+    """(key, line, ``record``, ``names``) of each line: its fields as text and all its field names, null if it is no record."""
+    record = lines.select(key_col, line_col, _json_object(F.col(line_col), fields).alias("record"))
+    return record.withColumn("names", F.when(F.col("record").isNotNull(), F.json_object_keys(line_col)))
+
+
+def split_parsed(parsed: DataFrame, fields: Sequence[str], line_col: str = "line",
+                 key_col: str = "line_no") -> tuple[DataFrame, DataFrame]:
+    """Records as (key, *fields) and the quarantine as (key, line) of parsed lines."""
+    number = f'"?{NUMBER_MARK}([^",\\]}}]+)"?'
+    records = parsed.where("record is not null").select(
+        key_col, *[F.regexp_replace(F.col("record")[f], number, "$1").alias(f) for f in fields])
+    return records, parsed.where("record is null").select(key_col, line_col)
+
+
 def split_json_records(lines: DataFrame, fields: Sequence[str], line_col: str = "line",
                        key_col: str = "line_no") -> tuple[DataFrame, DataFrame]:
     """Parse JSON Lines into text fields, setting aside lines that are not one JSON object.
@@ -98,23 +113,17 @@ def split_json_records(lines: DataFrame, fields: Sequence[str], line_col: str =
     are written; a missing field or JSON null gives null.  Returns (records,
     quarantine): records as (key, *fields), quarantine as (key, line).
     """
-    line = F.col(line_col)
-    parsed = lines.withColumn("__record", _json_object(line, fields))
-    records = parsed.where(F.col("__record").isNotNull()).select(
-        key_col, *[F.regexp_replace(F.col("__record")[f], f'"?{NUMBER_MARK}([^",\\]}}]+)"?', "$1").alias(f) for f in fields])
-    quarantine = parsed.where(F.col("__record").isNull()).select(key_col, line_col)
-    return records, quarantine
+    return split_parsed(parse_json_records(lines, fields, line_col, key_col), fields, line_col, key_col)
 
 
 def require_fields(lines: DataFrame, fields: Sequence[str], line_col: str = "line") -> None:
-    """Raise :class:`MissingFieldError` when no record has one of ``fields``.
+    """Raise :class:`MissingFieldError` when no record among the lines has one of ``fields``."""
+    require_parsed_fields(parse_json_records(lines.withColumn("line_no", F.lit(0)), fields, line_col), fields)
 
-    One aggregate pass: per field, whether any record carries that key.
-    """
-    line = F.col(line_col)
-    keys = F.when(_json_object(line, fields).isNotNull(), F.json_object_keys(line))
-    found = lines.agg(*[F.max(F.coalesce(F.array_contains(keys, f), F.lit(False))).alias(f)
-                        for f in fields]).first()
+
+def require_parsed_fields(parsed: DataFrame, fields: Sequence[str]) -> None:
+    """Raise :class:`MissingFieldError` when no parsed record has one of ``fields``."""
+    found = parsed.agg(*[F.max(F.coalesce(F.array_contains("names", f), F.lit(False))).alias(f) for f in fields]).first()
     missing = [f for f in fields if not (found and found[f])]
     if missing:
         raise MissingFieldError(f"no record has the field {', '.join(repr(m) for m in missing)}")

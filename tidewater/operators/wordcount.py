@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import pair_line
 from tidewater.functions.tokens import split_tokens
+from tidewater.operators.transforms import attach_scalar
+
+DAY_US = 86_400_000_000
 
 
 def token_arrays(lines: DataFrame, text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
@@ -121,3 +124,47 @@ def parse_pair_lines(lines: DataFrame, key: str = "word", value: str = "cnt",
         F.regexp_extract(col, pattern, 1).alias(key),
         F.regexp_extract(col, pattern, 2).cast("bigint").alias(value),
     )
+
+
+def telling_words(lines: DataFrame, source: str, text: str = "text", k: int = 10) -> DataFrame:
+    """The ``k`` words that set each source apart: (source, rank, word, tf, df, score).
+
+    ``tf`` is a word's count in the source, ``df`` the number of sources that hold
+    it, and the score ``tf * ln(sources / df)``.  Ties, to six decimals, go to the
+    lesser word.
+    """
+    counts = count_words(lines, text, by=(source,), cnt="tf")
+    held = counts.groupBy("word").agg(F.count("*").alias("df"))
+    with_total = attach_scalar(counts.join(held, "word"), lines.select(source).distinct().select(F.count("*")), "__sources")
+    scored = with_total.withColumn("score", F.col("tf") * F.log(F.col("__sources") / F.col("df")))
+    order = Window.partitionBy(source).orderBy(F.desc(F.round("score", 6)), "word")
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(source, "rank", "word", "tf", "df", "score"))
+
+
+def daily_digest(lines: DataFrame, ts: str, source: str, text: str = "text") -> DataFrame:
+    """Per UTC day of ``ts``: (day, files, lines, tokens, words, new_words, vocabulary).
+
+    A word is new on the first day that has it, so the vocabulary is the running
+    sum of new words.  Only one row per day is ever put in order.
+    """
+    dated = lines.select(F.date_from_unix_date(F.floor(F.unix_micros(ts) / DAY_US).cast("int")).alias("day"), source, text)
+    brought = dated.groupBy("day", source).agg(F.count("*").alias("n")).groupBy("day").agg(
+        F.count("*").alias("files"), F.sum("n").alias("lines"))
+    counts = count_words(dated, text, by=("day",))
+    used = counts.groupBy("day").agg(F.sum("cnt").alias("tokens"), F.count("*").alias("words"))
+    first = counts.groupBy("word").agg(F.min("day").alias("day")).groupBy("day").agg(F.count("*").alias("new_words"))
+    days = brought.join(used, "day", "left").join(first, "day", "left").fillna(0)
+    return days.withColumn("vocabulary", F.sum("new_words").over(Window.orderBy("day")))
+
+
+def next_words(lines: DataFrame, text: str = "text", k: int = 3) -> DataFrame:
+    """The ``k`` words that most often follow each word in a line: (word, rank, next_word, cnt, followed)."""
+    words = F.filter(split_tokens(text), lambda t: t != "")
+    pairs = lines.select(words.alias("w")).where(F.size("w") > 1).select(F.explode(F.arrays_zip(
+        F.slice("w", F.lit(1), F.size("w") - 1).alias("word"), F.slice("w", F.lit(2), F.size("w")).alias("next_word"))).alias("p"))
+    counts = pairs.groupBy("p.word", "p.next_word").agg(F.count("*").alias("cnt"))
+    followed = counts.groupBy("word").agg(F.sum("cnt").alias("followed"))
+    order = Window.partitionBy("word").orderBy(F.desc("cnt"), "next_word")
+    return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).join(followed, "word")
+            .select("word", "rank", "next_word", "cnt", "followed"))

@@ -182,3 +182,72 @@ def word_count_files(spark: SparkSession, input_folder: str, output_folder: str)
     counts = wordcount.count_words(lines, "value")
     files.write_text(wordcount.pair_lines(counts), output_folder)
     return wordcount.parse_pair_lines(spark.read.text(output_folder))
+
+
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that best set each file apart from the others: (file_name, rank, word, tf, df, score)."""
+    return wordcount.telling_words(corpus(spark, folder).select("file_name", "text"), "file_name")
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH tf AS ({WORD_COUNT_BY_FILE_SQL}), df AS (SELECT word, count(*)::BIGINT AS df FROM tf GROUP BY word),
+scored AS (SELECT file_name, word, cnt AS tf, df, cnt * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / df) AS score
+           FROM tf JOIN df USING (word))
+SELECT file_name, rank::INTEGER AS rank, word, tf, df, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY round(score, 6) DESC, word) AS rank FROM scored) WHERE rank <= 10
+"""
+
+
+def daily_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """How much text each day's files bring, and how many words no earlier day had."""
+    return wordcount.daily_digest(corpus(spark, folder), "file_time", "file_name")
+
+
+DAILY_DIGEST_SQL = f"""
+WITH toks AS (SELECT file_time::DATE AS day, unnest({TOKENS}) AS word FROM corpus_lines),
+first AS (SELECT word, min(day) AS day FROM toks GROUP BY word)
+SELECT day, count(DISTINCT file_name) AS files, count(*) AS lines,
+       (SELECT count(*) FROM toks t WHERE t.day = d.day) AS tokens,
+       (SELECT count(DISTINCT word) FROM toks t WHERE t.day = d.day) AS words,
+       (SELECT count(*) FROM first f WHERE f.day = d.day) AS new_words,
+       (SELECT count(*) FROM first f WHERE f.day <= d.day) AS vocabulary
+FROM (SELECT file_time::DATE AS day, file_name FROM corpus_lines) d GROUP BY day
+"""
+
+
+def next_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The three words that most often come right after each word of the corpus."""
+    return wordcount.next_words(corpus(spark, folder).select("text"))
+
+
+NEXT_WORDS_SQL = """
+WITH w AS (SELECT line_id, generate_subscripts(ws, 1) AS pos, unnest(ws) AS word
+           FROM (SELECT line_id, [t FOR t IN string_split(text, ' ') IF t <> ''] AS ws FROM corpus_lines)),
+p AS (SELECT word, next_word, count(*)::BIGINT AS cnt
+      FROM (SELECT word, lead(word) OVER (PARTITION BY line_id ORDER BY pos) AS next_word FROM w)
+      WHERE next_word IS NOT NULL GROUP BY ALL)
+SELECT word, rank::INTEGER AS rank, next_word, cnt, followed FROM (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY cnt DESC, next_word) AS rank,
+         sum(cnt) OVER (PARTITION BY word)::BIGINT AS followed FROM p) WHERE rank <= 3
+"""
+
+
+def archive_by_day(lines: DataFrame, archive_folder: str) -> None:
+    """Write lines into an archive split by the UTC day of ``file_time``.
+
+    Days among ``lines`` replace what the archive holds of them, and no other
+    day changes; give all lines of a day at once.  A large day is written by
+    several tasks.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("file_time") / wordcount.DAY_US).cast("int"))
+    (lines.withColumn("day", day).hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(archive_folder))
+
+
+def read_archive(spark: SparkSession, archive_folder: str) -> DataFrame:
+    """The archive's lines with their ``day`` first; a filter on it reads only those days."""
+    rows = spark.read.parquet(archive_folder)
+    return rows.select("day", *[c for c in rows.columns if c != "day"])
+
+
+DAILY_ARCHIVE_SQL = "SELECT file_time::DATE AS day, line_id, file_name, file_time, line_no, text FROM corpus_lines"

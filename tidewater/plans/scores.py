@@ -7,13 +7,15 @@ values.  The ``*_SQL`` constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
+import string
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import aggregates, partitions, relational, sorting, transforms
 from tidewater.session import checkpointed
-from tidewater.sources import writers
+from tidewater.sources import files, writers
 from tidewater.sources.tables import read_table
 
 
@@ -96,7 +98,8 @@ def subject_combine(spark: SparkSession, folder: str) -> DataFrame:
 def _ordered_totals(spark: SparkSession, folder: str, descending: bool) -> DataFrame:
     totals = aggregates.sum_by_key(scores(spark, folder), "subject", "score", "total")
     order = F.desc("total") if descending else F.asc("total")
-    return sorting.ranked(totals, [order, F.asc_nulls_last("subject")])
+    ranked = sorting.ranked(totals, [order, F.asc_nulls_last("subject")])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 SUBJECTS_BY_TOTAL_DESC_SQL = f"""
@@ -330,3 +333,40 @@ def export_scores_per_task(spark: SparkSession, folder: str, out_folder: str) ->
     rows = scores(spark, folder).select("student_id", "subject", "score")
     writers.write_rows_per_task(rows, out_folder)
     return spark.read.schema(rows.schema).json(out_folder)
+
+
+def score_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct score of each subject with its number of rows; null is a score of its own."""
+    return scores(spark, folder).groupBy("subject", "score").agg(F.count("*").alias("cnt"))
+
+
+SCORE_RUNS_SQL = "SELECT subject, score, count(*)::BIGINT AS cnt FROM subject_scores GROUP BY subject, score"
+
+
+def subject_ranking(spark: SparkSession, folder: str, quarantine_folder: str) -> DataFrame:
+    """Students ranked by their mean score within each subject; unusable score rows are written to a quarantine.
+
+    A row is usable when nothing in it is null, its score is from 0 to 100 and
+    its student is registered.  Subjects that differ only in case or outer
+    spaces are one.  Equal means share a rank.
+    """
+    ids = read_table(spark, folder, "student_rows").select(F.col("id").alias("student_id"), F.lit(True).alias("known")).distinct()
+    whole = F.col("subject").isNotNull() & F.col("score").between(0, 100) & F.col("known")
+    checked = checkpointed(scores(spark, folder).select("student_id", "subject", "score").join(ids, "student_id", "left")
+                           .withColumn("usable", F.coalesce(whole, F.lit(False))))
+    files.write_parquet(checked.where("not usable").select("student_id", "subject", "score"), quarantine_folder)
+    clean = F.translate(F.trim("subject"), string.ascii_uppercase, string.ascii_lowercase)
+    means = (checked.where("usable").groupBy(clean.alias("subject"), "student_id")
+             .agg(F.count("*").alias("n"), (F.sum("score") / F.count("*")).alias("mean")))
+    ranked = sorting.tied_ranks(means, "subject", "mean", cell=1.0)
+    return ranked.select("subject", "student_id", "n", "mean", F.col("rank").cast("int").alias("rank"))
+
+
+SUBJECT_RANKING_SQL = """
+SELECT subject, student_id, n, mean, (rank() OVER (PARTITION BY subject ORDER BY mean DESC))::INTEGER AS rank
+FROM (SELECT translate(trim(subject, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS subject, student_id,
+             count(*)::BIGINT AS n, sum(score)::DOUBLE / count(*) AS mean
+      FROM subject_scores
+      WHERE subject IS NOT NULL AND score BETWEEN 0 AND 100 AND student_id IN (SELECT id FROM student_rows WHERE id IS NOT NULL)
+      GROUP BY 1, 2)
+"""

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidewater.functions.numbers import decimal_text, duckdb_decimal
 from tidewater.functions.text import bracket_record
 from tidewater.operators import transforms, udfs, validation
+from tidewater.session import checkpointed
 from tidewater.sources import files, jdbc, writers
 from tidewater.sources.catalog import register_global_view, register_view
 from tidewater.sources.tables import read_table
@@ -253,11 +254,32 @@ def person_records_to_tables(spark: SparkSession, folder: str, records_folder: s
                              quarantine_folder: str) -> DataFrame:
     """Write bound person records and the quarantined lines (line_no, line) as two tables.
 
-    The field check and the two writes each scan the lines.
+    Each line is parsed once, into a checkpoint from which all else is taken.
     """
-    lines = read_table(spark, folder, "person_lines")
-    validation.require_fields(lines, ("name", "id"))
-    records, quarantine = validation.split_json_records(lines, ("name", "id"))
+    fields = ("name", "id")
+    parsed = checkpointed(validation.parse_json_records(read_table(spark, folder, "person_lines"), fields))
+    validation.require_parsed_fields(parsed, fields)
+    records, quarantine = validation.split_parsed(parsed, fields)
     files.write_parquet(records, records_folder)
     files.write_parquet(quarantine, quarantine_folder)
     return spark.read.parquet(records_folder)
+
+
+def merge_register(spark: SparkSession, folder: str, aside_folder: str) -> DataFrame:
+    """One row per student id whose rows agree: (id, name, age, merged).
+
+    Rows agree when they hold at most one name and one age besides nulls.  All
+    rows of other ids, and those without an id, are written to ``aside_folder``.
+    """
+    rows = students(spark, folder).select("id", "name", "age")
+    spans = rows.where("id is not null").groupBy("id").agg(
+        *[f(c).alias(f"{f.__name__}_{c}") for c in ("name", "age") for f in (F.min, F.max)], F.count("*").alias("merged"))
+    agree = F.col("min_name").eqNullSafe(F.col("max_name")) & F.col("min_age").eqNullSafe(F.col("max_age"))
+    files.write_parquet(rows.join(spans.where(agree).select("id"), "id", "left_anti"), aside_folder)
+    return spans.where(agree).select("id", F.col("min_name").alias("name"), F.col("min_age").alias("age"), "merged")
+
+
+REGISTER_SQL = """
+SELECT id, min(name) AS name, min(age) AS age, count(*)::BIGINT AS merged FROM student_rows
+WHERE id IS NOT NULL GROUP BY id HAVING count(DISTINCT name) <= 1 AND count(DISTINCT age) <= 1
+"""

@@ -7,8 +7,10 @@ whole row.  The ``*_SQL`` constants state the results in DuckDB SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewater.operators import sketches, topics, wordcount
+from tidewater.functions.text import decode_utf8
+from tidewater.operators import relational, sketches, topics, wordcount
 from tidewater.sources.tables import read_table
 
 LINES_TOPIC = "feed.lines"
@@ -106,3 +108,13 @@ def ingest_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct record, key and value decoded, invalid text flagged."""
     recs = records(spark, folder)
     return topics.decoded(topics.without_copies(recs, tuple(recs.columns)))
+
+
+def audit_context(spark: SparkSession, folder: str, audit: str = "feed.audit", lines: str = LINES_TOPIC) -> DataFrame:
+    """Each audit record with the newest line that the same key had sent by then."""
+    columns = ("partition", "offset", "timestamp", "key", "value")
+    asked, given = (topics.without_copies(topics.of_topic(records(spark, folder), name), columns) for name in (audit, lines))
+    found = relational.join_as_of(asked, given, "key", "timestamp", ties=["partition", "offset"], values=["value"], name="sent")
+    return found.select("partition", "offset", F.col("timestamp").alias("ts"), "key", F.col("sent.partition").alias("line_partition"),
+                        F.col("sent.offset").alias("line_offset"), F.col("sent.timestamp").alias("line_ts"),
+                        decode_utf8("sent.value").alias("line"))

@@ -60,9 +60,10 @@ def _start_with(writer, df: DataFrame, state_partitions: int | None, path: str |
             conf.set(key, previous)
 
 
-def _start(df: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
-           mode: str, trigger: Trigger | None, state_partitions: int | None = None,
-           name: str | None = None) -> StreamingQuery:
+def start_batches(df: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                  mode: str, trigger: Trigger | None, state_partitions: int | None = None,
+                  name: str | None = None) -> StreamingQuery:
+    """Start a query that hands every micro-batch to ``write_batch(rows, batch_id)``."""
     writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
     if name:
@@ -74,14 +75,14 @@ def _start(df: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpo
 def run_snapshots(df: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None,
                   state_partitions: int | None = None) -> StreamingQuery:
     """Run a ``complete``-mode aggregate, writing the full table after every batch."""
-    return _start(df, sinks.batch_folder_writer(out, mark_latest=True), checkpoint, "complete",
+    return start_batches(df, sinks.batch_folder_writer(out, mark_latest=True), checkpoint, "complete",
                   trigger, state_partitions)
 
 
 def run_changes(df: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None,
                 mode: str = "update", state_partitions: int | None = None) -> StreamingQuery:
     """Run an ``update``-mode aggregate, writing only the rows each batch changed."""
-    return _start(df, sinks.batch_folder_writer(out), checkpoint, mode, trigger, state_partitions)
+    return start_batches(df, sinks.batch_folder_writer(out), checkpoint, mode, trigger, state_partitions)
 
 
 def run_append(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet",
@@ -101,14 +102,14 @@ def run_to_store(df: DataFrame, connect: Callable[[], object], checkpoint: str,
 
     See :func:`tidewater.streaming.sinks.keyed_store_writer` for the client that ``connect`` opens.
     """
-    return _start(df, sinks.keyed_store_writer(connect, pooled), checkpoint, "update", trigger,
+    return start_batches(df, sinks.keyed_store_writer(connect, pooled), checkpoint, "update", trigger,
                   state_partitions)
 
 
 def run_keyed_table(df: DataFrame, out: str, checkpoint: str, keys: Sequence[str], keep: str,
                     trigger: Trigger | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Merge changed rows into a table with one row per key; rows that fail ``keep`` delete their key."""
-    return _start(df, sinks.keyed_table_writer(out, keys, keep), checkpoint, "update", trigger, state_partitions)
+    return start_batches(df, sinks.keyed_table_writer(out, keys, keep), checkpoint, "update", trigger, state_partitions)
 
 
 def run_preview(df: DataFrame, order: Sequence, num_rows: int = 10,
@@ -286,62 +287,15 @@ def run_latest_table(latest: DataFrame, out: str, checkpoint: str, trigger: Trig
     return run_keyed_table(latest, out, checkpoint, ["key"], "__m.value is not null", trigger, state_partitions)
 
 
-#: A key's records are folded in so many parts, so that a frequent key keeps several tasks busy.
-KEY_PARTS = 16
-KEY_STATE_OUT = "key binary, part int, records long, value_bytes long, first_us long, last_us long"
-KEY_STATE = "records long, value_bytes long, first_us long, last_us long"
-
-
-def fold_key_state(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new records of a part of a key into (records, value_bytes, first_us, last_us).
-
-    Each chunk is folded with vectorised pandas reductions; the state holds
-    four numbers per key whatever the key's volume.
-    """
-    records, nbytes, first, last = state.get if state.exists else (0, 0, None, None)
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        records += len(pdf)
-        nbytes += int(pdf["value_bytes"].fillna(0).sum())
-        lo, hi = int(pdf["ts_us"].min()), int(pdf["ts_us"].max())
-        first = lo if first is None else min(first, lo)
-        last = hi if last is None else max(last, hi)
-    state.update((records, nbytes, first, last))
-    yield pd.DataFrame({"key": [key[0]], "part": [key[1]], "records": [records], "value_bytes": [nbytes],
-                        "first_us": [first], "last_us": [last]})
-
-
-def key_running_state(records: DataFrame, topic: str,
-                      dedupe_watermark: str | None = None) -> DataFrame:
-    """Per key and part of its records: a user-defined running state over distinct records (null keys skipped)."""
-    recs = _distinct(topics.of_topic(records, topic), dedupe_watermark,
-                     ("key", "value", "timestamp")).where(F.col("key").isNotNull())
-    slim = recs.select("key", F.pmod("offset", F.lit(KEY_PARTS)).cast("int").alias("part"), F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("value_bytes"),
-                       F.unix_micros("timestamp").alias("ts_us"))
-    ship_package(records.sparkSession)
-    folded = slim.groupBy("key", "part").applyInPandasWithState(
-        fold_key_state, KEY_STATE_OUT, KEY_STATE, "update", GroupStateTimeout.NoTimeout)
-    return folded
-
-
-def key_state_rows(state_rows: DataFrame) -> DataFrame:
-    """One row per key: its parts' states put together, with timestamps."""
-    return state_rows.groupBy("key").agg(
-        F.sum("records").alias("records"), F.sum("value_bytes").alias("value_bytes"),
-        F.timestamp_micros(F.min("first_us")).alias("first_ts"), F.timestamp_micros(F.max("last_us")).alias("last_ts"))
-
-
 # ---- reading results back ------------------------------------------------------
 
 
 def top_per_group(counts: DataFrame, group: str, k: int, count: str = "cnt",
-                  word: str = "word") -> DataFrame:
+                  word: str = "word", keep: Sequence[str] = ()) -> DataFrame:
     """Per group, the ``k`` rows with the largest count (ties by word, code-point order), ranked."""
     w = Window.partitionBy(group).orderBy(F.desc(count), F.asc(word))
     ranked = counts.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k).select(group, "rank", word, count)
+    return ranked.where(F.col("rank") <= k).select(group, "rank", word, count, *keep)
 
 
 def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
