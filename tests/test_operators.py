@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_bag
-from tidewater.operators import (aggregates, partitions, relational, sampling, transforms,
+from tidewater.operators import (aggregates, partitions, relational, sampling, transforms, udfs,
                                  validation, wordcount)
 from tidewater.operators.validation import MissingFieldError
 
@@ -316,3 +316,10 @@ def test_poisson_thresholds_are_short_and_large_means_refused():
         assert len(thresholds) < mean + 12 * (mean ** 0.5 + 2) and thresholds[-1] > 1 - 1e-9
     with pytest.raises(ValueError):
         sampling.poisson_thresholds(800)
+
+
+def test_sql_calls_the_mean_on_a_column(spark):
+    udfs.register_mean(spark, "my_mean")
+    rows = [("a", 1), ("a", None), ("a", 4), ("b", None)]
+    spark.createDataFrame(rows, "class string, age int").createOrReplaceTempView("ages")
+    assert_same_bag(spark.sql("SELECT class, my_mean(age) FROM ages GROUP BY class").collect(), [("a", 2.5), ("b", None)])

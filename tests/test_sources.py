@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 from tests.compare import assert_same_bag
-from tidewater.sources import files
+from tidewater.sources import catalog, files
+from tidewater.streaming.sources import read_socket_lines
 
 # Made-up rows: quotes, commas, a line break, surrounding spaces, nulls and non-ASCII text.
 ROWS = [("1", 'Ada "the" Li', "23"), ("2", "Bo, Jr.", " 24"), ("3", "Cy\nDe", None),
@@ -66,3 +67,19 @@ def test_jdbc_range_slices_return_the_whole_table(spark, tmp_path):
     assert sliced.rdd.getNumPartitions() == 4
     assert_same_bag(sliced.collect(), whole.collect())
     assert whole.count() == 200
+
+
+def test_formats_with_a_given_schema_and_catalog_tables(spark, tmp_path):
+    rows = spark.createDataFrame(ROWS, SCHEMA)
+    files.write_csv(rows, str(tmp_path / "csv"))
+    read = files.read_csv_schema(spark, str(tmp_path / "csv"), SCHEMA)
+    assert read.dtypes == rows.dtypes and read.count() == len(ROWS)
+    files.write_json_lines(rows, str(tmp_path / "json"))
+    assert_same_bag(files.read_json_lines(spark, str(tmp_path / "json"), SCHEMA).collect(), ROWS)
+    catalog.save_catalog_table(rows, "kept_rows")
+    assert_same_bag(catalog.read_catalog_table(spark, "default.kept_rows").collect(), ROWS)
+
+
+def test_socket_lines_come_with_their_arrival_time(spark):
+    lines = read_socket_lines(spark, "localhost", 9)
+    assert lines.isStreaming and lines.dtypes == [("value", "string"), ("timestamp", "timestamp")]

@@ -304,3 +304,11 @@ def test_closed_intervals_are_emitted_once(spark, folders):
     got = spark.read.parquet(folders["out"]).collect()
     assert_same_bag([(r.batch_start, r.word, r.cnt) for r in got],
                     [(EPOCH, "a", 2), (EPOCH + dt.timedelta(seconds=3), "b", 1)])
+
+
+def test_only_the_last_snapshots_stay(spark, tmp_path):
+    write = sinks.batch_folder_writer(str(tmp_path), mark_latest=True, keep=2)
+    for batch_id in (0, 1, 1, 2, 3):
+        write(spark.createDataFrame([("a", batch_id)], "word string, cnt int"), batch_id)
+    assert sorted(p.name[-1] for p in tmp_path.glob("batch_id=*")) == ["2", "3"]
+    assert_same_bag(sinks.read_latest_snapshot(spark, str(tmp_path)).collect(), [("a", 3)])

@@ -80,12 +80,6 @@ def table_sum_count_mean(df: DataFrame, value: str) -> DataFrame:
     return df.agg(*sum_count_columns(value)).select("total", "n", finish_mean().alias("mean"))
 
 
-def totals_with_keys(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group of ``keys``: total, n and mean in one pass."""
-    return (df.groupBy(*keys).agg(*sum_count_columns(value))
-            .select(*keys, "total", "n", finish_mean().alias("mean")))
-
-
 def approx_quantiles_by_key(df: DataFrame, key: str, value: str,
                             quantiles: Sequence[float], names: Sequence[str],
                             accuracy: int = 10_000) -> DataFrame:

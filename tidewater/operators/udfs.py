@@ -43,6 +43,23 @@ def register_mean_merge(spark: SparkSession, name: str = "merge_mean") -> str:
     return name
 
 
+@pandas_udf(DoubleType())
+def mean_of(values: pd.Series) -> float:
+    """Mean of the non-null values; null without any."""
+    return float(values.mean()) if values.notna().any() else None
+
+
+def register_mean(spark: SparkSession, name: str = "mean_of") -> str:
+    """Register an aggregate for SQL that is called on a column: ``SELECT mean_of(age) FROM t GROUP BY class``.
+
+    All values of a group reach one task; for groups too large for that use
+    :func:`mean_via_udaf`, which sends one partial state per partition.
+    """
+    ship_package(spark)
+    spark.udf.register(name, mean_of)
+    return name
+
+
 def mean_via_udaf(spark: SparkSession, view: str, column: str, name: str = "merge_mean",
                   out: str = "mean") -> DataFrame:
     """Mean of the non-null values of ``view.column`` through the registered aggregate.

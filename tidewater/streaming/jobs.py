@@ -73,10 +73,10 @@ def start_batches(df: DataFrame, write_batch: Callable[[DataFrame, int], None],
 
 
 def run_snapshots(df: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None,
-                  state_partitions: int | None = None) -> StreamingQuery:
-    """Run a ``complete``-mode aggregate, writing the full table after every batch."""
-    return start_batches(df, sinks.batch_folder_writer(out, mark_latest=True), checkpoint, "complete",
-                  trigger, state_partitions)
+                  state_partitions: int | None = None, keep: int = 10) -> StreamingQuery:
+    """Run a ``complete``-mode aggregate, writing the full table after every batch; the last ``keep`` tables stay."""
+    return start_batches(df, sinks.batch_folder_writer(out, mark_latest=True, keep=keep), checkpoint, "complete",
+                         trigger, state_partitions)
 
 
 def run_changes(df: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None,
@@ -231,6 +231,7 @@ def topic_running_word_count(records: DataFrame, topic: str,
     Record identities are kept in the state store to drop redelivered copies;
     ``dedupe_watermark`` bounds that state: a record's id is forgotten that long
     after its first arrival, by the clock.  A late record still counts.
+    :func:`tidewater.streaming.live.run_topic_counts` forgets none and stays small.
     """
     recs = _distinct(topics.of_topic(records, topic), dedupe_watermark, ("value",))
     return wordcount.count_words(topics.value_lines(recs), "text")
@@ -248,23 +249,6 @@ def _distinct(records: DataFrame, dedupe_watermark: str | None,
     return topics.distinct_records(records)
 
 
-def topic_hourly_word_count(records: DataFrame, topic: str,
-                            dedupe_watermark: str | None = None) -> DataFrame:
-    """(hour_start, word, cnt) by record time, each record counted once, late records included."""
-    recs = _distinct(topics.of_topic(records, topic), dedupe_watermark, ("value", "timestamp"))
-    lines = topics.value_lines(recs.withColumn("hour_start", floor_time("timestamp", 3600)),
-                               keep=("hour_start",))
-    return wordcount.count_words(lines, "text", by=("hour_start",))
-
-
-def topic_interval_counts(records: DataFrame, topic: str, seconds: int = 4,
-                          dedupe_watermark: str | None = None) -> DataFrame:
-    """(batch_start, records): distinct records per epoch-aligned interval of record time."""
-    recs = _distinct(topics.of_topic(records, topic), dedupe_watermark, ("timestamp",))
-    return (recs.groupBy(floor_time("timestamp", seconds).alias("batch_start"))
-            .agg(F.count(F.lit(1)).alias("records")))
-
-
 def topic_ingest(records: DataFrame, dedupe_watermark: str | None = None) -> DataFrame:
     """Distinct records with key and value decoded and invalid text flagged."""
     return topics.decoded(_distinct(records, dedupe_watermark))

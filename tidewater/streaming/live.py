@@ -182,6 +182,47 @@ def read_sent_word_count(spark: SparkSession, out: str) -> DataFrame:
     return _words(out).read(spark)
 
 
+def run_topic_counts(records: DataFrame, topic: str, out: str, checkpoint: str, count: Callable[[DataFrame], DataFrame],
+                     schema: str, keys: Sequence[str], trigger: Trigger | None = None, parts: int = 32) -> StreamingQuery:
+    """Running counts over one topic, each record counted once however late a copy of it comes.
+
+    ``count`` turns new records into rows of ``schema``, whose columns besides
+    ``keys`` are added to the stored ones.
+    """
+    seen, counts = _records(out, parts), KeptTable(os.path.join(out, "counts"), schema, keys, parts)
+    sums = [c.split()[0] for c in schema.split(", ") if c.split()[0] not in keys]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        counts.update(count(seen.new_rows(topics.of_topic(batch, topic), batch_id)), batch_id, added_up(keys, sums))
+
+    return run_steps(records, step, checkpoint, trigger, parts)
+
+
+def read_topic_counts(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    return KeptTable(os.path.join(out, "counts"), schema, []).read(spark)
+
+
+WORD_COUNTS = "word string, cnt long"
+HOURLY_WORD_COUNTS = "hour_start timestamp, word string, cnt long"
+INTERVAL_COUNTS = "batch_start timestamp, records long"
+
+
+def record_words(records: DataFrame) -> DataFrame:
+    """(word, cnt) over the decoded values."""
+    return wordcount.count_words(topics.value_lines(records))
+
+
+def hourly_record_words(records: DataFrame) -> DataFrame:
+    """(hour_start, word, cnt) by the hour of record time."""
+    hour = records.withColumn("hour_start", floor_time("timestamp", 3600))
+    return wordcount.count_words(topics.value_lines(hour, keep=("hour_start",)), by=("hour_start",))
+
+
+def interval_records(records: DataFrame, seconds: int = 4) -> DataFrame:
+    """(batch_start, records) per interval of record time."""
+    return records.groupBy(floor_time("timestamp", seconds).alias("batch_start")).agg(F.count("*").alias("records"))
+
+
 def _counts(out: str, group: str, parts: int) -> KeptTable:
     return KeptTable(os.path.join(out, "counts"), f"{group} timestamp, word string, cnt long", [group], parts)
 
@@ -225,8 +266,7 @@ def run_trending_words(records: DataFrame, topic: str, out: str, checkpoint: str
 
     def step(batch: DataFrame, batch_id: int) -> None:
         new = seen.new_rows(topics.of_topic(batch, topic), batch_id)
-        lines = topics.value_lines(new.withColumn("hour_start", floor_time("timestamp", 3600)), keep=("hour_start",))
-        counts.update(wordcount.count_words(lines, by=("hour_start",)), batch_id, added_up(["hour_start", "word"], ["cnt"]))
+        counts.update(hourly_record_words(new), batch_id, added_up(["hour_start", "word"], ["cnt"]))
         hours = batch.select(floor_time("timestamp", 3600).alias("hour_start")).distinct()
         hours = hours.union(hours.select(next_hour)).distinct()
         now = counts.read(batch.sparkSession, batch_id)

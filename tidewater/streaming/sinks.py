@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import ship_package
+from tidewater.sources import small_files
+from tidewater.sources.collections import from_records
 
 BATCH_COL = "batch_id"
 
@@ -37,23 +39,29 @@ LATEST_MARKER = "_latest"
 
 
 def _mark_latest(spark: SparkSession, path: str, batch_id: int) -> None:
-    marker = spark.createDataFrame([(batch_id,)], f"{BATCH_COL} long")
-    marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, LATEST_MARKER))
+    marker = from_records(spark, [(batch_id,)], f"{BATCH_COL} long", num_partitions=1)
+    marker.write.mode("overwrite").parquet(os.path.join(path, LATEST_MARKER))
 
 
-def batch_folder_writer(path: str, fmt: str = "parquet",
-                        mark_latest: bool = False) -> Callable[[DataFrame, int], None]:
+def batch_folder_writer(path: str, fmt: str = "parquet", mark_latest: bool = False,
+                        keep: int | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to its own folder, overwriting on replay.
 
     With ``mark_latest`` a one-row marker table ``_latest`` records the id of
     the newest complete batch; it is written after the batch's data, so it
-    never points at a partial snapshot.
+    never points at a partial snapshot.  With ``keep`` only that many of the
+    folders written by this function stay.
     """
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(_batch_folder(path, batch_id))
         if mark_latest:
             _mark_latest(batch.sparkSession, path, batch_id)
+        if keep and batch_id not in written:
+            written.append(batch_id)
+            while len(written) > keep:
+                small_files.remove(batch.sparkSession, _batch_folder(path, written.pop(0)))
 
     return write
 
