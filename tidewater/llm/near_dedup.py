@@ -4,9 +4,10 @@ A document is its set of word shingles.  One hash of every shingle fills all
 bins of a signature at once; empty bins borrow from bins drawn by a fixed hash
 of their own number, which keeps the match probability equal to the similarity.
 Documents that agree on a band of bins share a bucket.  First each member of a
-bucket is compared with one hub, which joins most groups with few pairs.  Then
-all pairs of a bucket that are still in different components are compared, so
-no link inside a bucket is missed.  Every comparison uses the full shingle sets.
+bucket is compared with one hub, which joins most groups with few pairs.  Where a
+bucket still holds several components, its members meet again at their rarest
+common shingles, so no link inside a bucket is missed and few other pairs are
+made.  Every comparison uses the full shingle sets.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
@@ -164,16 +165,50 @@ def hub_pairs(members: DataFrame) -> DataFrame:
             .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct())
 
 
-def open_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Distinct (a, b) pairs that share a bucket and are not in one component yet."""
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of each set: (id, size of the set, shingle)."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, 500):
+            ids, sets = whole.slice(at, 500).columns
+            own = [np.frombuffer(s.as_buffer(), dtype=np.int64) for s in sets]
+            sizes = [len(s) for s in own]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(c, sizes)) for c in (ids.to_numpy(), sizes)] +
+                                             [pa.array(np.concatenate(own))], names=["id", "n", "shingle"])
+
+
+def open_members(members: DataFrame, components: DataFrame) -> DataFrame:
+    """(id, component) of the documents of every bucket that still holds several components."""
     placed = (members.join(components, members.id == components.node, "left")
               .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-    mains = (placed.groupBy("bucket").agg(F.mode("component", True).alias("main"), F.min("component").alias("low"),
-                                          F.max("component").alias("high")).where("low < high"))
-    left = stored(placed.join(mains, "bucket").select("bucket", "id", "component", "main"), "open-buckets")
-    outer = left.where("component != main").select("bucket", F.col("id").alias("x"), F.col("component").alias("own"))
-    return (outer.join(left, "bucket").where("own != component and (component = main or x > id)")
-            .select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b")).distinct())
+    several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(several, "bucket", "left_semi").select("id", "component").distinct()
+
+
+def open_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct (a, b) pairs of different components among (id, component) rows, without those that can't be linked.
+
+    Linked sets share at least ``percent`` hundredths of each.  So if the shingles
+    that a set shares with any other are ordered from the rarest on, two linked
+    sets have their first common shingle among the first few of each, and enough
+    shingles left after it.  Only pairs that meet there are made.
+    """
+    spread = stored(sets.join(members.select("id"), "id", "left_semi").select("id", "shingles").mapInArrow(
+        _spread, "id long, n long, shingle long"), "open-shingles")
+    shared = spread.join(spread.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "shingle")
+    own = Window.partitionBy("id")
+    left_over = F.count("*").over(own) - F.row_number().over(own.orderBy("holders", "shingle")) + 1
+    first = (shared.withColumn("left", left_over).where(100 * F.col("left") >= percent * F.col("n"))
+             .join(members, "id").select("shingle", "id", "n", "left", "component"))
+    first = stored(first, "rare-shingles")
+    held = first.groupBy("shingle", "component").agg(F.count("*").alias("holders"))
+    mains = held.groupBy("shingle").agg(F.max_by("component", F.struct("holders", "component")).alias("main"),
+                                        F.count("*").alias("components")).where("components > 1").drop("components")
+    met = first.join(mains, "shingle")
+    outer = met.where("component != main").select(*[F.col(c).alias(f"x_{c}") for c in ("shingle", "id", "n", "left", "component")])
+    enough = (100 + percent) * F.least("left", "x_left") >= percent * (F.col("n") + F.col("x_n"))
+    once = (F.col("component") == F.col("main")) | (F.col("x_id") > F.col("id"))
+    return (outer.join(met, (F.col("x_shingle") == F.col("shingle")) & (F.col("x_component") != F.col("component")) & once & enough)
+            .select(F.greatest("id", "x_id").alias("a"), F.least("id", "x_id").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
@@ -207,7 +242,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return able.select("a", "b", "a_set", "b_set").mapInArrow(_confirm(percent), "a long, b long")
 
     grown = connected_components(links(hub_pairs(members)))
-    rest = links(open_pairs(members, grown))
+    still_open = stored(open_members(members, grown), "open-members")
+    rest = links(open_pairs(still_open, sets, percent))
     repeated = linkable.join(same, "set_key").where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     components = connected_components(rest.union(repeated).union(grown))
     return (sketches.join(components, sketches.doc_id == components.node, "left")
