@@ -46,7 +46,7 @@ class WordMemory:
     """
 
     def __init__(self, tokenizer: Tokenizer, before: str = " ", after: str = " ", joinable: str = r"[^|]+",
-                 size: int = 200_000) -> None:
+                 size: int = 600_000) -> None:
         self.tokenizer, self.size = tokenizer, size
         self.joint, self.joinable = f"{before}|{after}", re.compile(joinable)
         bar = tokenizer.encode(f"{before}|", add_special_tokens=False).ids
