@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tidewater.llm import queries
 from tidewater.llm.html_text import extract_text, main_text
 from tidewater.llm.language_id import build_filter, fit_languages, identify_languages
-from tidewater.llm.sentencepiece_tokens import PROBES, PieceEncoder, decode_pieces, encode_pieces, verify_parity
+from tidewater.llm.sentencepiece_tokens import PROBES, PieceEncoder, decode_pieces, encode_pieces, round_trips, verify_parity
 from tidewater.llm.toxicity import fit_toxicity, fit_weights, score_toxicity
 
 PIECES = open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read()
@@ -91,6 +91,17 @@ def test_rebuilt_tokenizer_equals_sentencepiece(spark, small_dir):
         verify_parity(PieceEncoder(PIECES.replace("▁the".encode(), "▁thq".encode())), PIECES, ["the theme"])
 
 
+def test_round_trips_come_in_one_pass(spark):
+    rows = [None, "", "x", "word " * 5000, *PROBES]
+    docs = spark.createDataFrame([(t, 1) for t in rows], "text string, coded int")
+    original = SentencePieceProcessor(model_proto=PIECES)
+    got = round_trips(docs, PIECES)
+    assert got.columns == ["text", "coded", "token_ids", "round_trip"]
+    for row in got.collect():
+        ids = original.encode(row.text or "")
+        assert (row.token_ids, row.round_trip, row.coded) == (ids, original.decode(ids) == (row.text or ""), 1)
+
+
 def test_every_new_word_is_compared_with_sentencepiece(small_dir):
     texts = pq.read_table(f"{small_dir}/documents.parquet", columns=["text"])["text"].to_pylist()
     original = SentencePieceProcessor(model_proto=PIECES)

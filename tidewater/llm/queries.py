@@ -71,11 +71,8 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         content = file.read()
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    coded = sentencepiece_tokens.encode_pieces(docs, content, compare=True)
-    decoded = sentencepiece_tokens.decode_pieces(coded, content, text="decoded")
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-                          same.alias("round_trip"))
+    coded = sentencepiece_tokens.round_trips(docs, content)
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

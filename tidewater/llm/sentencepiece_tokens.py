@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from tidewater.llm.storage import free_name
 from tidewater.llm.word_tokens import WordMemory, text_slices
 from tidewater.session import ship_package
 
@@ -161,7 +162,7 @@ class PieceEncoder:
         self.prefix = " " if model.dummy_prefix else ""
         self.by_word = not (model.character_map or model.single_spaces or crosses_words(model))
         self.tokenizer = build_tokenizer(content, dummy_prefix=False if self.by_word else None)
-        self.memory = WordMemory(self.tokenizer, after="", joinable=r" [^|]*[^| ]", size=100_000)
+        self.memory = WordMemory(self.tokenizer, after="", joinable=r" [^|]*[^| ]", size=300_000)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
@@ -232,6 +233,56 @@ def encode_pieces(docs: DataFrame, content: bytes, text: str = "text", token_ids
     return docs.withColumn(token_ids, encode(F.col(text)))
 
 
+class PieceDecoder:
+    """Puts texts together from the bytes of their pieces; where those are no valid text, the tokenizer decodes."""
+
+    def __init__(self, content: bytes) -> None:
+        model = read_model(content)
+        self.tokenizer, self.prefix = build_tokenizer(content), b" " if model.dummy_prefix else b""
+        self.bytes = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(MARKER, " ").encode() for p, _, kind in model.pieces]
+
+    def decode(self, ids: np.ndarray) -> str:
+        try:
+            return b"".join(map(self.bytes.__getitem__, ids.tolist())).removeprefix(self.prefix).decode()
+        except UnicodeDecodeError:
+            return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
+
+@lru_cache(maxsize=1)
+def piece_decoder(content: bytes) -> PieceDecoder:
+    """One decoder for all tasks of a worker process."""
+    return PieceDecoder(content)
+
+
+def round_trips(docs: DataFrame, content: bytes, text: str = "text", token_ids: str = "token_ids",
+                round_trip: str = "round_trip") -> DataFrame:
+    """``docs`` with the token ids of each text, as :func:`encode_pieces` gives them, and whether they decode to the text.
+
+    Every new word is compared with SentencePiece.  One pass encodes and decodes.
+    """
+    verify_parity(PieceEncoder(content), content, PROBES)
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(content)
+
+    @F.arrow_udf("struct<ids: array<int>, same: boolean>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = piece_encoder(shared.value, True), piece_decoder(shared.value)
+        for column in batches:
+            ids, sizes, same = [np.zeros(0, np.int32)], [0], []
+            for part in text_slices(column, SLICE_BYTES):
+                texts = [t or "" for t in part.to_pylist()]
+                own = encoder.encode(texts)
+                same += [decoder.decode(i) == t for i, t in zip(own, texts, strict=True)]
+                sizes += map(len, own)
+                ids.append(np.concatenate(own))
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+            yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], names=["ids", "same"])
+
+    held = free_name(docs, "coded")
+    coded = docs.withColumn(held, both(F.col(text)))
+    return coded.withColumns({token_ids: F.col(held)["ids"], round_trip: F.col(held)["same"]}).drop(held)
+
+
 def decode_pieces(tokens: DataFrame, content: bytes, token_ids: str = "token_ids", text: str = "text") -> DataFrame:
     """``tokens`` with the text that each array of ids stands for; null and empty arrays give an empty text."""
     ship_package(tokens.sparkSession)
@@ -239,9 +290,8 @@ def decode_pieces(tokens: DataFrame, content: bytes, token_ids: str = "token_ids
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = build_tokenizer(shared.value)
+        decoder = piece_decoder(shared.value)
         for series in batches:
-            yield pd.Series([tokenizer.decode([] if ids is None else ids.tolist(), skip_special_tokens=False)
-                             for ids in series], dtype=object)
+            yield pd.Series(["" if ids is None else decoder.decode(ids) for ids in series], dtype=object)
 
     return tokens.withColumn(text, decode(F.col(token_ids)))
