@@ -22,7 +22,7 @@ from tidewater.llm.word_tokens import text_slices
 from tidewater.session import ship_package
 
 UNDETERMINED = "und"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 SPACE = 32
 SLOTS_PER_GRAM = 16
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
