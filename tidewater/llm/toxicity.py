@@ -25,7 +25,7 @@ from tidewater.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def word_features(word: str) -> list[str]:
