@@ -1,6 +1,7 @@
 """Language, toxicity, SentencePiece and page text on small rows made up for the test, and held-out accuracy."""
 
 import os
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -136,6 +137,22 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert got[:4] == [want, want, "", ""] and len(got[5]) == 12 * 200_000 - 1
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    story = "The harbour was quiet and the boats of the town were on their way to the sea before the sun was up. " * 4
+    for name in ("has-sidebar", "no-sidebar", "hidden-xs", "search-results"):
+        for tag in ("article", "div"):
+            page = f'<div class="{name}"><{tag}><p>{story}</p></{tag}></div><div class="comments"><article><p>{story}!</p></article></div>'
+            assert main_text(page) == story.strip(), (name, tag)
+    assert main_text(f"<article><p>Up <svg/> and</p><p>{story}</p></article>") == f"Up and\n\n{story.strip()}"
+
+
+def test_open_quotes_and_tags_take_linear_time():
+    start = time.process_time()
+    for piece in ('<a "', "<a '\"", "<script ", "</", "<svg ", "<!", '<p x="'):
+        main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 20
+
+
 def test_linked_headlines_and_other_languages_are_kept():
     headline = "The long headline of an article that links to its own page"
     assert main_text(f"<article><h1><a href=/a>{headline}</a></h1><p>Body text.</p></article>") == f"{headline}\n\nBody text."
@@ -148,6 +165,7 @@ def test_linked_headlines_and_other_languages_are_kept():
 def test_every_paragraph_of_every_article_is_extracted(spark, sf_dir):
     import html
     import re
+
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf_dir}/pages.parquet").collect()}
     for row in queries.page_texts(spark, sf_dir).collect():
         article = re.search(r"(?s)<article>(.*)</article>", pages[row.page_id])[1]

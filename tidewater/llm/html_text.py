@@ -47,10 +47,14 @@ OUTSIDE_NAMES = re.compile(
     r"widget|footer|masthead|header|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|"
     r"signup|login|share|sharing|social|related|recommended|comments?|disqus|replies|respond|contentinfo|search|"
     r"complementary|toolbar|pagination|pager|hidden)(?:$|[\s_-])", re.IGNORECASE)
+#: Those that also hold articles of their own, which are not the page's article.
+OTHER_ARTICLES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|widget|related|recommended|comments?|disqus|replies|respond)"
+    r"(?:$|[\s_-])", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<skipped>{SKIPPED})\b[^>]*>.*?(?:</(?P=skipped)\s*>|\Z)"
-    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
+    rf"<!--.*?(?:-->|\Z)|<(?!(?:svg|math)\b[^<>]*+(?<=/)>)(?P<skipped>{SKIPPED})\b[^<>]*+>.*?(?:</(?P=skipped)\s*>|\Z)"
+    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*+)(?P<attributes>(?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^<>]*+>""",
     re.IGNORECASE | re.DOTALL)
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -79,14 +83,17 @@ class Block:
         return not self.outside and len(self.text) >= 70 and self.links < 0.3
 
 
-def page_blocks(html: str) -> list[Block]:
-    """Non-empty blocks in page order; unclosed and stray tags are tolerated."""
+def page_blocks(html: str, outside_names: re.Pattern = OUTSIDE_NAMES) -> list[Block]:
+    """Non-empty blocks in page order; unclosed and stray tags are tolerated.
+
+    An article inside a wrapper whose name only tells of the layout is no part of the surroundings.
+    """
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    open_tags: list[tuple[str, bool, bool, bool]] = []
     block, links, at = Block(False, False, False), 0, 0
 
     def start(heading: bool = False) -> Block:
-        outside, article = open_tags[-1][1:] if open_tags else (False, False)
+        outside, article = open_tags[-1][1:3] if open_tags else (False, False)
         blocks.append(Block(outside, article, heading))
         return blocks[-1]
 
@@ -106,16 +113,18 @@ def page_blocks(html: str) -> list[Block]:
             links = 0
             if tag in CONTAINERS or tag in OUTSIDE_TAGS:
                 if not match["close"]:
-                    outside, article = open_tags[-1][1:] if open_tags else (False, False)
+                    outside, article, barred = open_tags[-1][1:] if open_tags else (False, False, False)
                     names = " ".join("".join(a) for a in ATTRIBUTE.findall(match["attributes"]))
                     main = tag in ("article", "main")
-                    outside |= tag in OUTSIDE_TAGS or tag == "header" and not article
-                    outside |= not main and tag != "body" and bool(OUTSIDE_NAMES.search(names))
-                    open_tags.append((tag, outside, article or main))
+                    named = not main and tag != "body"
+                    by_tag = tag in OUTSIDE_TAGS or tag == "header" and not article
+                    barred |= by_tag or named and bool(OTHER_ARTICLES.search(names))
+                    outside = barred if main and not article else outside or by_tag or named and bool(outside_names.search(names))
+                    open_tags.append((tag, outside, article or main, barred))
                 elif any(t == tag for t, *_ in open_tags):
                     while open_tags.pop()[0] != tag:
                         pass
-            elif not match["close"] and OUTSIDE_NAMES.search(" ".join("".join(a) for a in ATTRIBUTE.findall(
+            elif not match["close"] and outside_names.search(" ".join("".join(a) for a in ATTRIBUTE.findall(
                     match["attributes"]))):
                 block = start()
                 block.outside = True
@@ -144,8 +153,15 @@ def first_label(block: Block) -> bool | None:
 
 
 def main_text(html: str | None) -> str:
-    """Main blocks of one page, joined by a blank line."""
-    blocks = page_blocks(html or "")
+    """Main blocks of one page, joined by a blank line.
+
+    A page whose whole text stands inside wrappers named like surroundings is read again without those names.
+    """
+    return joined_blocks(page_blocks(html or "")) or joined_blocks(page_blocks(html or "", OTHER_ARTICLES))
+
+
+def joined_blocks(blocks: list[Block]) -> str:
+    """The blocks that belong to the main text, joined by a blank line."""
     labels = [first_label(b) for b in blocks]
     unsure = [k for k, label in enumerate(labels) if label is None and blocks[k].paragraph]
     if unsure and stop_share(" ".join(b.text for b in blocks if b.paragraph)) < 0.1:
