@@ -173,7 +173,7 @@ class FirstArrivals:
     without gaps costs one run for each ``chunk`` numbers.
     """
 
-    def __init__(self, path: str, group: str, number: str, parts: int = 32, chunk: int = 1 << 14) -> None:
+    def __init__(self, path: str, group: str, number: str, parts: int = 32, chunk: int = 1 << 12) -> None:
         self.group, self.number, self.chunk = [c.split()[0] for c in group.split(",")], number, chunk
         self.keys = [*self.group, "chunk"]
         self.seen = KeptTable(path, f"{group}, chunk long, runs array<struct<first: long, last: long>>", self.keys, parts)
