@@ -3,9 +3,12 @@
 A page is cut into blocks at block-level tags.  The first pass looks at each
 block alone: where it stands (menus, footers, adverts and the like are named by
 their tags and classes), its length, its share of stop words and the share of
-its characters inside links.  Blocks that don't tell stay open; the second pass
-gives them the label of the nearest decided blocks.  On a page in a language
-without known stop words, every paragraph outside menus and the like is main text.
+its characters inside links.  Blocks that don't tell stay open.  The second pass
+gives them the label of decided blocks beside them: first those in the same
+section of the page, then the nearest ones.  Lists made of links alone are left
+out, in articles too.  Where no block tells, the section with the most text is
+the main one.  On a page in a language without known stop words, every
+paragraph outside menus and the like is main text.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,6 +42,8 @@ address article aside blockquote body caption center dd details dialog div dl dt
 h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul
 """.split())
 CONTAINERS = BLOCK_TAGS - frozenset("p hr li dt dd h1 h2 h3 h4 h5 h6 tr td th".split())
+#: Containers that belong to the text around them.
+PARTS_OF_TEXT = frozenset("blockquote center dl figure figcaption ol pre table tbody tfoot thead ul".split())
 OUTSIDE_TAGS = frozenset("nav aside footer form menu dialog button select label".split())
 SKIPPED = "script|style|noscript|template|svg|iframe|textarea|title|object|canvas|math"
 
@@ -66,6 +72,8 @@ class Block:
     outside: bool
     article: bool
     heading: bool
+    section: int = 0
+    group: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -78,6 +86,11 @@ class Block:
         """The share of characters inside links."""
         return self.linked / max(1, sum(map(len, self.parts)))
 
+    @property
+    def link(self) -> bool:
+        """Whether the block is little more than a link."""
+        return self.links > 0.5 and len(self.text) < 200
+
     @property
     def paragraph(self) -> bool:
         return not self.outside and len(self.text) >= 70 and self.links < 0.3
@@ -89,12 +102,12 @@ def page_blocks(html: str, outside_names: re.Pattern = OUTSIDE_NAMES) -> list[Bl
     An article inside a wrapper whose name only tells of the layout is no part of the surroundings.
     """
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, bool, bool]] = []
-    block, links, at = Block(False, False, False), 0, 0
+    open_tags: list[tuple[str, bool, bool, bool, int, int]] = []
+    links, at, numbers = 0, 0, count(1)
 
     def start(heading: bool = False) -> Block:
-        outside, article = open_tags[-1][1:3] if open_tags else (False, False)
-        blocks.append(Block(outside, article, heading))
+        _, outside, article, _, section, group = open_tags[-1] if open_tags else ("", False, False, False, 0, 0)
+        blocks.append(Block(outside, article, heading, section, group))
         return blocks[-1]
 
     block = start()
@@ -113,14 +126,15 @@ def page_blocks(html: str, outside_names: re.Pattern = OUTSIDE_NAMES) -> list[Bl
             links = 0
             if tag in CONTAINERS or tag in OUTSIDE_TAGS:
                 if not match["close"]:
-                    outside, article, barred = open_tags[-1][1:] if open_tags else (False, False, False)
+                    outside, article, barred, section, _ = open_tags[-1][1:] if open_tags else (False, False, False, 0, 0)
                     names = " ".join("".join(a) for a in ATTRIBUTE.findall(match["attributes"]))
                     main = tag in ("article", "main")
                     named = not main and tag != "body"
                     by_tag = tag in OUTSIDE_TAGS or tag == "header" and not article
                     barred |= by_tag or named and bool(OTHER_ARTICLES.search(names))
                     outside = barred if main and not article else outside or by_tag or named and bool(outside_names.search(names))
-                    open_tags.append((tag, outside, article or main, barred))
+                    group = next(numbers)
+                    open_tags.append((tag, outside, article or main, barred, section if tag in PARTS_OF_TEXT else group, group))
                 elif any(t == tag for t, *_ in open_tags):
                     while open_tags.pop()[0] != tag:
                         pass
@@ -144,12 +158,9 @@ def first_label(block: Block) -> bool | None:
     """True for main text, False for surroundings, None where the block alone can't tell."""
     if block.outside:
         return False
-    text = block.text
-    if block.links > 0.5 and len(text) < 200:
+    if block.link:
         return None if block.article else False
-    if block.article:
-        return True
-    return True if block.paragraph and (len(text) >= 300 or stop_share(text) >= 0.1) else None
+    return True if block.paragraph and (len(block.text) >= 300 or stop_share(block.text) >= 0.1) else None
 
 
 def main_text(html: str | None) -> str:
@@ -167,6 +178,19 @@ def joined_blocks(blocks: list[Block]) -> str:
     if unsure and stop_share(" ".join(b.text for b in blocks if b.paragraph)) < 0.1:
         for k in unsure:
             labels[k] = True
+    groups: dict[int, list[bool]] = {}
+    for block in blocks:
+        groups.setdefault(block.group, []).append(block.link and not block.heading)
+    for k, block in enumerate(blocks):
+        if labels[k] is None and len(groups[block.group]) > 1 and all(groups[block.group]):
+            labels[k] = False
+    main_sections = {b.section for b, label in zip(blocks, labels, strict=True) if label}
+    if not main_sections:
+        sizes: dict[int, int] = {}
+        for block, label in zip(blocks, labels, strict=True):
+            if label is None:
+                sizes[block.section] = sizes.get(block.section, 0) + len(block.text)
+        main_sections = {max(sizes, key=sizes.get)} if sizes else set()
     decided = [k for k, label in enumerate(labels) if label is not None]
     kept, following = [], 0
     for k, block in enumerate(blocks):
@@ -176,7 +200,11 @@ def joined_blocks(blocks: list[Block]) -> str:
         if label is None:
             after = decided[following] if following < len(decided) else None
             before = decided[following - 1] if following else None
-            if block.heading and after is not None:
+            if block.heading and after is not None and blocks[after].section == block.section:
+                label = labels[after]
+            elif block.article or block.section in main_sections:
+                label = True
+            elif block.heading and after is not None:
                 label = labels[after]
             elif before is None or after is None:
                 label = labels[after if before is None else before] if decided else False
