@@ -113,6 +113,15 @@ def test_one_more_shard_takes_rows_only_into_itself(spark):
     assert abs(moved - 40_000 / 41) < 5 * math.sqrt(1000)
 
 
+def test_growing_again_and_again_moves_rows_only_into_new_shards(spark):
+    docs = spark.range(5000).selectExpr("id as doc_id", "'x' as text")
+    for shards, founded in ((40, 40), (41, 40), (44, 40), (3, 3), (5, 3)):
+        today = {r.doc_id: (r.shard, r.grown_shard) for r in place_rows(docs, shards, founded=founded).collect()}
+        later = {r.doc_id: r.shard for r in place_rows(docs, shards + 1, founded=founded).collect()}
+        assert all(later[d] == grown and grown in (shard, shards) for d, (shard, grown) in today.items())
+        assert any(grown == shards for _, grown in today.values())
+
+
 def test_weights_set_the_shares_and_confine_movement(spark):
     from tidewater.llm.sharding import shard_of
     from pyspark.sql import functions as F

@@ -29,10 +29,16 @@ class Shard:
     weight: float = 1.0
 
 
-def regular_tree(shards: int, racks: int = 2, shards_per_rack: int = 4) -> list[Shard]:
-    """``shards`` equal shards, filling rack after rack and region after region."""
+def regular_tree(shards: int, founded: int = 40, racks: int = 2, shards_per_rack: int = 4) -> list[Shard]:
+    """``shards`` equal shards: the first ``founded`` fill rack after rack and region after region.
+
+    Each later shard is a region of its own, so that it takes rows only into itself.
+    """
     in_region = racks * shards_per_rack
-    return [Shard(n, n // in_region, n % in_region // shards_per_rack) for n in range(shards)]
+    first = min(founded, shards)
+    regions = -(-first // in_region)
+    return [Shard(n, n // in_region, n % in_region // shards_per_rack) if n < first else Shard(n, regions + n - first, 0)
+            for n in range(shards)]
 
 
 def _draw(key: Column, name: Column, weight: Column) -> Column:
@@ -75,7 +81,7 @@ def shard_of(key: Column, tree: list[Shard]) -> Column:
 
 
 def place_rows(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id", text: str = "text",
-               overhead: int = 16) -> DataFrame:
+               overhead: int = 16, founded: int = 40) -> DataFrame:
     """Shard, and dense slot within the shard, of every row of ``docs``.
 
     Columns: ``doc_id``, ``size`` (UTF-8 bytes of the text plus ``overhead``),
@@ -83,12 +89,16 @@ def place_rows(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id", text:
     decide), ``shard``, ``slot`` (0, 1, ... without gaps in each shard) and
     ``grown_shard`` (the shard after one more is added as a region of its own).
 
+    ``founded`` is the number of shards that the tree began with; it stays the
+    same as shards are added.  From there on, ``shard`` with one more shard is the
+    ``grown_shard`` of today.  Fewer shards than that form a tree of their own.
+
     A null text has no bytes and crc32 0.  Repeated ids share a shard and get
     slots of their own.  Slots are numbered inside hash buckets and shifted by
     the rows of the buckets before, so no shard passes through a single task.
     """
-    tree = regular_tree(shards)
-    grown = [*tree, Shard(shards, max(s.region for s in tree) + 1, 0)]
+    tree = regular_tree(shards, founded)
+    grown = regular_tree(shards + 1, min(founded, shards))
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), (F.octet_length(body) + overhead).cast("long").alias("size"),
