@@ -1,7 +1,10 @@
 """Language, toxicity, SentencePiece and page text on small rows made up for the test, and held-out accuracy."""
 
+import math
 import os
+import struct
 import time
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -92,6 +95,48 @@ def test_rebuilt_tokenizer_equals_sentencepiece(spark, small_dir):
         verify_parity(PieceEncoder(PIECES.replace("▁the".encode(), "▁thq".encode())), PIECES, ["the theme"])
 
 
+def wire(number, value):
+    """One protobuf field: an int, a 32-bit float or bytes."""
+    def varint(n):
+        return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
+
+    if isinstance(value, int):
+        return varint(number << 3) + varint(value)
+    if isinstance(value, float):
+        return varint(number << 3 | 5) + struct.pack("<f", value)
+    return varint(number << 3 | 2) + varint(len(value)) + value
+
+
+def unigram_model(texts, byte_fallback, single_spaces):
+    """A model file whose scores are the logarithms of how often each piece occurs in ``texts``."""
+    counts = Counter(w[i:i + n] for t in texts for w in (f"▁{w}" for w in t.split()) for i in range(len(w))
+                     for n in range(1, min(7, len(w) - i + 1)))
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)]
+    pieces += [(f"<0x{b:02X}>", 0.0, 6) for b in range(256)] if byte_fallback else []
+    common = dict(counts.most_common(2000)) | {c: 1 for c in "<>0x41/" if c not in counts} | {"0x": 1, "x4": 1}
+    pieces += [(p, math.log(n / counts.total()), 1) for p, n in common.items()]
+    body = b"".join(wire(1, wire(1, p.encode()) + wire(2, score) + wire(3, kind)) for p, score, kind in pieces)
+    return body + wire(2, wire(3, 1) + wire(35, int(byte_fallback))) + wire(3, wire(3, 1) + wire(4, int(single_spaces)))
+
+
+def test_unigram_models_equal_sentencepiece(spark, small_dir):
+    texts = [t or "" for t in pq.read_table(f"{small_dir}/documents.parquet", columns=["text"])["text"].to_pylist()]
+    for byte_fallback in (True, False):
+        for single_spaces in (True, False):
+            content = unigram_model(texts, byte_fallback, single_spaces)
+            original = SentencePieceProcessor(model_proto=content)
+            plain, compared = PieceEncoder(content), PieceEncoder(content, compare=True)
+            verify_parity(plain, content, [*PROBES, *texts])
+            assert all(e.tolist() == original.encode(t) for t, e in zip(texts, compared.encode(texts), strict=True))
+            assert all(plain.encode([t])[0].tolist() == original.encode(t) for t in PROBES)
+            assert np.mean([e.tolist() == original.encode(t) for t, e in zip(texts, plain.encode(texts), strict=True)]) > 0.9
+    rows = encode_pieces(spark.createDataFrame([(t,) for t in PROBES], "text string"), content).collect()
+    assert [r.token_ids for r in rows] == [original.encode(t) for t in PROBES]
+    changed = PieceEncoder(unigram_model(texts[:20], False, True))
+    with pytest.raises(ValueError):
+        verify_parity(changed, content, texts)
+
+
 def test_round_trips_come_in_one_pass(spark):
     rows = [None, "", "x", "word " * 5000, *PROBES]
     docs = spark.createDataFrame([(t, 1) for t in rows], "text string, coded int")
@@ -146,6 +191,23 @@ def test_names_of_wrappers_do_not_hide_the_article():
     assert main_text(f"<article><p>Up <svg/> and</p><p>{story}</p></article>") == f"Up and\n\n{story.strip()}"
 
 
+def test_density_decides_inside_articles_too():
+    story = "The harbour was quiet and the boats of the town were on their way to the sea before the sun was up."
+    links = "".join(f"<li><a href={n}>Another story {n}</a></li>" for n in range(5))
+    body = f"<h1>Boats</h1><p>{story}</p><ul>{links}</ul><p>Short.</p><ul><li>Salt</li><li>Rope</li></ul><p>End.</p>"
+    want = "\n\n".join(["Boats", story, "Short.", "Salt", "Rope", "End."])
+    for tag in ("article", "div", "main", "section"):
+        page = f"<nav><a href=/>Home</a></nav><{tag}>{body}</{tag}><footer><p>All rights</p><p>Imprint</p></footer>"
+        assert main_text(page) == want, tag
+    short = "<h1>Note</h1><p>Closed.</p>"
+    assert {main_text(f"<{t}>{short}</{t}><footer>Imprint</footer>") for t in ("article", "div")} == {"Note\n\nClosed."}
+
+
+def test_pages_give_the_same_text_without_the_article_tag(sf_dir):
+    pages = pq.read_table(f"{sf_dir}/pages.parquet", columns=["html"])["html"].to_pylist()
+    assert all(main_text(p) == main_text(p.replace("<article>", "<div>").replace("</article>", "</div>")) for p in pages)
+
+
 def test_open_quotes_and_tags_take_linear_time():
     start = time.process_time()
     for piece in ('<a "', "<a '\"", "<script ", "</", "<svg ", "<!", '<p x="'):

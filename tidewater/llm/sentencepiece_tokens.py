@@ -6,6 +6,10 @@ and the ``▁`` word marker; unigram scores, or merges in the order of their
 scores; byte fallback for characters without a piece.  The rebuilt tokenizer
 encodes batches on several threads.  Before use it is compared with the
 SentencePiece library itself.
+
+A unigram model may have several best splits of a text.  SentencePiece then
+decides by rounding errors of its 32-bit sums, so such texts can be split
+otherwise here, with the same score.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -39,6 +44,9 @@ COMPARED_AT_ONCE = 500
 #: A word with the spaces before it.
 WORD = re.compile(" +[^ ]*|[^ ]+")
 
+#: The x of a byte piece's name written out in a text, and what stands for it while encoding.
+BYTE_NAME_X, STAND_IN = "(?<=<0)x(?=[0-9A-F]{2}>)", "\U0010FFFD"
+
 #: Texts that reach every part of the rebuilt tokenizer.
 PROBES = (
     "", " ", "Hello, world!", "  two  spaces  and a tab\tand\nlines\r\n", "naïve café, Straße, ñandú", "ﬁ Ａ １ ① ½",
@@ -119,6 +127,24 @@ def crosses_words(model: PieceModel) -> bool:
     return any(MARKER in piece.lstrip(MARKER) for piece, _, kind in model.pieces if kind in (NORMAL, USER_DEFINED))
 
 
+def unigram_pieces(model: PieceModel) -> tuple[list[tuple[str, float]], list[int]]:
+    """Vocabulary in which only pieces of text match a text, and the model's id for each entry.
+
+    Control pieces get a space, which no normalised text holds.  Byte pieces must
+    keep their names, so names written out in a text have ``STAND_IN`` for their x,
+    and pieces that can cover it have a second entry with it.
+    """
+    entries = [(p if kind in (NORMAL, USER_DEFINED, BYTE) else f" {p}", score) for p, score, kind in model.pieces]
+    ids = list(range(len(entries)))
+    for k, (piece, score, kind) in enumerate(model.pieces if model.byte_fallback else ()):
+        for at in (m.start() for m in re.finditer("x", piece) if kind == NORMAL):
+            before, after = piece[:at], piece[at + 1:]
+            if (before in ("", "0") or before.endswith("<0")) and re.fullmatch("[0-9A-F]{0,2}|[0-9A-F]{2}>.*", after):
+                entries.append((before + STAND_IN + after, score))
+                ids.append(k)
+    return entries, ids
+
+
 def build_tokenizer(content: bytes, dummy_prefix: bool | None = None) -> Tokenizer:
     """The tokenizer that a model file describes; ``dummy_prefix`` overrides the model's flag."""
     model = read_model(content)
@@ -126,7 +152,7 @@ def build_tokenizer(content: bytes, dummy_prefix: bool | None = None) -> Tokeniz
         model.dummy_prefix = dummy_prefix
     unknown = next(k for k, p in enumerate(model.pieces) if p[2] == UNKNOWN)
     if model.kind == UNIGRAM:
-        core = models.Unigram([(p, s) for p, s, _ in model.pieces], unknown, model.byte_fallback)
+        core = models.Unigram(unigram_pieces(model)[0], unknown, model.byte_fallback)
     elif model.kind == BPE:
         core = models.BPE({p: k for k, (p, _, _) in enumerate(model.pieces)}, merges_by_score(model),
                           unk_token=model.pieces[unknown][0], fuse_unk=True, byte_fallback=model.byte_fallback)
@@ -137,6 +163,8 @@ def build_tokenizer(content: bytes, dummy_prefix: bool | None = None) -> Tokeniz
     if model.single_spaces:
         steps += [normalizers.Replace(Regex("^ +| +$"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
     steps += [normalizers.Prepend(MARKER)] if model.dummy_prefix else []
+    if model.kind == UNIGRAM and model.byte_fallback:
+        steps.append(normalizers.Replace(Regex(BYTE_NAME_X), STAND_IN))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
     if not crosses_words(model):
         words = Regex(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+")
@@ -151,25 +179,33 @@ def build_tokenizer(content: bytes, dummy_prefix: bool | None = None) -> Tokeniz
 class PieceEncoder:
     """Encodes whole texts, and each distinct word only once where the model allows it.
 
-    That needs a model without a character map or white-space rules, and without
+    That needs a BPE model without a character map or white-space rules, and without
     pieces that go on past a word.  With ``compare``, SentencePiece must give every
-    new word, or else every text, the same ids.
+    new word, or else every text, the same ids; where it picks another of several
+    best splits, its ids are taken.
     """
 
     def __init__(self, content: bytes, compare: bool = False) -> None:
         self.original = SentencePieceProcessor(model_proto=content) if compare else None
         model = read_model(content)
         self.prefix = " " if model.dummy_prefix else ""
-        self.by_word = not (model.character_map or model.single_spaces or crosses_words(model))
+        self.by_word = model.kind == BPE and not (model.character_map or model.single_spaces or crosses_words(model))
         self.tokenizer = build_tokenizer(content, dummy_prefix=False if self.by_word else None)
+        self.model_ids, self.scores = None, None
+        if model.kind == UNIGRAM:
+            self.model_ids = np.array(unigram_pieces(model)[1], dtype=np.int32)
+            self.scores = np.array([score for _, score, _ in model.pieces])
         self.memory = WordMemory(self.tokenizer, after="", joinable=r" [^|]*[^| ]", size=300_000)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
             out = [np.array(e.ids, dtype=np.int32)
                    for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            for text, ids in zip(texts, out, strict=True) if self.original else ():
-                self._compare(text, ids.tolist())
+            if self.model_ids is not None:
+                out = [self.model_ids[ids] for ids in out]
+            if self.original:
+                out = [np.array(self.checked(self.original, text, ids.tolist()), dtype=np.int32)
+                       for text, ids in zip(texts, out, strict=True)]
             return out
         split = [WORD.findall((self.prefix + text).replace(MARKER, " ")) if text else [] for text in texts]
         words = list(set().union(*split))
@@ -178,9 +214,15 @@ class PieceEncoder:
         self._compare_words(new, known)
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i4") for words in split]
 
-    def _compare(self, text: str, ids: list[int]) -> None:
-        if self.original.encode(text) != ids:
-            raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text[:80]!r}")
+    def checked(self, original: SentencePieceProcessor, text: str, ids: list[int]) -> list[int]:
+        """SentencePiece's ids of ``text``; ValueError if ``ids`` differ and aren't as good a split."""
+        own = original.encode(text)
+        if own != ids:
+            scores = (0.0, np.inf) if self.scores is None else (self.scores[own].sum(), self.scores[ids].sum())
+            changed = 1 + (Counter(own) - Counter(ids)).total()
+            if abs(scores[0] - scores[1]) > changed * np.finfo(np.float32).eps * abs(scores[0]):
+                raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text[:80]!r}")
+        return own
 
     def _compare_words(self, words: list[str], known: dict[str, bytes]) -> None:
         """Compare words in texts of many; spaces alone would join the next word, so they end a text."""
@@ -188,10 +230,10 @@ class PieceEncoder:
         many = COMPARED_AT_ONCE if self.prefix else 1
         for at in range(0, len(full), many):
             part = full[at:at + many]
-            self._compare("".join(part)[len(self.prefix):], np.frombuffer(b"".join(map(known.__getitem__, part)), "<i4").tolist())
+            self.checked(self.original, "".join(part)[len(self.prefix):], np.frombuffer(b"".join(map(known.__getitem__, part)), "<i4").tolist())
         for word in blank:
             first = self.tokenizer.encode(f"{self.prefix}x", add_special_tokens=False).ids
-            self._compare(f"x{word}", first + np.frombuffer(known[word], "<i4").tolist())
+            self.checked(self.original, f"x{word}", first + np.frombuffer(known[word], "<i4").tolist())
 
 
 @lru_cache(maxsize=1)
@@ -205,8 +247,7 @@ def verify_parity(encoder: PieceEncoder, content: bytes, texts: Iterable[str]) -
     """Raise ValueError at the first text on which the encoder and SentencePiece differ."""
     original = SentencePieceProcessor(model_proto=content)
     for text in texts:
-        if encoder.encode([text])[0].tolist() != original.encode(text):
-            raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text[:80]!r}")
+        encoder.checked(original, text, encoder.encode([text])[0].tolist())
 
 
 def encode_pieces(docs: DataFrame, content: bytes, text: str = "text", token_ids: str = "token_ids",
