@@ -81,7 +81,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
 
     The reviewed texts, at most ``most_texts`` of them chosen by a hash of their
     id, are the unlabelled set: their clean marks aren't read.  Those marked
-    toxic are the confirmed examples.  ``prior`` is the share of toxic texts; by
+    toxic are the confirmed examples.  At most ``most_features`` words and word
+    beginnings, those most over-represented in confirmed examples, get weights.
+    ``prior`` is the share of toxic texts; by
     default that of the confirmed ones.  A document with several labels is toxic
     if one says so.  Without any toxic example every score is 0.
     """
