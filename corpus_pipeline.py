@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.exact_dedup import drop_exact_duplicates
+from tidewater.llm.key_filter import without_keys
 from tidewater.llm.language_id import UNDETERMINED, fit_languages, identify_languages
 from tidewater.llm.near_dedup import near_duplicates
 from tidewater.llm.packing import pack_documents
@@ -46,7 +47,7 @@ def drop_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group whose five-word shingles are at least 80 % alike."""
     dropped = stored(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without_keys(docs, "doc_id", dropped)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

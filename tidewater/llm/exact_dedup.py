@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.key_filter import split_by_keys
 from tidewater.llm.storage import free_name, stored
 
 PREFIX_CHARS = 256
@@ -74,9 +75,10 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged.
 
-    Only the (id, digest) pairs of dropped rows are joined back, so while they
-    are few the texts are not shuffled.  Rows that repeat both id and text are
-    reduced to one, the longest original text, in a step of their own.
+    Only rows whose id may be that of a dropped row are compared with the (id,
+    digest) pairs of dropped rows; all other texts are not shuffled.  Rows that
+    repeat both id and text are reduced to one, the longest original text, in a
+    step of their own.
     """
     pairs = (exact_duplicates(docs, doc_id, text).where("group_size > 1")
              .groupBy("doc_id", "text_sha256")
@@ -84,11 +86,17 @@ def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
              .where("n > 1 or not one_stays"))
     pairs = stored(pairs, "dropped-rows")
     digest, points = free_name(docs, "text_digest"), free_name(docs, "text_points")
-    marked = docs.withColumn(digest, F.sha2(without_spaces(text), 256))
     same = F.col("d." + doc_id).eqNullSafe(F.col("p.doc_id")) & (F.col("d." + digest) == F.col("p.text_sha256"))
-    once = marked.alias("d").join(pairs.alias("p"), same, "left_anti")
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(digest, F.sha2(without_spaces(text), 256)).alias("d")
+
+    possible, others = split_by_keys(docs, doc_id, pairs.select("doc_id"))
+    once = marked(possible).join(pairs.alias("p"), same, "left_anti")
     order = Window.partitionBy(doc_id, digest).orderBy(F.length(text).desc_nulls_last(), *[
         F.col(c) for c, kind in docs.dtypes if c not in (doc_id, text) and not kind.startswith(("map", "variant"))])
-    repeated = (marked.alias("d").join(pairs.where("one_stays").alias("p"), same, "left_semi")
+    staying = pairs.where("one_stays")
+    repeated = (marked(split_by_keys(docs, doc_id, staying.select("doc_id"))[0])
+                .join(staying.alias("p"), same, "left_semi")
                 .withColumn(points, F.row_number().over(order)).where(F.col(points) == 1))
-    return once.select(*docs.columns).unionByName(repeated.select(*docs.columns))
+    return others.unionByName(once.select(*docs.columns)).unionByName(repeated.select(*docs.columns))

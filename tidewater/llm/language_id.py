@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,19 +148,20 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, text: str = "text
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf(f"{lang_pred} string, {score} double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(f"{lang_pred} string, {score} double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         filters = shared.value
         names = np.array([*filters.languages, UNDETERMINED], dtype=object)
-        for series in batches:
+        for batch in batches:
             found, best = [np.array([], dtype=int)], [np.array([])]
-            for texts in text_slices(pa.array(series, pa.string(), from_pandas=True), SLICE_BYTES):
+            for texts in text_slices(batch, SLICE_BYTES):
                 codes, text_of = letter_trigrams(texts)
                 shares = np.hstack([filters.shares(codes, text_of, len(texts)), np.zeros((len(texts), 1))])
                 top = np.where(np.bincount(text_of, minlength=len(texts)) > 0, shares.argmax(axis=1), len(names) - 1)
                 found.append(top)
                 best.append(shares[np.arange(len(texts)), top])
-            yield pd.DataFrame({lang_pred: names[np.concatenate(found)], score: np.concatenate(best)})
+            yield pa.StructArray.from_arrays(
+                [pa.array(names[np.concatenate(found)], pa.string()), pa.array(np.concatenate(best))], names=[lang_pred, score])
 
     own = [c for c in docs.columns if c not in (lang_pred, score)]
     return docs.select(*own, predict(F.col(text)).alias("language")).select(*own, "language.*")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
+from tidewater.llm.key_filter import split_by_keys
 from tidewater.llm.storage import stored
 from tidewater.llm.word_tokens import text_slices
 from tidewater.session import ship_package
@@ -232,7 +233,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = stored(linkable.join(same, (linkable.set_key == same.set_key) & (linkable.doc_id == same.id))
                      .select("id", "bands").dropDuplicates(["id"]), "set-classes")
     members = stored(shared_buckets(classes), "shared-buckets")
-    compared = plain.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    compared, _ = split_by_keys(plain, "doc_id", members.select("id"))
     sets = stored(compared.mapInArrow(_sets(words), "id long, shingles binary").distinct(), "shingle-sets")
 
     def links(pairs: DataFrame) -> DataFrame:

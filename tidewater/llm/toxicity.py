@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -148,14 +147,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights, bias, known = shared.value.weights, shared.value.bias, {}
-        for series in batches:
+        for texts in batches:
             sums = []
-            for body in series:
+            for body in texts:
                 found = set()
-                for word in distinct_words(body):
+                for word in distinct_words(body.as_py()):
                     features = known.get(word)
                     if features is None:
                         features = known[word] = tuple(f for f in word_features(word) if f in weights)
@@ -164,6 +163,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
                 sums.append(bias + sum(weights[f] for f in sorted(found)))
             if len(known) > REMEMBERED_WORDS:
                 known = {}
-            yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float), -30, 30))))
+            yield pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float), -30, 30))))
 
     return docs.withColumn(score, predict(F.col(text)))
