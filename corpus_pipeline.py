@@ -23,6 +23,8 @@ from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 from tidewater.sources.tables import read_table
 
 TOXIC_FROM = 0.7
+#: Fewer than packing alone would keep, as executors still hold the memory of earlier stages.
+REMEMBERED_WORDS = 200_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,7 +54,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token pieces of all documents, placed in sequences of 2048."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+                          remembered_words=REMEMBERED_WORDS)
 
 
 STAGES = [

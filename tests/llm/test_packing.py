@@ -64,3 +64,9 @@ def test_cuts_cost_least_of_all_choices():
         path = best_cuts(cuts, penalties, 16)
         cost = sum(16 - (b - a) + penalties[list(cuts).index(b)] for a, b in zip([0, *path], path))
         assert path[-1] == cuts[-1] and cost == least[-1]
+
+
+def test_forgetting_words_changes_no_piece(spark):
+    frame = spark.range(200).selectExpr("id", "concat_ws(' ', transform(sequence(0, 3000), k -> concat('w', id * k))) AS text").coalesce(1)
+    few, many = (pack_documents(frame, PATH, doc_id="id", remembered_words=n).collect() for n in (1, 600_000))
+    assert few == many

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.word_tokens import text_slices
+from tidewater.llm.worker_memory import releasing
 from tidewater.session import ship_package
 
 UNDETERMINED = "und"
@@ -113,6 +114,7 @@ def fit_languages(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text
               .where(F.col("place") <= texts_per_language).select("doc_id", "lang").distinct())
     sample = known.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text")
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -149,6 +151,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, text: str = "text
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(f"{lang_pred} string, {score} double")
+    @releasing
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         filters = shared.value
         names = np.array([*filters.languages, UNDETERMINED], dtype=object)

@@ -26,6 +26,7 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.key_filter import split_by_keys
 from tidewater.llm.storage import stored
 from tidewater.llm.word_tokens import text_slices
+from tidewater.llm.worker_memory import releasing
 from tidewater.session import ship_package
 
 BINS, BANDS, BAND_BINS = 256, 36, 7
@@ -101,6 +102,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 def _sketch(words: int):
     weights = mixed(np.arange(1, BAND_BINS + 1, dtype=np.uint64))
 
+    @releasing
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -124,6 +126,7 @@ def _sketch(words: int):
 
 
 def _sets(words: int):
+    @releasing
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -136,6 +139,7 @@ def _sets(words: int):
 
 
 def _confirm(percent: int):
+    @releasing
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -166,6 +170,7 @@ def hub_pairs(members: DataFrame) -> DataFrame:
             .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct())
 
 
+@releasing
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per shingle of each set: (id, size of the set, shingle)."""
     for whole in batches:

@@ -18,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.word_tokens import text_slices, word_tokenizer
+from tidewater.llm.word_tokens import REMEMBERED_WORDS, text_slices, word_tokenizer
+from tidewater.llm.worker_memory import releasing
 from tidewater.session import ship_package
 
 SLICE_BYTES = 2 << 20
@@ -133,7 +134,8 @@ class _Stream:
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1,
                    doc_id: str = "doc_id", text: str = "text",
-                   sentence_penalty: float = 4.0, hard_penalty: float = 16.0) -> DataFrame:
+                   sentence_penalty: float = 4.0, hard_penalty: float = 16.0,
+                   remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Pieces of documents, placed in sequences of at most ``length`` tokens.
 
     ``tokenizer`` is the path of a tokenizers JSON file of the kind that drops
@@ -146,6 +148,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     Documents keep their order and every token lies in exactly one piece.  Long
     sentences may be cut inside, at a higher penalty.  Repeated
     rows are packed one by one.  An empty table gives no pieces.
+
+    Workers remember the ids of up to twice ``remembered_words`` words; fewer take
+    less memory and more time, with the same pieces.
     """
     ship_package(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
@@ -153,8 +158,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
+    @releasing
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokenizer(shared.value)
+        words = word_tokenizer(shared.value, remembered_words)
         vocabulary = words.tokenizer.get_vocab()
         enders = np.array([end_id] + [n for piece, n in vocabulary.items()
                                       if set(piece.removesuffix("</w>")) <= SENTENCE_MARKS and piece != "</w>"])

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.worker_memory import releasing
 from tidewater.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -94,6 +95,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     sample = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
               .join(F.broadcast(reviewed), "doc_id").select("text", "confirmed"))
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, marked = Counter(), Counter()
         texts = toxic_texts = 0
@@ -124,6 +126,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     counts.unpersist()
     numbers = {f: k for k, f in enumerate(chosen)}
 
+    @releasing
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sorted({numbers[f] for w in distinct_words(body.as_py()) for f in word_features(w) if f in numbers})
@@ -148,6 +151,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
+    @releasing
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights, bias, known = shared.value.weights, shared.value.bias, {}
         for texts in batches:

@@ -14,6 +14,7 @@ from tokenizers import Encoding, Tokenizer
 
 
 ENCODED_AT_ONCE = 1000
+REMEMBERED_WORDS = 600_000
 
 
 def gather_runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -46,7 +47,7 @@ class WordMemory:
     """
 
     def __init__(self, tokenizer: Tokenizer, before: str = " ", after: str = " ", joinable: str = r"[^|]+",
-                 size: int = 600_000) -> None:
+                 size: int = REMEMBERED_WORDS) -> None:
         self.tokenizer, self.size = tokenizer, size
         self.joint, self.joinable = f"{before}|{after}", re.compile(joinable)
         bar = tokenizer.encode(f"{before}|", add_special_tokens=False).ids
@@ -90,9 +91,9 @@ class WordTokenizer:
     word need not be encoded again.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.memory = WordMemory(self.tokenizer)
+        self.memory = WordMemory(self.tokenizer, size=remembered)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids as uint32, and the number of ids of each text; a null text has none."""
@@ -112,7 +113,7 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, remembered: int = REMEMBERED_WORDS) -> WordTokenizer:
     """One tokenizer for all tasks of a worker process, on one thread: Spark gives each task a core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, remembered)
