@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.word_tokens import REMEMBERED_WORDS, text_slices, word_tokenizer
+from tidewater.llm.word_tokens import REMEMBERED_WORDS, gather_runs, text_slices, word_tokenizer
 from tidewater.llm.worker_memory import releasing
 from tidewater.session import ship_package
 
@@ -55,17 +55,17 @@ def best_cuts(cuts: np.ndarray, penalties: np.ndarray, length: int) -> list[int]
 def cut_places(doc_ends: np.ndarray, sentence_ends: np.ndarray, length: int, sentence_penalty: float,
                hard_penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Allowed cuts and their penalties; a sentence over a 32nd of ``length`` may be cut inside too."""
-    places = np.unique(np.concatenate([[0], doc_ends, sentence_ends]))
+    costs = np.full(int(doc_ends[-1]) + 1, np.nan)
+    costs[0] = costs[sentence_ends] = sentence_penalty
+    costs[doc_ends] = 0.0
+    places = np.flatnonzero(~np.isnan(costs))
     gaps = np.diff(places)
     step = max(1, length // 64)
     long = np.flatnonzero(gaps > length // 32)
-    inside = [np.arange(places[k] + step, places[k + 1], step) for k in long]
-    hard = np.concatenate(inside) if inside else np.array([], dtype=np.int64)
-    every = np.unique(np.concatenate([places, hard])).astype(np.int64)
-    penalties = np.full(len(every), float(sentence_penalty))
-    penalties[np.isin(every, hard)] = hard_penalty
-    penalties[np.isin(every, doc_ends)] = 0.0
-    return every, penalties
+    inside = (gaps[long] - 1) // step
+    costs[np.repeat(places[long], inside) + step * gather_runs(np.ones_like(inside), inside)] = hard_penalty
+    every = np.flatnonzero(~np.isnan(costs))
+    return every, costs[every]
 
 
 def padded_length(tokens: int, length: int) -> int:
