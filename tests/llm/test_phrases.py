@@ -69,6 +69,23 @@ def test_crowded_leading_words_are_dealt_by_more_words(spark, monkeypatch):
     assert listed(phrases.collocations(docs, least=3)) == brute_force(rows, 3, 2000)
 
 
+def test_suffixes_end_where_no_phrase_can_be_frequent(spark, monkeypatch):
+    """Invented text: every pair of ten words is frequent, no three words are."""
+    picked = np.random.default_rng(7).choice(list("abcdefghij"), (50, 100))
+    docs = spark.createDataFrame([("en", " ".join(row)) for row in picked], "lang string, text string").repartition(3)
+    kept, whole = {}, phrases.stored
+
+    def stored(frame, name):
+        kept[name] = whole(frame, name)
+        return kept[name]
+
+    monkeypatch.setattr(phrases, "stored", stored)
+    found = listed(phrases.collocations(docs, least=25))
+    assert found == brute_force([tuple(r) for r in docs.collect()], 25, 2000)
+    suffixes = [r.phrase for r in kept["suffixes"].collect()]
+    assert sorted(suffixes) == sorted(r[2] for r in found)
+
+
 def test_collocations_of_all_documents(spark, sf_dir):
     rows = [(r.lang, r.text) for r in spark.read.parquet(f"{sf_dir}/documents.parquet").select("lang", "text").collect()]
     assert listed(queries.document_collocations(spark, sf_dir)) == brute_force(rows, 100, 2000)

@@ -6,14 +6,16 @@ multikey quicksort splits the pointers into less, equal and greater at one word
 after another: the size of an equal part is the count of its phrase, and a part
 too small to hold a frequent phrase is left unsorted.
 
-Before that, two bitmaps of a fixed size tell which words and which pairs of
-words can be frequent at all; a suffix ends where the next pair can't be.  A
-bitmap may let a rare pair pass but never stops a frequent one.
+Before that, bitmaps of a fixed size tell which words, pairs and triples of
+words can be frequent at all; a suffix ends where the next triple can't be, so
+that most suffixes are short and many are equal.  A bitmap may let a rare phrase
+pass but never stops a frequent one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,8 +31,13 @@ from tidewater.llm.word_tokens import text_slices
 from tidewater.session import ship_package
 
 SLICE_BYTES = 8 << 20
-#: Bits of each bitmap; a larger one lets fewer rare pairs pass.
+#: Bits of each bitmap; a larger one lets fewer rare phrases pass.
 FILTER_BITS = 1 << 26
+#: Places of a bitmap that are counted together; a place within a block fits 16 bits.
+BLOCK = 1 << 16
+BLOCK_TASKS = 64
+#: Words of the longest phrases that have a bitmap.
+FILTERED_WORDS = 3
 SUFFIX_ROWS = 400_000
 
 #: What a byte is: 0 part of a word, 1 a gap between words, 2 the end of a piece.
@@ -107,34 +114,77 @@ def _holds(bitmap: Broadcast, keys: np.ndarray) -> np.ndarray:
     return (bitmap.value[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _pairs(words: Words, frequent: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-    """For each word but the last: whether it and the next one can be frequent together, and the pair's hash."""
-    keys = words.keys()
-    able = _holds(frequent, keys)
-    near = (words.piece[1:] == words.piece[:-1]) & able[1:] & able[:-1]
-    return near, mixed(keys[:-1] * np.uint64(3) + keys[1:])
+def _possible(words: Words, filters: list[Broadcast]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of one word, of two and so on: whether the one at each word can be frequent, and its hash.
+
+    The last phrases are a word longer than the last filter's; only their parts are looked up.
+    """
+    own = keys = words.keys()
+    able = _holds(filters[0], keys)
+    yield able, keys
+    for length, known in enumerate([*filters[1:], None], start=1):
+        keys = mixed(keys[:-1] * np.uint64(3) + own[length:])
+        able = able[:-1] & able[1:] & (words.piece[length:] == words.piece[:-length])
+        if known is not None:
+            able[able] = _holds(known, keys[able])
+        yield able, keys
 
 
-def _pair_places(frequent: Broadcast):
+def _places(filters: list[Broadcast], least: int):
+    """(block, places): where the phrases after the last filter's stand in their bitmap, once for each occurrence.
+
+    More than ``least`` occurrences in a slice tell no more than ``least`` do.
+    """
+
     def places(words: Words) -> Iterator[pa.RecordBatch]:
-        near, keys = _pairs(words, frequent)
-        place, n = np.unique((keys[near] % np.uint64(FILTER_BITS)).astype(np.int32), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(n.astype(np.int32))], names=["place", "n"])
+        *_, (able, keys) = _possible(words, filters)
+        place, n = np.unique((keys[able] % np.uint64(FILTER_BITS)).astype(np.int32), return_counts=True)
+        place = np.repeat(place, np.minimum(n, max(least, 1)))
+        cuts = np.searchsorted(place, np.arange(0, FILTER_BITS + 1, BLOCK))
+        low = pa.py_buffer((place % BLOCK).astype("<u2"))
+        blocks = pa.BinaryArray.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((2 * cuts).astype(np.int32)), low])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks), dtype=np.int32)), blocks], names=["block", "places"])
 
     return places
 
 
-def _suffixes(frequent: Broadcast, pairs: Broadcast, most_words: int):
-    """(lang, phrase, n): the start of every suffix, as far as its pairs can be frequent, equal ones counted."""
+def _frequent_places(least: int):
+    """(block, bits): the places of each block that occur at least ``least`` times."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, places in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if block not in counts:
+                    counts[block] = np.zeros(BLOCK, dtype=np.int32)
+                np.add.at(counts[block], np.frombuffer(places.as_buffer(), dtype="<u2"), 1)
+        bits = [np.packbits(c >= least, bitorder="little").tobytes() for c in counts.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int32()), pa.array(bits, pa.binary())], names=["block", "bits"])
+
+    return count
+
+
+def _next_filter(docs: DataFrame, filters: list[Broadcast], least: int) -> Broadcast:
+    """The bitmap of the phrases that are a word longer than the last filter's."""
+    places = docs.mapInArrow(_per_slice(_places(filters, least)), "block int, places binary")
+    blocks = places.where(F.length("places") > 0).repartition(BLOCK_TASKS, "block").mapInArrow(
+        _frequent_places(least), "block int, bits binary").toArrow()
+    packed = np.zeros((FILTER_BITS // BLOCK, BLOCK // 8), dtype=np.uint8)
+    for block, bits in zip(blocks["block"].to_pylist(), blocks["bits"].to_pylist(), strict=True):
+        packed[block] = np.frombuffer(bits, dtype=np.uint8)
+    return docs.sparkSession.sparkContext.broadcast(packed.reshape(-1))
+
+
+def _suffixes(filters: list[Broadcast], most_words: int):
+    """(lang, phrase, n): the start of every suffix, as far as it can be frequent, equal ones counted."""
 
     def suffixes(words: Words) -> Iterator[pa.RecordBatch]:
-        near, keys = _pairs(words, frequent)
-        near[near] = _holds(pairs, keys[near])
-        goes_on = np.concatenate((near, np.zeros(most_words, dtype=bool)))
-        starts = np.flatnonzero(near)
+        able = [np.concatenate((a, np.zeros(most_words, dtype=bool))) for a, _ in islice(_possible(words, filters), len(filters))]
+        starts = np.flatnonzero(able[1])
         columns, alive = [words.lang[starts], words.codes[starts]], np.ones(len(starts), dtype=bool)
         for k in range(1, most_words):
-            alive = alive & goes_on[starts + k - 1]
+            known = min(k, len(able) - 1)
+            alive = alive & able[known][starts + k - known]
             columns.append(np.where(alive, words.codes[np.minimum(starts + k, len(words.codes) - 1)], -1))
         names = ["lang", *[f"w{k}" for k in range(most_words)]]
         same = pa.table([pa.array(c) for c in columns], names=names).group_by(names).aggregate([([], "count_all")])
@@ -231,10 +281,11 @@ def phrase_counts(docs: DataFrame, least: int, most_words: int) -> tuple[DataFra
             place = mixed(texts ^ mixed(langs)) % np.uint64(FILTER_BITS)
             yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int64))], names=["place"])
 
-    frequent = _bitmap(words.where(F.col("n") >= least).select("lang", "phrase").mapInArrow(word_places, "place long"))
-    places = docs.mapInArrow(_per_slice(_pair_places(frequent)), "place int, n int")
-    pairs = _bitmap(places.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    suffixes = stored(docs.mapInArrow(_per_slice(_suffixes(frequent, pairs, most_words)), schema), "suffixes")
+    filters = [_bitmap(words.where(F.col("n") >= least).select("lang", "phrase").mapInArrow(word_places, "place long"))]
+    while len(filters) < min(FILTERED_WORDS, max(most_words, 2)):
+        filters.append(_next_filter(docs, filters, least))
+    suffixes = stored(docs.mapInArrow(_per_slice(_suffixes(filters, most_words)), schema)
+                      .groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "suffixes")
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, suffixes.count() // SUFFIX_ROWS)
     counted = (route(suffixes, most_words).repartition(tasks, "lang", "head").select("lang", "phrase", "n", "routed")
                .mapInArrow(_count_phrases(least, most_words), schema))
